@@ -1,0 +1,51 @@
+"""The views of the stored panel from which most jobs start."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcast.columns import KEYS, METRICS
+from panelcast.functions.scalars import finite, signed_log
+from panelcast.operators.reshape import map_columns
+from panelcast.sources.tables import COUNTRY_PANEL, EXCHANGE_RATES
+
+MERGED_METRICS = (*METRICS, "exchange_rate")
+
+
+def sanitise(df: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
+    """Turn NaN and infinities into null, the only kind of gap that the operators know."""
+    return map_columns(df, columns, finite)
+
+
+def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel, sanitised."""
+    return sanitise(COUNTRY_PANEL.read(spark, data_dir))
+
+
+def read_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel rows that have all metrics."""
+    return read_panel(spark, data_dir).dropna(subset=METRICS)
+
+
+def read_compressed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete rows with every metric as its signed logarithm."""
+    return map_columns(read_complete_rows(spark, data_dir), METRICS, signed_log)
+
+
+def mean_rates(rates: DataFrame) -> DataFrame:
+    """The mean ``exchange_rate`` of each country and year.
+
+    With one row per key, repeated rates can neither multiply panel rows in a join nor skew it.
+    """
+    return rates.groupBy(*KEYS).agg(F.avg(finite("exchange_rate")).alias("exchange_rate"))
+
+
+def with_mean_rate(panel: DataFrame, rates: DataFrame) -> DataFrame:
+    """The panel rows that the rate table covers, with their mean rate."""
+    return panel.join(mean_rates(rates), list(KEYS))
+
+
+def read_merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel ``with_mean_rate``."""
+    return with_mean_rate(read_panel(spark, data_dir), EXCHANGE_RATES.read(spark, data_dir))
