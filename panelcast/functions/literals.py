@@ -1,7 +1,7 @@
 """Ways to hand a few fitted numbers back to Spark."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +15,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def number_for(name: Column, numbers: Mapping[str, float]) -> Column:
+    """The number that belongs to a row's ``name``, or null."""
+    return F.try_element_at(constant(dict(numbers), "map<string, double>"), name)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows as a local relation: its size is known and reading it needs no Python worker."""
     struct = StructType.fromDDL(schema)

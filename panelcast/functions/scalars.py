@@ -16,12 +16,12 @@ def quoted(name: str) -> str:
 
 def is_finite(name: str) -> Column:
     """Whether the named column holds a real number. Spark sorts NaN above infinity."""
-    return F.expr(f"{quoted(name)} > double('-inf') AND {quoted(name)} < double('inf')")
+    return F.expr(f"abs({quoted(name)}) < double('inf')")
 
 
 def finite(name: str) -> Column:
     """The named column with NaN and both infinities turned into null."""
-    return F.when(is_finite(name), F.expr(quoted(name)))
+    return F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
 
 
 def gap_count(names: Sequence[str]) -> Column:

@@ -1,9 +1,7 @@
 """Positions and ranks without sorting a whole table, or a whole year, in one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from panelcast.operators.joins import lookup
 from panelcast.session import checkpoint, shuffle_partitions
 
 # An approximate percentile is off by at most half a step of 1/128 plus the sketch's 1/1000.
-_SEARCH_STEPS = (64, 32, 16, 8, 4, 2, 1)
-_PERCENTILE_STEPS = 2 * _SEARCH_STEPS[0]
+_PERCENTILE_STEPS = 128
 _SKETCH_ACCURACY = 1_000
 
 
@@ -49,24 +46,22 @@ def with_ranks(df: DataFrame, columns: Sequence[str], within: str = "year") -> D
     """
     buckets = 2 * shuffle_partitions(df.sparkSession)
     probabilities = [step / buckets for step in range(1, buckets)]
-    all_cuts = df.approxQuantile(list(columns), probabilities, 0.25 / buckets)
+    quantiles = df.approxQuantile(list(columns), probabilities, 0.25 / buckets)
 
     ranked = df
-    for column, cuts in zip(columns, all_cuts):
-        bucketizer = Bucketizer(splits=_splits_around(cuts), inputCol=column, outputCol="_bucket")
-        extents = _bucket_extents(bucketizer.transform(df.dropna(subset=column)), within)
-        ranked = _rank_in_buckets(bucketizer.transform(ranked), extents, column, within)
+    for column, cuts in zip(columns, quantiles):
+        extents = _bucket_extents(_with_bucket(df.dropna(subset=column), column, cuts), within)
+        ranked = _rank_in_buckets(_with_bucket(ranked, column, cuts), extents, column, within)
     return ranked
 
 
-def _splits_around(cuts: Sequence[float]) -> list[float]:
-    """Bucket edges that give each cut an odd-numbered bucket to itself."""
-    splits = [-math.inf]
-    for cut in sorted({*cuts, 0.0}):
-        above = math.nextafter(cut, math.inf)
-        if splits[-1] < cut and above < math.inf:
-            splits += [cut, above]
-    return [*splits, math.inf]
+def _with_bucket(df: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``_bucket``, which is odd for a value on a cut and even for one between two cuts."""
+    grid = constant(sorted(set(cuts)), "array<double>")
+    passed = F.col("_passed")
+    on_cut = F.get(grid, passed - 1).eqNullSafe(F.col(column)).cast("int")
+    searched = _with_passed(df, column, grid, len(cuts))
+    return searched.withColumn("_bucket", 2 * passed - on_cut).drop("_passed")
 
 
 def _bucket_extents(bucketed: DataFrame, within: str) -> DataFrame:
@@ -82,8 +77,8 @@ def _bucket_extents(bucketed: DataFrame, within: str) -> DataFrame:
 
 def _rank_in_buckets(rows: DataFrame, extents: DataFrame, column: str, within: str) -> DataFrame:
     needs_sorting = F.col("_bucket") % 2 == 0
-    spread = rows.withColumn("_salt", F.when(needs_sorting, 0).otherwise(F.spark_partition_id()))
-    bucket = Window.partitionBy(within, "_bucket", "_salt").orderBy(column)
+    spread = rows.withColumn("_spread", F.when(needs_sorting, 0).otherwise(F.spark_partition_id()))
+    bucket = Window.partitionBy(within, "_bucket", "_spread").orderBy(column)
     local = spread.withColumn("_local", (F.rank().over(bucket) + F.count("*").over(bucket)) / 2)
 
     all_tied = (F.col("_size") + 1) / 2
@@ -91,7 +86,7 @@ def _rank_in_buckets(rows: DataFrame, extents: DataFrame, column: str, within: s
     return (
         lookup(local, extents, [within, "_bucket"])
         .withColumns({f"{column}_rank": rank, f"{column}_rank_desc": F.col("_total") + 1 - rank})
-        .drop("_bucket", "_salt", "_local", "_size", "_below", "_total")
+        .drop("_bucket", "_spread", "_local", "_size", "_below", "_total")
     )
 
 
@@ -100,31 +95,30 @@ def with_approx_percentiles(
 ) -> DataFrame:
     """Add ``<column>_percentile``: the share of the group below the value, to within 0.005.
 
-    Only sketches are shuffled. Each row then finds its place among its group's quantiles by
-    binary search.
+    Only sketches are shuffled. Each row then looks up its place among its group's quantiles.
     """
     probabilities = constant(
         [step / _PERCENTILE_STEPS for step in range(1, _PERCENTILE_STEPS)], "array<double>"
     )
-    grids = df.groupBy(within).agg(
-        *[
-            F.percentile_approx(column, probabilities, _SKETCH_ACCURACY).alias(f"_{column}_grid")
-            for column in columns
-        ]
-    )
+    grids = [F.percentile_approx(column, probabilities, _SKETCH_ACCURACY) for column in columns]
+    placed = lookup(df, df.groupBy(within).agg(F.array(*grids).alias("_grids")), [within])
 
-    def advance(column: str, step: int) -> Column:
-        passed = F.col(f"_{column}_passed")
-        probe = F.get(f"_{column}_grid", passed + (step - 1))
-        return passed + (probe <= F.col(column)).cast("int") * step
-
-    placed = lookup(df, grids, [within]).withColumns({f"_{c}_passed": F.lit(0) for c in columns})
-    for step in _SEARCH_STEPS:
-        placed = placed.withColumns({f"_{c}_passed": advance(c, step) for c in columns})
-    return placed.select(
-        *df.columns,
-        *[
-            ((F.col(f"_{column}_passed") + 0.5) / _PERCENTILE_STEPS).alias(f"{column}_percentile")
-            for column in columns
-        ],
-    )
+    percentile = (F.col("_passed") + 0.5) / _PERCENTILE_STEPS
+    for place, column in enumerate(columns):
+        searched = _with_passed(placed, column, F.get("_grids", place), _PERCENTILE_STEPS - 1)
+        placed = searched.withColumn(f"{column}_percentile", percentile)
+    return placed.select(*df.columns, *[f"{column}_percentile" for column in columns])
+
+
+def _with_passed(df: DataFrame, column: str, grid: Column, max_size: int) -> DataFrame:
+    """Add ``_passed``: how many numbers of the sorted ``grid`` are at most the column's value.
+
+    This is a binary search with one projection per halving, which keeps it in generated code.
+    """
+    value, passed = F.col(column), F.col("_passed")
+    searched = df.withColumn("_passed", F.when(value.isNotNull(), 0))
+    for power in reversed(range(max_size.bit_length())):
+        further = passed + 2**power
+        reached = F.get(grid, further - 1) <= value
+        searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    return searched

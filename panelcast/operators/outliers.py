@@ -39,12 +39,12 @@ def with_hampel(
         return F.expr(template.format(x=quoted(column), threshold=sigmas * _MAD_TO_SIGMA, **names))
 
     recent = yearly(by).rowsBetween(1 - size, 0)
-    judged = df.withColumns(
+    filtered = df.withColumns(
         {f"{c}_values": F.sort_array(F.collect_list(c).over(recent)) for c in columns}
     )
     for part, template in _STEPS.items():
-        judged = judged.withColumns({f"{c}_{part}": step(template, c) for c in columns})
-    return judged.drop(*[f"{c}_{part}" for c in columns for part in ("values", "distances")])
+        filtered = filtered.withColumns({f"{c}_{part}": step(template, c) for c in columns})
+    return filtered.drop(*[f"{c}_{part}" for c in columns for part in ("values", "distances")])
 
 
 def remove_spikes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY_COUNTRY) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import constant, small_table
+from panelcast.functions.literals import constant, number_for, small_table
 from panelcast.operators.moments import collect_moments, column_moments, moments_of
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.reshape import melt, numeric_columns
@@ -27,14 +27,13 @@ def for_every_metric(per_metric: DataFrame, metrics: Sequence[str]) -> DataFrame
     return names.join(per_metric, "metric", "left").fillna(0, counts)
 
 
-def _of_metric(numbers: dict[str, Sequence[float]]) -> Column:
-    """The list of numbers that belongs to a long row's metric."""
-    return F.try_element_at(constant(numbers, "map<string, array<double>>"), F.col("metric"))
-
-
 def quartile_columns(quartiles: dict[str, Sequence[float]]) -> dict[str, Column]:
     """``q1``, ``q2`` and ``q3`` of a long row's metric; null for a metric that has none."""
-    return {f"q{place + 1}": F.get(_of_metric(quartiles), place) for place in range(3)}
+    known = {metric: found for metric, found in quartiles.items() if found}
+    return {
+        name: number_for(F.col("metric"), {metric: known[metric][place] for metric in known})
+        for place, name in enumerate(["q1", "q2", "q3"])
+    }
 
 
 def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -156,7 +155,7 @@ def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200) ->
         .agg(F.sum(F.col("weight") * F.exp(-(((x - centre) / bandwidth) ** 2) / 2)).alias("mass"))
     )
 
-    value_count = _of_metric({name: [row.value_count] for name, row in moments.items()})[0]
+    value_count = number_for(F.col("metric"), {c: row.value_count for c, row in moments.items()})
     density = F.coalesce("mass", F.lit(0.0)) / (value_count * bandwidth * math.sqrt(2 * math.pi))
     every_point = _ranges(df, moments).withColumn(
         "point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.literals import constant, small_table
+from panelcast.functions.literals import number_for, small_table
 from panelcast.functions.scalars import signed_exp, signed_log
 from panelcast.operators.moments import collect_moments
 from panelcast.operators.quantiles import exact_quantiles
@@ -90,11 +90,8 @@ class Scaler:
     def _fitted(self, column: str) -> tuple[float | None, float | None]:
         return self.centres.get(column), self.spreads.get(column)
 
-    def _fitted_by_row(self, metric: Column) -> list[Column]:
-        return [
-            F.try_element_at(constant(dict(numbers), "map<string, double>"), metric)
-            for numbers in (self.centres, self.spreads)
-        ]
+    def _fitted_by_row(self, metric: Column) -> tuple[Column, Column]:
+        return number_for(metric, self.centres), number_for(metric, self.spreads)
 
     def _scaled(self, x: Column, centre, spread) -> Column:
         compress, _ = _COMPRESSIONS[self.compression]

@@ -1,4 +1,4 @@
-"""Splits by year, so that nothing is ever fitted on years later than those it is judged on."""
+"""Splits by year, so that nothing is ever fitted on years later than those it is tested on."""
 
 from dataclasses import dataclass
 

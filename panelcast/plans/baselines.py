@@ -6,7 +6,7 @@ from panelcast.columns import FORECAST_TARGETS
 from panelcast.operators.scoring import last_value_cases, score
 from panelcast.operators.sequences import in_batches
 from panelcast.operators.splits import DAILY_SPLIT, THREE_WAY_SPLIT
-from panelcast.plans.inputs import read_panel
+from panelcast.sources.panel import read_panel
 
 
 def baseline_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:

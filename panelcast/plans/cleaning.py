@@ -15,7 +15,7 @@ from panelcast.operators.profiling import for_every_metric
 from panelcast.operators.reshape import melt
 from panelcast.operators.splits import STUDY_SPLIT
 from panelcast.plans.ingest import PANEL_YEARS
-from panelcast.plans.inputs import read_merged_panel, read_panel
+from panelcast.sources.panel import read_merged_panel, read_panel
 from panelcast.sources.tables import PANEL_COLUMNS, Table
 from panelcast.sources.warehouse import Warehouse
 

@@ -18,9 +18,9 @@ from panelcast.models.trees import Boosting, Forest
 from panelcast.operators.catalog import entries_for
 from panelcast.operators.scaling import Scaler
 from panelcast.plans import cleaning, features, forecasts, ingest, selection
-from panelcast.plans.inputs import MERGED_METRICS, sanitise, with_mean_rate
 from panelcast.reporting import report
 from panelcast.sources import folders
+from panelcast.sources.panel import MERGED_METRICS, sanitise, with_mean_rate
 from panelcast.sources.tables import COUNTRY_PANEL, EXCHANGE_RATES, INDICATORS, Table
 from panelcast.sources.warehouse import Warehouse
 

@@ -14,9 +14,9 @@ from panelcast.operators.profiling import null_counts
 from panelcast.operators.reshape import melt
 from panelcast.operators.revisions import newest_panel
 from panelcast.operators.splits import DAILY_SPLIT, THREE_WAY_SPLIT
-from panelcast.plans.inputs import mean_rates, read_merged_panel, read_panel, sanitise
 from panelcast.reporting import report
 from panelcast.session import checkpoint
+from panelcast.sources.panel import mean_rates, read_merged_panel, read_panel, sanitise
 from panelcast.sources.tables import EXCHANGE_RATES, KEY_COLUMNS, OBSERVATIONS, Table
 from panelcast.sources.warehouse import Warehouse
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import KEYS
 from panelcast.operators.ordering import with_position
-from panelcast.plans.inputs import read_panel
 from panelcast.reporting import report
 from panelcast.sources import csv_files
+from panelcast.sources.panel import read_panel
 from panelcast.sources.tables import KEY_COLUMNS, PANEL_COLUMNS, PANEL_CSV_LINES, Table
 from panelcast.sources.warehouse import Warehouse
 
@@ -24,10 +24,10 @@ def read_panel_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Read the archived CSV lines as panel rows, and store the malformed ones with their reason."""
-    judged = csv_files.judge_panel_lines(PANEL_CSV_LINES.read(spark, data_dir))
-    Warehouse(spark, warehouse_dir).overwrite(REJECTED_LINES, judged.where("verdict = 'rejected'"))
-    report("csv_lines", **dict(judged.groupBy("verdict").count().collect()))
-    return csv_files.accepted_panel_rows(judged, "file_name")
+    lines = csv_files.classify_panel_lines(PANEL_CSV_LINES.read(spark, data_dir))
+    Warehouse(spark, warehouse_dir).overwrite(REJECTED_LINES, lines.where("verdict = 'rejected'"))
+    report("csv_lines", **dict(lines.groupBy("verdict").count().collect()))
+    return csv_files.accepted_panel_rows(lines, "file_name")
 
 
 def export_sorted_csv(
@@ -40,6 +40,4 @@ def export_sorted_csv(
     warehouse = Warehouse(spark, warehouse_dir)
     ordered = with_position(read_panel(spark, data_dir), KEYS, "row_index")
     report("csv_export", folder=csv_files.write_csv(warehouse, PANEL_EXPORT, ordered))
-
-    # Spark reads an empty name as null, which a name never is.
-    return csv_files.read_csv(warehouse, PANEL_EXPORT).fillna({"country": ""})
+    return csv_files.read_csv(warehouse, PANEL_EXPORT)

@@ -14,8 +14,8 @@ from panelcast.operators.joins import lookup
 from panelcast.operators.reshape import map_columns
 from panelcast.operators.scoring import report_scores
 from panelcast.operators.splits import DAILY_SPLIT
-from panelcast.plans.inputs import read_complete_rows, read_compressed_rows
 from panelcast.reporting import report
+from panelcast.sources.panel import read_complete_rows, read_compressed_rows
 from panelcast.sources.tables import FORECAST_REQUESTS, Table
 from panelcast.sources.warehouse import Warehouse
 

@@ -9,8 +9,8 @@ from panelcast.functions.text import strip
 from panelcast.operators import revisions
 from panelcast.operators.joins import lookup
 from panelcast.operators.reshape import pivot_mean
-from panelcast.plans.inputs import read_panel, sanitise
 from panelcast.sources import tables
+from panelcast.sources.panel import read_panel, sanitise
 from panelcast.sources.tables import KEY_COLUMNS, PANEL_COLUMNS, Table
 from panelcast.sources.warehouse import Warehouse
 

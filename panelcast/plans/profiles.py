@@ -10,8 +10,8 @@ from panelcast.operators.moments import pair_moments
 from panelcast.operators.quantiles import QUARTILES
 from panelcast.operators.revisions import usable
 from panelcast.operators.splits import STUDY_SPLIT
-from panelcast.plans.inputs import MERGED_METRICS, read_merged_panel, read_panel
 from panelcast.session import checkpoint
+from panelcast.sources.panel import MERGED_METRICS, read_merged_panel, read_panel
 from panelcast.sources.tables import OBSERVATIONS
 
 # Sketch sizes for distinct counts with a standard error of 0.8% and quantiles within 0.2% in rank.

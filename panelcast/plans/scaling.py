@@ -10,7 +10,7 @@ from panelcast.operators.quantiles import QUARTILES
 from panelcast.operators.reshape import melt
 from panelcast.operators.scaling import SCALER_COLUMNS, Scaler
 from panelcast.operators.splits import DAILY_SPLIT, STUDY_SPLIT, THREE_WAY_SPLIT
-from panelcast.plans.inputs import read_panel, sanitise
+from panelcast.sources.panel import read_panel, sanitise
 from panelcast.sources.tables import COUNTRY_PANEL, OBSERVATIONS, Table
 from panelcast.sources.warehouse import Warehouse
 

@@ -19,8 +19,8 @@ from panelcast.operators.profiling import for_every_metric
 from panelcast.operators.reshape import melt
 from panelcast.operators.scaling import SCALER_COLUMNS, Scaler
 from panelcast.operators.splits import DAILY_SPLIT, STUDY_SPLIT
-from panelcast.plans.inputs import read_complete_rows, read_compressed_rows, read_panel
 from panelcast.reporting import report
+from panelcast.sources.panel import read_complete_rows, read_compressed_rows, read_panel
 from panelcast.sources.tables import KEY_COLUMNS, Table
 from panelcast.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from panelcast.functions.series import BY_COUNTRY_AND_SPLIT
 from panelcast.operators.encoding import LabelEncoder
 from panelcast.operators.sequences import WINDOW_LENGTH, in_batches, sliding_windows, with_outlook
 from panelcast.operators.splits import DAILY_SPLIT, THREE_WAY_SPLIT
-from panelcast.plans.inputs import read_complete_rows, read_panel
+from panelcast.sources.panel import read_complete_rows, read_panel
 
 
 def next_year_windows(spark: SparkSession, data_dir: str) -> DataFrame:

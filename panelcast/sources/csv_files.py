@@ -36,18 +36,19 @@ def write_csv(warehouse: Warehouse, table: Table, rows: DataFrame) -> str:
 
 def read_csv(warehouse: Warehouse, table: Table) -> DataFrame:
     """Read what ``write_csv`` last stored. A damaged line fails the job."""
-    reader = warehouse.spark.read.schema(table.schema).options(**_DIALECT)
+    # An empty field is null either way; this mark only keeps a quoted empty text from being so.
+    reader = warehouse.spark.read.schema(table.schema).options(**_DIALECT, nullValue="\0null")
     return reader.csv(warehouse.current(table).path, multiLine=True, mode="FAILFAST")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``line`` of text files, as ``judge_panel_lines`` takes them."""
+    """The ``file_name`` and ``line`` of text files, as ``classify_panel_lines`` takes them."""
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
     )
 
 
-def judge_panel_lines(lines: DataFrame) -> DataFrame:
+def classify_panel_lines(lines: DataFrame) -> DataFrame:
     """Give each ``line`` one ``verdict``: accepted, skipped, or rejected with a ``reason``.
 
     Spark's CSV parser repairs what it can, and an open quote makes it swallow further lines.
@@ -76,9 +77,9 @@ def _first_fault(line: Column) -> Column:
     )
 
 
-def accepted_panel_rows(judged: DataFrame, *keep: str) -> DataFrame:
-    """The accepted lines of ``judge_panel_lines`` in the panel's declared columns."""
-    accepted = judged.where(F.col("verdict") == "accepted")
+def accepted_panel_rows(classified: DataFrame, *keep: str) -> DataFrame:
+    """The accepted lines of ``classify_panel_lines`` in the panel's declared columns."""
+    accepted = classified.where(F.col("verdict") == "accepted")
     named = accepted.withColumn("name", F.regexp_extract("line", f"^{_FIELD}", 0))
 
     # Only the name can hold a comma, so the rest of an accepted line splits plainly.

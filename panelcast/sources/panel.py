@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
 from panelcast.functions.scalars import finite, signed_log
-from panelcast.operators.reshape import map_columns
 from panelcast.sources.tables import COUNTRY_PANEL, EXCHANGE_RATES
 
 MERGED_METRICS = (*METRICS, "exchange_rate")
@@ -15,7 +14,7 @@ MERGED_METRICS = (*METRICS, "exchange_rate")
 
 def sanitise(df: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
     """Turn NaN and infinities into null, the only kind of gap that the operators know."""
-    return map_columns(df, columns, finite)
+    return df.withColumns({column: finite(column) for column in columns})
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +29,8 @@ def read_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_compressed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows with every metric as its signed logarithm."""
-    return map_columns(read_complete_rows(spark, data_dir), METRICS, signed_log)
+    compressed = {metric: signed_log(metric) for metric in METRICS}
+    return read_complete_rows(spark, data_dir).withColumns(compressed)
 
 
 def mean_rates(rates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from panelcast.operators.joins import lookup
 from panelcast.operators.reshape import melt
 from panelcast.operators.running_means import MEAN_COLUMNS, revise_means
 from panelcast.operators.splits import DAILY_SPLIT
-from panelcast.plans.inputs import read_panel
+from panelcast.sources.panel import read_panel
 from panelcast.sources.tables import KEY_COLUMNS, OBSERVATIONS, PANEL_COLUMNS, Table
 from panelcast.sources.warehouse import Warehouse
 from panelcast.streaming.runner import Pace, read_stream, run_stream

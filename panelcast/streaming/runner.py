@@ -16,7 +16,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files make a batch, and whether to go on looking for more, as in "1 minute"."""
+    """How many files make a batch, and how often to look for more, as in "1 minute".
+
+    Without ``poll_every`` a stream stops once it has caught up, which suits a scheduled run.
+    """
 
     files_per_batch: int | None = None
     poll_every: str | None = None
