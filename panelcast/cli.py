@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast import plans, streaming
 from panelcast.errors import PanelcastError
+from panelcast.models.forecasting import Learner
+from panelcast.models.recurrent import RecurrentModel
+from panelcast.models.regressors import CountryRegression
 from panelcast.session import build_session
 from panelcast.streaming.runner import Pace
 
@@ -36,6 +39,13 @@ def _is_job(item: object, module_name: str) -> bool:
     )
 
 
+def _learner(name: str) -> Learner:
+    learners = {"linear": CountryRegression.fit, "recurrent": RecurrentModel.fit}
+    if name not in learners:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(learners)}")
+    return learners[name]
+
+
 # The job parameters that can be set from the command line.
 _OPTIONS = {
     "warehouse_dir": {"help": "folder for stored tables (default: a new scratch folder)"},
@@ -43,6 +53,7 @@ _OPTIONS = {
     "run_id": {"help": "the run to start or resume (default: today's date)"},
     "features": {"nargs": "+", "help": "the features to build (default: all)"},
     "strict": {"action": "store_true", "help": "fail on a country that training has not seen"},
+    "learner": {"type": _learner, "metavar": "{linear,recurrent}", "help": "the kind of model"},
     "pace": {
         "type": lambda interval: Pace(poll_every=interval),
         "help": "keep running, and look for new files this often, as in '1 minute'",

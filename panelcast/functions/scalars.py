@@ -14,9 +14,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_finite(name: str) -> Column:
-    """Whether the named column holds a real number. Spark sorts NaN above infinity."""
-    return F.expr(f"abs({quoted(name)}) < double('inf')")
+def is_finite(*names: str) -> Column:
+    """Whether the named columns all hold real numbers. Spark sorts NaN above infinity."""
+    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('inf')" for name in names))
 
 
 def finite(name: str) -> Column:
@@ -24,9 +24,18 @@ def finite(name: str) -> Column:
     return F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
 
 
+def all_known(names: Sequence[str]) -> Column:
+    """Whether none of the named columns is null.
+
+    Prefer this to ``dropna`` on many derived columns. Spark cannot take that one predicate apart,
+    and the time to plan it doubles with every column.
+    """
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def gap_count(names: Sequence[str]) -> Column:
     """How many of the named columns are null."""
-    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in names))
+    return F.size(F.array_remove(F.array(*map(F.isnull, names)), False))
 
 
 def signed_log(x: Column | str) -> Column:

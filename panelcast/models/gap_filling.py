@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.scalars import clamp, gap_count, signed_exp, signed_log
+from panelcast.functions.scalars import all_known, clamp, signed_exp, signed_log
 from panelcast.models.training import predict, training_set
 from panelcast.models.trees import Forest
 from panelcast.operators.moments import collect_moments
@@ -69,7 +69,7 @@ def fill_by_forests(
     No forest is fitted for a target that has no gap, or no value. Only the rows with a gap are
     predicted and checkpointed from one target to the next. ``panel`` is read many times.
     """
-    whole, gappy = panel.where(gap_count(targets) == 0), panel.where(gap_count(targets) > 0)
+    whole, gappy = panel.where(all_known(targets)), panel.where(~all_known(targets))
 
     filled_cells = {}
     for target, known in collect_moments(panel, targets).items():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import NoDataError
 from panelcast.models.training import training_set
-from panelcast.models.trees import Boosting
+from panelcast.models.trees import Boosting, gain_shares
 from panelcast.operators.moments import Covariation
 from panelcast.operators.redundancy import low_variance_features, repeated_features
 
@@ -23,8 +23,8 @@ def importances(
     train: DataFrame, features: Sequence[str], target: str, boosting: Boosting = IMPORTANCE_TREES
 ) -> dict[str, float]:
     """Each feature's share of the trees' split gain, greatest first, ties by name."""
-    model = boosting.fit(training_set(train, F.array(*features), F.col(target)))
-    shares = zip(features, model.featureImportances.toArray().tolist())
+    examples = training_set(train, F.array(*features), F.col(target))
+    shares = zip(features, gain_shares(boosting.fit(examples), examples))
     return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
 
 

@@ -1,18 +1,22 @@
-"""Settings for Spark ML's tree ensembles, and early stopping with patience."""
+"""Settings for Spark ML's tree ensembles, their split gains, and early stopping."""
 
+import math
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.models.training import ML_COLUMNS, best_step
 
-_FIRST_BUDGET = 25
+# Early stopping tries these shares of the trees in turn, which costs at most 44% over fitting all.
+_BUDGET_SHARES = (1 / 9, 1 / 3, 1)
 
 
 @dataclass(frozen=True)
@@ -20,7 +24,7 @@ class Forest:
     """A random forest. There are enough bins to tell every year of a panel from the next."""
 
     trees: int = 150
-    depth: int = 6
+    depth: int = 5
     bins: int = 64
     seed: int = 42
 
@@ -34,19 +38,23 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees under squared error."""
+    """Gradient-boosted trees under squared error.
+
+    Amounts of money are so skewed that with few bins the top one holds most of the variance.
+    """
 
     trees: int = 200
     depth: int = 5
     rate: float = 0.05
+    bins: int = 128
     seed: int = 42
 
     def fit(self, examples: DataFrame) -> GBTRegressionModel:
         """Fit on a ``training_set``."""
         booster = GBTRegressor(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, **ML_COLUMNS
+            maxIter=self.trees, maxDepth=self.depth, maxBins=self.bins, **ML_COLUMNS
         )
-        return booster.setSeed(self.seed).fit(examples)
+        return booster.setStepSize(self.rate).setSeed(self.seed).fit(examples)
 
     def fit_until_stale(
         self, examples: DataFrame, validation: DataFrame, patience: int = 5
@@ -55,16 +63,35 @@ class Boosting:
 
         Returns the best model and the mean squared validation error after each tree tried.
         Spark's own stopping rule has no patience and a fit cannot be resumed. But a longer fit
-        begins with the trees of a shorter one, so the budget is doubled until the rule applies.
+        begins with the trees of a shorter one, so the budget is raised until the rule applies.
         """
-        budget = min(_FIRST_BUDGET, self.trees)
-        while True:
+        for budget in sorted({math.ceil(self.trees * share) for share in _BUDGET_SHARES}):
             model = replace(self, trees=budget).fit(examples)
             errors = list(model.evaluateEachIteration(validation, "squared"))
             best = best_step(errors, patience)
-            if best + patience <= budget or budget == self.trees:
+            if best + patience <= budget:
                 break
-            budget = min(2 * budget, self.trees)
+        return _first_trees(model, best, examples.sparkSession), errors[: best + patience]
+
+
+def gain_shares(model: GBTRegressionModel, examples: DataFrame) -> list[float]:
+    """Each input's share of what the model's splits gain on its training set; all 0 without any.
+
+    A tree counts by how much it lowers the error. Spark's own ``featureImportances`` ignores that
+    every tree but the first is shrunk, and so credits the noise that late trees fit twenty times
+    too much.
+    """
+    (variance,) = examples.agg(F.var_pop(ML_COLUMNS["labelCol"])).first()
+    gains = -np.diff([variance, *model.evaluateEachIteration(examples, "squared")])
+    by_input = gains.clip(min=0) @ [tree.featureImportances.toArray() for tree in model.trees]
+    return (by_input / (by_input.sum() or 1.0)).tolist()
+
 
-        kept = model if best == budget else replace(self, trees=best).fit(examples)
-        return kept, errors[: best + patience]
+def _first_trees(model: GBTRegressionModel, count: int, spark: SparkSession) -> GBTRegressionModel:
+    """The model cut after ``count`` trees, by a constructor that only Spark's JVM API offers."""
+    whole = model._java_obj
+    cut = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        model.uid, whole.trees()[:count], whole.treeWeights()[:count]
+    )
+    shorter = GBTRegressionModel(cut).setFeaturesCol(model.getFeaturesCol())
+    return shorter.setPredictionCol(model.getPredictionCol())

@@ -2,8 +2,9 @@
 
 import operator
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions import series
@@ -28,9 +29,10 @@ INFLATION_LEVEL_EDGES = (2, 5, 10)
 class Feature:
     """A column that ``formula`` computes from ``inputs``, which are columns or other features."""
 
-    def __init__(self, formula: Callable[..., Column], *inputs: str):
+    def __init__(self, formula: Callable[..., Column], *inputs: str, windowed: bool = False):
         self.formula = formula
         self.inputs = inputs
+        self.windowed = windowed
 
     def expression(self) -> Column:
         """The feature, for a DataFrame that has its inputs."""
@@ -38,16 +40,16 @@ class Feature:
 
 
 def _along(function: Callable[..., Column], column: str, **options) -> Feature:
-    return Feature(lambda x: function(x, series.yearly(), **options), column)
+    return Feature(lambda x: function(x, series.yearly(), **options), column, windowed=True)
 
 
 def _rolling(aggregate: Callable[[Column], Column], column: str, size: int, **options) -> Feature:
-    return Feature(lambda x: series.rolling(aggregate, x, series.yearly(), size, **options), column)
+    return _along(partial(series.rolling, aggregate), column, size=size, **options)
 
 
-def _loose_volatility(x: Column) -> Column:
+def _loose_volatility(x: Column, over: WindowSpec) -> Column:
     """The deviation of what is known of the five previous rows; 0 while that is too little."""
-    deviation = series.rolling(F.stddev_samp, x, series.yearly(), 5, lagged=True, min_values=2)
+    deviation = series.rolling(F.stddev_samp, x, over, 5, lagged=True, min_values=2)
     return F.coalesce(deviation, F.lit(0.0))
 
 
@@ -123,8 +125,8 @@ COUNTRY_FEATURES = {
     "inflation_ma3": _rolling(F.avg, "inflation", 3, lagged=True),
     "inflation_volatility": _rolling(F.stddev_samp, "inflation", 5, lagged=True),
     "exchange_volatility": _rolling(F.stddev_samp, "exchange_rate", 5, lagged=True),
-    "inflation_volatility_loose": Feature(_loose_volatility, "inflation"),
-    "gdp_volatility_loose": Feature(_loose_volatility, "gdp_growth"),
+    "inflation_volatility_loose": _along(_loose_volatility, "inflation"),
+    "gdp_volatility_loose": _along(_loose_volatility, "gdp_growth"),
     "prior_limit": _along(series.shock_limit, "inflation"),
     "prior_limit_loose": _along(series.shock_limit, "inflation", min_values=2),
     "inflation_shock": Feature(series.shock_flag, "inflation", "prior_limit"),
@@ -165,6 +167,8 @@ def with_features(panel: DataFrame, names: Sequence[str]) -> DataFrame:
     pending = {n: COUNTRY_FEATURES[n] for n in dependencies(names) if n in COUNTRY_FEATURES}
     while pending:
         ready = [name for name, feature in pending.items() if not pending.keys() & feature.inputs]
+        # Row-wise features go first, so that all windowed ones are ready for the same step.
+        ready = [name for name in ready if not pending[name].windowed] or ready
         featured = featured.withColumns({name: pending.pop(name).expression() for name in ready})
         doubles = [name for name, kind in featured.dtypes if name in ready and kind == "double"]
         featured = map_columns(featured, doubles, finite)

@@ -44,12 +44,10 @@ def with_neighbours(
     a single shuffle; a frame that looks ahead instead would cost the square of its length.
     """
     newest_first = Window.partitionBy(*by).orderBy(F.desc("year"))
-    place = F.col("year").cast("bigint") if by_year else -F.row_number().over(newest_first)
-    known_at = {
-        column: F.expr(f"if({quoted(column)} IS NULL, NULL, _place)") for column in columns
-    }
+    place = F.col("year") if by_year else -F.row_number().over(newest_first)
+    known_at = {column: F.expr(f"if({quoted(column)} IS NULL, NULL, _place)") for column in columns}
 
-    walked = df.withColumn("_place", place)
+    walked = df.withColumn("_place", place.cast("double"))
     for order, value_part, place_part in ((newest_first, "b", "u"), (yearly(by), "a", "s")):
         passed = order.rowsBetween(Window.unboundedPreceding, -1)
         found = {}

@@ -19,20 +19,25 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
+    *,
+    measure: bool = True,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key.
 
-    The table is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Spark
-    takes an aggregate to be about as large as its input, so a table that looks too large is
-    computed and measured. If it is too large, the hot keys of ``rows`` are salted instead.
-    ``how`` is inner, left, left_semi or left_anti.
+    The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``; otherwise the
+    hot keys of ``rows`` are salted. ``how`` is inner, left, left_semi or left_anti.
+
+    Spark takes an aggregate to be about as large as its input, so a table that looks too large is
+    computed and measured first. Turn ``measure`` off for a stored table, whose size is known.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) > limit:
+    size = _estimated_bytes(table)
+    if size > limit and measure:
         table = checkpoint(table)
-        if _measured_bytes(table) > limit:
-            return _salted_join(rows, table, list(on), how, rows_per_task)
+        size = _measured_bytes(table)
+    if size > limit:
+        return _salted_join(rows, table, list(on), how, rows_per_task)
     return rows.join(F.broadcast(table), list(on), how)
 
 

@@ -11,14 +11,18 @@ from panelcast.functions.series import BY_COUNTRY, yearly
 # Turns the median absolute deviation of normal data into its standard deviation.
 _MAD_TO_SIGMA = 1.4826
 
-# The columns that the filter adds for a column x, in order. Each builds on those before it.
-_STEPS = {
-    "median": "({values}[(size({values}) - 1) div 2] + {values}[size({values}) div 2]) / 2",
-    "distances": "sort_array(transform({values}, v -> abs(v - {median})))",
-    "mad": "({distances}[(size({values}) - 1) div 2] + {distances}[size({values}) div 2]) / 2",
-    "is_outlier": "abs({x} - {median}) > {threshold}D * {mad}",
-    "cleaned": "if({is_outlier}, {median}, {x})",
-}
+# What is derived for a column x from the sorted ``values`` of its window, one projection after
+# the other. ``lower`` and ``upper`` are the middle places, which are one place for an odd count.
+_STEPS = (
+    {"lower": "shiftright(size({values}) - 1, 1)", "upper": "shiftright(size({values}), 1)"},
+    {"median": "(get({values}, {lower}) + get({values}, {upper})) * 0.5D"},
+    {"distances": "sort_array(transform({values}, v -> abs(v - {median})))"},
+    {"mad": "(get({distances}, {lower}) + get({distances}, {upper})) * 0.5D"},
+    {"is_outlier": "abs({x} - {median}) > {threshold}D * {mad}"},
+    {"cleaned": "if({is_outlier}, {median}, {x})"},
+)
+_RESULTS = ("median", "mad", "is_outlier", "cleaned")
+_PARTS = ("values", "lower", "upper", "distances", *_RESULTS)
 
 
 def with_hampel(
@@ -34,20 +38,24 @@ def with_hampel(
     so later years never change earlier ones.
     """
 
-    def step(template: str, column: str) -> Column:
-        names = {part: quoted(f"{column}_{part}") for part in ("values", *_STEPS)}
+    def derive(template: str, column: str) -> Column:
+        names = {part: quoted(f"{column}_{part}") for part in _PARTS}
         return F.expr(template.format(x=quoted(column), threshold=sigmas * _MAD_TO_SIGMA, **names))
 
     recent = yearly(by).rowsBetween(1 - size, 0)
     filtered = df.withColumns(
         {f"{c}_values": F.sort_array(F.collect_list(c).over(recent)) for c in columns}
     )
-    for part, template in _STEPS.items():
-        filtered = filtered.withColumns({f"{c}_{part}": step(template, c) for c in columns})
-    return filtered.drop(*[f"{c}_{part}" for c in columns for part in ("values", "distances")])
+    for step in _STEPS:
+        filtered = filtered.withColumns(
+            {f"{c}_{part}": derive(template, c) for c in columns for part, template in step.items()}
+        )
+    return filtered.select(*df.columns, *[f"{c}_{part}" for c in columns for part in _RESULTS])
 
 
-def remove_spikes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY_COUNTRY) -> DataFrame:
+def remove_spikes(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY_COUNTRY
+) -> DataFrame:
     """Replace the spikes that ``with_hampel`` finds by their window's median."""
     cleaned = {column: F.col(f"{column}_cleaned") for column in columns}
     return with_hampel(df, columns, by).withColumns(cleaned).select(*df.columns)

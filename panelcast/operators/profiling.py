@@ -49,7 +49,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile(df: DataFrame) -> DataFrame:
-    """Every column's ``data_type``, counts and exact ``n_unique``, with moments if it is numeric."""
+    """Every column's ``data_type``, counts and exact ``n_unique``, and a number's moments."""
     numeric = numeric_columns(df)
     others = [F.col(name).cast("string") for name in df.columns if name not in numeric]
     distinct = F.count_distinct("value").alias("n_unique")

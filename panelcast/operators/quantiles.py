@@ -21,7 +21,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 MAX_SORTED_VALUES = 65_536
 _PIECES = 4_096
 
-# The first cells cut each power of two. Doubles reach down to 2 ** -1074, which bounds their number.
+# The first cells cut each power of two, so the range of a double bounds their number.
 _CELLS_PER_DOUBLING = 16
 _LEAST_EXPONENT = -1075
 
@@ -91,9 +91,10 @@ def _cells_by_magnitude(values: DataFrame) -> list[_Cell]:
     """The first cells, in order. Being logarithmic, they need no knowledge of the range."""
     magnitude = F.floor((F.log2(F.abs("value")) - _LEAST_EXPONENT) * _CELLS_PER_DOUBLING)
     counted = values.groupBy("column", F.signum("value") * magnitude).agg(*_extent())
+    in_order = sorted(counted.select("column", "low", "high", "size").collect())
 
     cells, seen = [], {}
-    for column, low, high, size in sorted(counted.select("column", "low", "high", "size").collect()):
+    for column, low, high, size in in_order:
         below = seen.get(column, 0)
         cells.append(_Cell(column, below, size, low, high))
         seen[column] = below + size

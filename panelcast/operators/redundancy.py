@@ -77,7 +77,7 @@ class Axis:
 
 
 def principal_axes(fitted: Covariation, columns: Sequence[str], count: int) -> list[Axis]:
-    """The ``count`` axes of greatest variance, each turned so that its largest loading is positive."""
+    """The ``count`` axes of greatest variance, each with its largest loading positive."""
     names = list(columns)
     means = fitted.means[names].fillna(0).to_dict()
     _, vectors = np.linalg.eigh(fitted.covariance.loc[names, names].fillna(0))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from panelcast.columns import KEYS
+from panelcast.functions.literals import constant
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -26,14 +27,13 @@ def map_columns(
 
 
 def melt(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """One row of ``ids``, ``metric`` and ``value`` per cell, nulls included."""
-    long = df.unpivot(list(ids), list(metrics), "metric", "value")
-    return long.withColumn("value", F.col("value").cast("double"))
+    """One row of ``ids``, ``metric`` and ``value`` per cell, nulls included.
 
-
-def of_metric(metric: str, column: Column) -> Column:
-    """``column`` in the long rows of one metric and null in all others."""
-    return F.when(F.col("metric") == metric, column)
+    Unlike ``DataFrame.unpivot`` this keeps the partitioning, so rows can be shuffled while wide.
+    """
+    cells = F.posexplode_outer(F.array(*metrics).cast("array<double>")).alias("_place", "value")
+    metric = F.get(constant(list(metrics), "array<string>"), "_place")
+    return df.select(*ids, cells).select(*ids, metric.alias("metric"), "value")
 
 
 def pivot_mean(long: DataFrame, metrics: Sequence[str], keys: Sequence[str] = KEYS) -> DataFrame:
@@ -41,7 +41,7 @@ def pivot_mean(long: DataFrame, metrics: Sequence[str], keys: Sequence[str] = KE
 
     Conditional means need one shuffle, where ``DataFrame.pivot`` needs two.
     """
-    value = F.col("value")
+    name, value = F.col("metric"), F.col("value")
     return long.groupBy(*keys).agg(
-        *[F.avg(of_metric(metric, value)).alias(metric) for metric in metrics]
+        *[F.avg(F.when(name == metric, value)).alias(metric) for metric in metrics]
     )

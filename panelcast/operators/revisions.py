@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS
 from panelcast.functions.scalars import is_finite
-from panelcast.operators.reshape import of_metric
 
 CELL = (*KEYS, "metric")
 
@@ -35,11 +34,15 @@ def newest_observations(observations: DataFrame) -> DataFrame:
 
 def newest_panel(observations: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """A wide panel of each cell's newest finite value. It works on a stream as well."""
-    order = recency()
-    return (
-        usable(observations, metrics)
-        .groupBy(*KEYS)
-        .agg(*[F.max_by("value", of_metric(metric, order)).alias(metric) for metric in metrics])
+    newest = "max(struct(fetched_at, obs_id, value)) FILTER (WHERE place = {})"
+    placed = usable(observations, metrics).withColumn(
+        "place", F.array_position(F.lit(list(metrics)), F.col("metric"))
+    )
+    return placed.groupBy(*KEYS).agg(
+        *[
+            F.expr(newest.format(place))["value"].alias(metric)
+            for place, metric in enumerate(metrics, start=1)
+        ]
     )
 
 

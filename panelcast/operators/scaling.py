@@ -40,7 +40,9 @@ class Scaler:
     compression: str = "none"
 
     @classmethod
-    def standard(cls, train: DataFrame, columns: Sequence[str], compression: str = "none") -> "Scaler":
+    def standard(
+        cls, train: DataFrame, columns: Sequence[str], compression: str = "none"
+    ) -> "Scaler":
         """Centre on the mean and divide by the population standard deviation, or by 1 for 0."""
         moments = collect_moments(_compress(train, columns, compression), columns)
         centres = {column: row.mean_value for column, row in moments.items()}
@@ -48,7 +50,9 @@ class Scaler:
         return cls(tuple(columns), centres, spreads, compression)
 
     @classmethod
-    def robust(cls, train: DataFrame, columns: Sequence[str], compression: str = "none") -> "Scaler":
+    def robust(
+        cls, train: DataFrame, columns: Sequence[str], compression: str = "none"
+    ) -> "Scaler":
         """Centre on the exact median and divide by the interquartile range, or by 1 for 0."""
         quartiles = exact_quantiles(_compress(train, columns, compression), columns)
         centres = {column: q2 for column, (_, q2, _) in quartiles.items()}

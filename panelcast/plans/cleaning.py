@@ -40,6 +40,7 @@ FILL_RULES = {
 FOREST_AMOUNTS = ("exports", "imports", "gov_spending", "investment")
 FOREST_TARGETS = (*FOREST_AMOUNTS, "gdp_growth")
 
+_SERIES = ("country", "metric")
 _MEASURED_RULES = {"forward": Fill.FORWARD, "backward": Fill.BACKWARD, "interpolate": Fill.LINE}
 
 CLEAN_PANEL = Table(
@@ -110,8 +111,7 @@ def forest_impute_growth(
 
 def fill_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fill rule per metric by how well it would restore the figures that are known."""
-    long = melt(read_panel(spark, data_dir), KEYS, METRICS)
-    cells = imputation.with_neighbours(long, ["value"], by=["country", "metric"])
+    cells = imputation.with_neighbours(_read_cells(spark, data_dir), ["value"], _SERIES)
     misses = {n: F.col("value") - rule.estimate("value") for n, rule in _MEASURED_RULES.items()}
     cases = cells.withColumns(misses).dropna(subset=list(misses))
 
@@ -134,8 +134,8 @@ def fill_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hampel_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the local spikes among the known values of every series, and give their replacement."""
-    known = melt(read_panel(spark, data_dir), KEYS, METRICS).dropna(subset="value")
-    return with_hampel(known, ["value"], by=["country", "metric"]).withColumnsRenamed(
+    known = _read_cells(spark, data_dir).dropna(subset="value")
+    return with_hampel(known, ["value"], _SERIES).withColumnsRenamed(
         {
             "value_median": "window_median",
             "value_mad": "window_mad",
@@ -174,3 +174,8 @@ def incomplete_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return for_every_metric(per_metric, METRICS)
+
+
+def _read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel in long form. It is shuffled by country first, while it has far fewer rows."""
+    return melt(read_panel(spark, data_dir).repartition("country"), KEYS, METRICS)

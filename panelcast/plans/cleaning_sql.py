@@ -37,7 +37,8 @@ def _filled_by_rules(panel: str) -> str:
 def hampel_of(cells: str, series: str = "country") -> str:
     """The cells, which must all have a value, with what the Hampel filter makes of them."""
     return f"""(
-        SELECT *, list_median(list_transform(recent, lambda v: abs(v - window_median))) AS window_mad,
+        SELECT *,
+               list_median(list_transform(recent, lambda v: abs(v - window_median))) AS window_mad,
                abs(value - window_median) > 3 * 1.4826::DOUBLE * window_mad AS is_outlier,
                CASE WHEN is_outlier THEN window_median ELSE value END AS cleaned
         FROM (SELECT *, list_median(recent) AS window_median FROM (

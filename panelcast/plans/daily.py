@@ -16,7 +16,6 @@ from panelcast.models.regressors import CountryRegression
 from panelcast.models.selection import IMPORTANCE_TREES
 from panelcast.models.trees import Boosting, Forest
 from panelcast.operators.catalog import entries_for
-from panelcast.operators.scaling import Scaler
 from panelcast.plans import cleaning, features, forecasts, ingest, selection
 from panelcast.reporting import report
 from panelcast.sources import folders
@@ -43,60 +42,62 @@ CANDIDATES = (*GDP_PREDICTORS, "exchange_rate", *features.DAILY_FEATURES)
 
 
 @dataclass(frozen=True)
-class Models:
-    """The learners that the cleaning, selection and modelling stages use."""
+class Run:
+    """Where a run reads and writes, and the learners that it uses."""
 
-    forest: Forest = Forest()
-    boosting: Boosting = IMPORTANCE_TREES
-    learner: Learner = CountryRegression.fit
+    spark: SparkSession
+    data_dir: str
+    warehouse: Warehouse
+    forest: Forest
+    boosting: Boosting
+    learner: Learner
 
 
 @dataclass(frozen=True)
 class Stage:
     """A step of the run, and the warehouse tables that it reads."""
 
-    work: Callable[[str, Warehouse, Models], None]
+    work: Callable[[Run], None]
     inputs: Sequence[Table] = ()
 
 
-def _ingest_panel(data_dir: str, warehouse: Warehouse, models: Models) -> None:
-    ingest.ingest_indicator_panel(warehouse.spark, data_dir, warehouse.root)
+def _ingest_panel(run: Run) -> None:
+    ingest.ingest_indicator_panel(run.spark, run.data_dir, run.warehouse.root)
 
 
-def _ingest_rates(data_dir: str, warehouse: Warehouse, models: Models) -> None:
-    rates = ingest.ingest_exchange_rates(warehouse.spark, data_dir, warehouse.root)
-    entries = entries_for(INDICATORS.read(warehouse.spark, data_dir), "main", ["exchange_rate"])
+def _ingest_rates(run: Run) -> None:
+    rates = ingest.ingest_exchange_rates(run.spark, run.data_dir, run.warehouse.root)
+    entries = entries_for(INDICATORS.read(run.spark, run.data_dir), "main", ["exchange_rate"])
     ingest.require_figures(rates, ["exchange_rate"], entries)
 
 
-def _clean(data_dir: str, warehouse: Warehouse, models: Models) -> None:
-    merged = with_mean_rate(sanitise(warehouse.read(COUNTRY_PANEL)), warehouse.read(EXCHANGE_RATES))
-    cleaning.store_clean_panel(merged, warehouse, models.forest)
+def _clean(run: Run) -> None:
+    panel, rates = run.warehouse.read(COUNTRY_PANEL), run.warehouse.read(EXCHANGE_RATES)
+    cleaning.store_clean_panel(with_mean_rate(sanitise(panel), rates), run.warehouse, run.forest)
 
 
-def _extract(data_dir: str, warehouse: Warehouse, models: Models) -> None:
-    features.store_features(warehouse.read(cleaning.CLEAN_PANEL), MERGED_METRICS, warehouse)
+def _extract(run: Run) -> None:
+    features.store_features(run.warehouse.read(cleaning.CLEAN_PANEL), MERGED_METRICS, run.warehouse)
 
 
-def _select(data_dir: str, warehouse: Warehouse, models: Models) -> None:
-    rows = warehouse.read(FEATURES)
-    selection.store_selected_features(rows, CANDIDATES, warehouse, models.boosting)
+def _select(run: Run) -> None:
+    rows = run.warehouse.read(FEATURES)
+    selection.store_selected_features(rows, CANDIDATES, run.warehouse, run.boosting)
 
 
-def _forecast(data_dir: str, warehouse: Warehouse, models: Models) -> None:
-    scaler = Scaler.from_frame(warehouse.read(selection.FEATURE_SCALER))
-    rows = scaler.restore(warehouse.read(selection.scaled_table(scaler.columns)))
+def _forecast(run: Run) -> None:
+    scaled, scaler = selection.read_selected_features(run.warehouse)
     selected = [name for name in scaler.columns if name != "gdp"]
-    predicted = forecasts.forecast_gdp(rows, selected, warehouse, models.learner)
+    predicted = forecasts.forecast_gdp(scaler.restore(scaled), selected, run.warehouse, run.learner)
 
     in_train = F.col("split") == "train"
-    histories = warehouse.read(FEATURES).groupBy("country")
+    histories = run.warehouse.read(FEATURES).groupBy("country")
     summary = histories.agg(
         F.count_if(in_train).alias("train_rows"),
         F.count_if(~in_train).alias("test_rows"),
         F.max_by("gdp", "year").alias("last_gdp"),
     )
-    warehouse.overwrite(FORECASTS, summary.join(predicted, "country"))
+    run.warehouse.overwrite(FORECASTS, summary.join(predicted, "country"))
 
 
 STAGES = {
@@ -105,7 +106,7 @@ STAGES = {
     "clean_merged_panel": Stage(_clean, [COUNTRY_PANEL, EXCHANGE_RATES]),
     "extract_features_and_split": Stage(_extract, [cleaning.CLEAN_PANEL]),
     "select_and_scale_features": Stage(_select, [FEATURES]),
-    "train_and_forecast_gdp": Stage(_forecast, [selection.FEATURE_SCALER, FEATURES]),
+    "train_and_forecast_gdp": Stage(_forecast, [selection.scaled_table(), FEATURES]),
 }
 
 
@@ -116,7 +117,9 @@ def daily_forecast_run(
     *,
     stage: str | None = None,
     run_id: str | None = None,
-    models: Models = Models(),
+    forest: Forest = Forest(),
+    boosting: Boosting = IMPORTANCE_TREES,
+    learner: Learner = CountryRegression.fit,
 ) -> DataFrame | None:
     """Run all stages in order and return the forecasts, or run just the one named ``stage``.
 
@@ -126,6 +129,7 @@ def daily_forecast_run(
     if stage is not None and stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}.")
     warehouse = Warehouse(spark, warehouse_dir)
+    run = Run(spark, data_dir, warehouse, forest, boosting, learner)
     run_folder = f"{warehouse.root}/runs/{run_id or datetime.now(UTC).date()}"
 
     for name in [stage] if stage else STAGES:
@@ -135,10 +139,10 @@ def daily_forecast_run(
             report("stage_skipped", stage=name)
             continue
         try:
-            STAGES[name].work(data_dir, warehouse, models)
+            STAGES[name].work(run)
         except Exception as error:
             report("stage_retried", stage=name, error=str(error))
-            STAGES[name].work(data_dir, warehouse, models)
+            STAGES[name].work(run)
         folders.touch(spark, finished)
         report("stage_finished", stage=name)
 

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
 from panelcast.functions import series
-from panelcast.functions.scalars import signed_log
+from panelcast.functions.scalars import all_known, signed_log
 from panelcast.operators.features import ALL_FEATURES, dependencies, with_features
 from panelcast.operators.ordering import with_approx_percentiles
-from panelcast.operators.profiling import null_counts
 from panelcast.operators.reshape import melt
 from panelcast.operators.revisions import newest_panel
 from panelcast.operators.splits import DAILY_SPLIT, THREE_WAY_SPLIT
-from panelcast.reporting import report
-from panelcast.session import checkpoint
+from panelcast.reporting import Tally, report
+from panelcast.session import checkpoint, default_setting
 from panelcast.sources.panel import mean_rates, read_merged_panel, read_panel, sanitise
 from panelcast.sources.tables import EXCHANGE_RATES, KEY_COLUMNS, OBSERVATIONS, Table
 from panelcast.sources.warehouse import Warehouse
@@ -61,7 +60,7 @@ def store_features(panel: DataFrame, metrics: Sequence[str], warehouse: Warehous
     The table is partitioned by split, so its ``split=train`` and ``split=test`` folders can be
     read as sets of their own without a second copy of the rows.
     """
-    complete = with_features(panel, DAILY_FEATURES).dropna()
+    complete = with_features(panel, DAILY_FEATURES).where(all_known([*metrics, *DAILY_FEATURES]))
     return warehouse.overwrite(
         feature_table(metrics), DAILY_SPLIT.label(complete), partition_by=["split"]
     )
@@ -69,12 +68,13 @@ def store_features(panel: DataFrame, metrics: Sequence[str], warehouse: Warehous
 
 def crisis_features_three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive crisis, growth and volatility features, and split the complete rows three ways."""
-    featured = checkpoint(with_features(read_merged_panel(spark, data_dir), CRISIS_FEATURES))
-    complete = featured.dropna()
+    featured = with_features(read_merged_panel(spark, data_dir), CRISIS_FEATURES)
+    is_complete = all_known(featured.columns)
 
-    nulls = null_counts(featured).first().asDict()
-    rows_before = nulls.pop("rows")
-    report("incomplete_rows", rows_before=rows_before, rows_after=complete.count(), nulls=nulls)
+    rows = Tally({"rows_before": F.lit(True), "rows_after": is_complete})
+    nulls = Tally({column: F.isnull(column) for column in featured.columns})
+    complete = checkpoint(rows.watch(nulls.watch(featured)).where(is_complete))
+    report("incomplete_rows", **rows.counts(), nulls=nulls.counts())
     return THREE_WAY_SPLIT.label(complete)
 
 
@@ -98,7 +98,10 @@ def full_feature_table(
     inputs = [name for name in panel.columns if name in KEYS or name in needed]
     featured = with_features(panel.select(*inputs), [n for n in needed if n not in inputs])
     table = Table("feature_catalogue", dict(featured.dtypes), made_by="full_feature_table")
-    return Warehouse(spark, warehouse_dir).overwrite(table, featured)
+
+    # For this many columns Spark generates a method too long for the JVM to compile, unless told.
+    with default_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000"):
+        return Warehouse(spark, warehouse_dir).overwrite(table, featured)
 
 
 def lag_and_difference_features(spark: SparkSession, data_dir: str) -> DataFrame:

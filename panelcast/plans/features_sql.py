@@ -103,7 +103,8 @@ LAGGED_VOLATILITY = f"""
     SELECT country, year,
            {rolling("avg", "inflation", 3, 1)} AS inflation_ma3,
            {rolling("stddev_samp", "inflation", 5, 1)} AS inflation_volatility,
-           coalesce({rolling("stddev_samp", "inflation", 5, 1, 2)}, 0) AS inflation_volatility_loose,
+           coalesce({rolling("stddev_samp", "inflation", 5, 1, 2)}, 0)
+               AS inflation_volatility_loose,
            coalesce({rolling("stddev_samp", "gdp_growth", 5, 1, 2)}, 0) AS gdp_volatility_loose
     FROM {PANEL}
 """

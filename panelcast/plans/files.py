@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import KEYS
 from panelcast.operators.ordering import with_position
-from panelcast.reporting import report
+from panelcast.reporting import Tally, report
 from panelcast.sources import csv_files
 from panelcast.sources.panel import read_panel
 from panelcast.sources.tables import KEY_COLUMNS, PANEL_COLUMNS, PANEL_CSV_LINES, Table
@@ -25,8 +25,10 @@ def read_panel_csv(
 ) -> DataFrame:
     """Read the archived CSV lines as panel rows, and store the malformed ones with their reason."""
     lines = csv_files.classify_panel_lines(PANEL_CSV_LINES.read(spark, data_dir))
-    Warehouse(spark, warehouse_dir).overwrite(REJECTED_LINES, lines.where("verdict = 'rejected'"))
-    report("csv_lines", **dict(lines.groupBy("verdict").count().collect()))
+    verdicts = Tally.of_values("verdict", ["accepted", "rejected", "skipped"])
+    rejected = verdicts.watch(lines).where("verdict = 'rejected'")
+    Warehouse(spark, warehouse_dir).overwrite(REJECTED_LINES, rejected)
+    report("csv_lines", **verdicts.counts())
     return csv_files.accepted_panel_rows(lines, "file_name")
 
 

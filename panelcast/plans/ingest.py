@@ -9,7 +9,7 @@ from panelcast.columns import KEYS, METRICS
 from panelcast.errors import NoDataError
 from panelcast.operators.catalog import entries_for, with_country_name, with_metric
 from panelcast.operators.reshape import pivot_mean
-from panelcast.reporting import report
+from panelcast.reporting import Tally, report
 from panelcast.session import checkpoint
 from panelcast.sources import responses, tables
 from panelcast.sources.tables import Table
@@ -86,7 +86,9 @@ def ingest_exchange_rates(
     )
     unserved = countries.join(rates.select("country_code").distinct(), "country_code", "left_anti")
     gaps = unserved.join(parsed, "country_code", "left").withColumn("problem", problem)
-    report("exchange_rate_gaps", countries=_counts(warehouse.overwrite(RATE_GAPS, gaps), "problem"))
+    problems = Tally.of_values("problem", ["never_called", "failed", "dataless", "empty"])
+    warehouse.overwrite(RATE_GAPS, problems.watch(gaps))
+    report("exchange_rate_gaps", countries=problems.counts())
     return rates
 
 
@@ -98,7 +100,7 @@ def ingest_all_country_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = entries_for(tables.INDICATORS.read(spark, data_dir), "main", ALL_COUNTRY_METRICS)
     calls = with_metric(tables.BULK_RESPONSES.read(spark, data_dir), entries)
     failed = calls.where(~responses.succeeded()).select("response_id", "metric").distinct()
-    report("failed_calls", per_indicator=_counts(failed, "metric", ALL_COUNTRY_METRICS))
+    report("failed_calls", per_indicator=dict(failed.groupBy("metric").count().collect()))
 
     pages = responses.with_record_list(_successes_once(calls), with_country=True)
     dated = responses.dated_records(pages, RECENT_YEARS, "metric").select(
@@ -108,8 +110,9 @@ def ingest_all_country_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric",
         "value",
     )
-    records = checkpoint(dated.dropna(subset=["country", "country_code"]))
-    report("ingested_records", per_indicator=_counts(records, "metric", ALL_COUNTRY_METRICS))
+    per_indicator = Tally.of_values("metric", ALL_COUNTRY_METRICS)
+    records = checkpoint(per_indicator.watch(dated.dropna(subset=["country", "country_code"])))
+    report("ingested_records", per_indicator=per_indicator.counts())
     return pivot_mean(records, ALL_COUNTRY_METRICS, keys=["country", "country_code", "year"])
 
 
@@ -124,10 +127,11 @@ def ingest_fiscal_panel(
     calls = with_metric(tables.FISCAL_RESPONSES.read(spark, data_dir), entries)
     cells = responses.fiscal_figures(_successes_once(calls), RECENT_YEARS, "metric")
 
+    per_indicator = Tally.of_values("metric", FISCAL_METRICS)
     stored = Warehouse(spark, warehouse_dir).overwrite(
-        FISCAL_FIGURES, cells.withColumnRenamed("country_code", "country")
+        FISCAL_FIGURES, per_indicator.watch(cells.withColumnRenamed("country_code", "country"))
     )
-    report("ingested_cells", per_indicator=_counts(stored, "metric", FISCAL_METRICS))
+    report("ingested_cells", per_indicator=per_indicator.counts())
     return pivot_mean(stored, FISCAL_METRICS).withColumnRenamed("country", "country_code")
 
 
@@ -142,8 +146,3 @@ def _newest_bodies(calls: DataFrame) -> DataFrame:
 
 def _successes_once(calls: DataFrame) -> DataFrame:
     return calls.where(responses.succeeded()).dropDuplicates(["response_id"])
-
-
-def _counts(df: DataFrame, column: str, expected: Sequence[str] = ()) -> dict[str, int]:
-    """Row counts by a column whose few values this module fixes."""
-    return dict.fromkeys(expected, 0) | dict(df.groupBy(column).count().collect())

@@ -3,7 +3,8 @@
 from panelcast.plans.shared_sql import FIRST_NAMES, each, figures_of, number_of, wide, year_of
 
 _NEWEST_RESPONSES = """(
-    SELECT country_code, metric, body FROM indicator_responses JOIN indicators USING (indicator_code)
+    SELECT country_code, metric, body
+    FROM indicator_responses JOIN indicators USING (indicator_code)
     WHERE http_status = 200 AND source = 'main'
     QUALIFY row_number() OVER (
         PARTITION BY country_code, indicator_code ORDER BY fetched_at DESC, response_id DESC) = 1
@@ -24,7 +25,8 @@ INGEST_EXCHANGE_RATES = f"""
 
 _BULK_METRICS = ("gdp", "inflation", "unemployment", "population", "tax_revenue")
 _PAGES = f"""(
-    SELECT DISTINCT response_id, metric, body FROM bulk_responses JOIN indicators USING (indicator_code)
+    SELECT DISTINCT response_id, metric, body
+    FROM bulk_responses JOIN indicators USING (indicator_code)
     WHERE http_status = 200 AND source = 'main' AND metric IN ({each("'{m}'", _BULK_METRICS)})
 )"""
 
@@ -45,15 +47,15 @@ FISCAL_ENTRIES = """(
     WHERE json_type(data) = 'OBJECT' AND entry.type = 'OBJECT'
 )"""
 
-_FISCAL_METRICS = ("gov_debt", "current_account", "interest_rate", "exchange_rate", "fiscal_balance")
+_FISCAL = ("gov_debt", "current_account", "interest_rate", "exchange_rate", "fiscal_balance")
 
 INGEST_FISCAL_PANEL = f"""
-    SELECT country_code, year, {wide("figure", _FISCAL_METRICS)}
+    SELECT country_code, year, {wide("figure", _FISCAL)}
     FROM (SELECT indicator_code, country_code,
                  {year_of("cell.key")} AS year, {number_of("(cell.value ->> '$')")} AS figure
           FROM {FISCAL_ENTRIES}, LATERAL json_each(cells) AS cell)
     JOIN indicators USING (indicator_code)
-    WHERE source = 'fiscal' AND metric IN ({each("'{m}'", _FISCAL_METRICS)})
+    WHERE source = 'fiscal' AND metric IN ({each("'{m}'", _FISCAL)})
       AND year BETWEEN 2000 AND 2024 AND figure IS NOT NULL
     GROUP BY ALL
 """

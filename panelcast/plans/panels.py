@@ -65,7 +65,7 @@ def merge_panel_and_rates(
 ) -> DataFrame:
     """Store the panel joined to the exchange rates; a rate that comes twice gives two rows."""
     rates = sanitise(tables.EXCHANGE_RATES.read(spark, data_dir), ["exchange_rate"])
-    merged = lookup(rates, read_panel(spark, data_dir), KEYS, "inner")
+    merged = lookup(rates, read_panel(spark, data_dir), KEYS, "inner", measure=False)
     return Warehouse(spark, warehouse_dir).overwrite(MERGED_PANEL, merged)
 
 

@@ -20,7 +20,9 @@ NEWEST_PANEL = f"""
     WHERE metric IN ({each("'{m}'")}) GROUP BY ALL
 """
 
-_IS_UPDATED = each("(fresh.{m} IS NOT NULL AND fresh.{m} IS DISTINCT FROM kept.{m})", separator=" OR ")
+_IS_UPDATED = each(
+    "(fresh.{m} IS NOT NULL AND fresh.{m} IS DISTINCT FROM kept.{m})", separator=" OR "
+)
 
 UPSERT_PANEL_REVISIONS = f"""
     SELECT country, year,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import METRICS
 from panelcast.functions.literals import small_table
+from panelcast.hints import on_all_cores
 from panelcast.operators import profiling
 from panelcast.operators.moments import pair_moments
 from panelcast.operators.quantiles import QUARTILES
@@ -84,8 +85,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         [(one, other, min(a, b), max(a, b)) for a, one in places for b, other in places],
         "column_a string, column_b string, a int, b int",
     )
+    pairs = pair_moments(on_all_cores(read_panel(spark, data_dir)), columns)
     return (
-        cells.join(pair_moments(read_panel(spark, data_dir), columns), ["a", "b"], "left")
+        cells.join(pairs, ["a", "b"], "left")
         .select("column_a", "column_b", "pair_count", "correlation")
         .fillna({"pair_count": 0})
     )

@@ -9,8 +9,9 @@ from panelcast.plans.shared_sql import CELLS, MERGED_PANEL, PANEL, cells_of, eac
 def correlations_of(panel: str, columns: Sequence[str]) -> str:
     """The pairwise-complete correlation of every ordered pair of the panel's columns."""
     numbers = each("CAST({m} AS DOUBLE) AS {m}", columns)
+    keyed = f"(SELECT country, year AS period, {numbers} FROM {panel})"
     return f"""(
-        WITH cells AS {cells_of(f"(SELECT country, year AS period, {numbers} FROM {panel})", columns)}
+        WITH cells AS {cells_of(keyed, columns)}
         SELECT a.metric AS column_a, b.metric AS column_b, count(a.value + b.value) AS pair_count,
                CASE WHEN count(DISTINCT a.value) FILTER (b.value IS NOT NULL) > 1
                      AND count(DISTINCT b.value) FILTER (a.value IS NOT NULL) > 1
@@ -65,7 +66,8 @@ BOX_PLOT_SUMMARY = f"""
         SELECT metric, if(min(value) = max(value), min(value), avg(value)) AS mean,
                if(min(value) = max(value), 1, stddev_pop(value)) AS deviation,
                median(value) AS middle,
-               coalesce(nullif(quantile_cont(value, 0.75) - quantile_cont(value, 0.25), 0), 1) AS iqr
+               coalesce(nullif(quantile_cont(value, 0.75) - quantile_cont(value, 0.25), 0), 1)
+                   AS iqr
         FROM {CELLS} GROUP BY metric
     ), scaled AS (
         SELECT metric, unnest(['raw', 'standard', 'robust', 'log']) AS scaling,

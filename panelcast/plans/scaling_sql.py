@@ -7,7 +7,8 @@ def robust_fit_of(cells: str, value: str = "value") -> str:
     """Each metric's ``centre`` and ``spread`` over the years through 2015."""
     iqr = f"quantile_cont({value}, 0.75) - quantile_cont({value}, 0.25)"
     return f"""(
-        SELECT metric, quantile_cont({value}, 0.5) AS centre, coalesce(nullif({iqr}, 0), 1) AS spread
+        SELECT metric, quantile_cont({value}, 0.5) AS centre,
+               coalesce(nullif({iqr}, 0), 1) AS spread
         FROM {cells} WHERE year <= 2015 GROUP BY metric
     )"""
 

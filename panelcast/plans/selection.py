@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import GDP_PREDICTORS, KEYS, METRICS
 from panelcast.functions.literals import small_table
+from panelcast.hints import on_all_cores
 from panelcast.models import selection
 from panelcast.models.selection import ELIMINATION_TREES, IMPORTANCE_TREES
 from panelcast.models.trees import Boosting
 from panelcast.operators import redundancy
 from panelcast.operators.features import with_features
-from panelcast.operators.moments import Covariation, column_moments
+from panelcast.operators.moments import Covariation, column_moments, pair_moments
 from panelcast.operators.profiling import for_every_metric
 from panelcast.operators.reshape import melt
 from panelcast.operators.scaling import SCALER_COLUMNS, Scaler
@@ -35,8 +36,8 @@ _GDP_RATIOS = (
 )
 
 
-def scaled_table(columns: Sequence[str]) -> Table:
-    """The selection stage's output, whose columns the stored ``FEATURE_SCALER`` lists."""
+def scaled_table(columns: Sequence[str] = ()) -> Table:
+    """The selection stage's output, whose columns its companion ``FEATURE_SCALER`` lists."""
     return _split_table("scaled_features", columns, made_by="select_and_scale_features")
 
 
@@ -53,9 +54,12 @@ def select_and_scale_features(
 ) -> DataFrame:
     """Select features for gdp and store them as z-scores; the result shows them in long form."""
     ratios = ["investment_to_gdp", "trade_to_gdp"]
-    rows = DAILY_SPLIT.label(with_features(read_complete_rows(spark, data_dir), ratios))
+    rows = with_features(read_complete_rows(spark, data_dir), ratios).dropna(subset=ratios)
     scaled = store_selected_features(
-        rows.dropna(), [*GDP_PREDICTORS, *ratios], Warehouse(spark, warehouse_dir), boosting
+        DAILY_SPLIT.label(rows),
+        [*GDP_PREDICTORS, *ratios],
+        Warehouse(spark, warehouse_dir),
+        boosting,
     )
     return _by_feature(scaled).withColumnRenamed("value", "scaled")
 
@@ -69,30 +73,38 @@ def store_selected_features(
     report("feature_selection", **asdict(chosen))
 
     scaler = Scaler.standard(train, [*chosen.selected, "gdp"])
-    warehouse.overwrite(FEATURE_SCALER, scaler.to_frame(warehouse.spark))
     return warehouse.overwrite(
-        scaled_table(scaler.columns), scaler.scale(rows), partition_by=["split"]
+        scaled_table(scaler.columns),
+        scaler.scale(rows),
+        partition_by=["split"],
+        companion=(FEATURE_SCALER, scaler.to_frame(warehouse.spark)),
     )
 
 
+def read_selected_features(warehouse: Warehouse) -> tuple[DataFrame, Scaler]:
+    """The scaled sets that the selection stage stored, and the scaler that undoes them."""
+    scaler = Scaler.from_frame(warehouse.read_companion(scaled_table(), FEATURE_SCALER))
+    return warehouse.read(scaled_table(scaler.columns)), scaler
+
+
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features vary enough in the training years to be kept."""
     features = [*GDP_PREDICTORS, *_GDP_RATIOS]
     train = with_features(DAILY_SPLIT.train(read_panel(spark, data_dir)), _GDP_RATIOS)
     variance = F.col("variance")
-    judged = for_every_metric(column_moments(train, features), features).select(
+    verdicts = for_every_metric(column_moments(train, features), features).select(
         F.col("metric").alias("feature"),
         "value_count",
         "variance",
         (variance > redundancy.MIN_VARIANCE).alias("kept"),
         (variance > redundancy.MIN_VARIANCE_STRICT).alias("kept_strict"),
     )
-    return judged.fillna(False)
+    return verdicts.fillna(False)
 
 
 def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which features nearly repeat an earlier one in the training years."""
-    train = DAILY_SPLIT.train(read_panel(spark, data_dir))
+    train = on_all_cores(DAILY_SPLIT.train(read_panel(spark, data_dir)))
     correlation = Covariation.fit(train, ["year", *GDP_PREDICTORS]).correlation
     repeated = redundancy.repeated_features(correlation)
     strongest = redundancy.with_earlier_features(correlation).max(axis=1).replace(np.nan, None)
@@ -141,9 +153,24 @@ def recursive_feature_elimination(
     return small_table(spark, kept + removed, schema)
 
 
+def correlated_feature_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the highly correlated pairs of features: the edges of which clusters are made."""
+    train = on_all_cores(STUDY_SPLIT.train(read_compressed_rows(spark, data_dir)))
+    names = F.lit(list(GDP_PREDICTORS))
+    return (
+        pair_moments(train, GDP_PREDICTORS)
+        .where((F.col("a") < F.col("b")) & (F.abs("correlation") > redundancy.MAX_CORRELATION))
+        .select(
+            F.get(names, "a").alias("feature_a"),
+            F.get(names, "b").alias("feature_b"),
+            "correlation",
+        )
+    )
+
+
 def correlated_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the features that chains of high correlation tie together."""
-    train = STUDY_SPLIT.train(read_compressed_rows(spark, data_dir))
+    train = on_all_cores(STUDY_SPLIT.train(read_compressed_rows(spark, data_dir)))
     links = redundancy.feature_links(Covariation.fit(train, GDP_PREDICTORS).correlation)
     rows = [
         (name, group[0], len(group), len(links[name]))
@@ -157,7 +184,8 @@ def correlated_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 def compress_correlated_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each cluster of correlated features by its first principal component."""
     rows = STUDY_SPLIT.label(read_compressed_rows(spark, data_dir)).drop("gdp")
-    compressor = redundancy.ClusterCompressor.fit(STUDY_SPLIT.train(rows), GDP_PREDICTORS)
+    train = on_all_cores(STUDY_SPLIT.train(rows))
+    compressor = redundancy.ClusterCompressor.fit(train, GDP_PREDICTORS)
     report("feature_clusters", members=compressor.members)
     return _by_feature(compressor.compress(rows))
 
@@ -166,7 +194,7 @@ def principal_components(spark: SparkSession, data_dir: str, count: int = 5) ->
     """Project the complete rows, centred but not rescaled, on their axes of greatest variance."""
     rows = read_complete_rows(spark, data_dir)
     columns = ["year", *METRICS]
-    axes = redundancy.principal_axes(Covariation.fit(rows, columns), columns, count)
+    axes = redundancy.principal_axes(Covariation.fit(on_all_cores(rows), columns), columns, count)
     components = [axis.projection().alias(f"pc{n}") for n, axis in enumerate(axes, start=1)]
     return rows.select(*KEYS, *components)
 

@@ -35,6 +35,11 @@ _COMPRESSED_CORRELATIONS = correlations_of(
     f"(SELECT * FROM {COMPRESSED_ROWS} WHERE year <= 2015)", GDP_PREDICTORS
 )
 
+CORRELATED_FEATURE_LINKS = f"""
+    SELECT column_a AS feature_a, column_b AS feature_b, correlation FROM {_COMPRESSED_CORRELATIONS}
+    WHERE column_a < column_b AND abs(correlation) > 0.9
+"""
+
 CORRELATED_FEATURE_CLUSTERS = f"""
     WITH RECURSIVE links AS MATERIALIZED (
         SELECT column_a, column_b FROM {_COMPRESSED_CORRELATIONS}

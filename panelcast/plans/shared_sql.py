@@ -102,7 +102,9 @@ BY_YEAR = "PARTITION BY country ORDER BY year"
 
 SPLIT_AT_2018 = "CASE WHEN year <= 2018 THEN 'train' ELSE 'test' END"
 SPLIT_AT_2015 = "CASE WHEN year <= 2015 THEN 'train' ELSE 'test' END"
-SPLIT_THREE_WAYS = "CASE WHEN year <= 2015 THEN 'train' WHEN year <= 2018 THEN 'val' ELSE 'test' END"
+SPLIT_THREE_WAYS = (
+    "CASE WHEN year <= 2015 THEN 'train' WHEN year <= 2018 THEN 'val' ELSE 'test' END"
+)
 
 PANEL = f"""(
     SELECT country, year, {each("CASE WHEN isfinite({m}) THEN {m} END AS {m}")} FROM country_panel

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
-from panelcast.functions.scalars import signed_log
+from panelcast.functions.scalars import all_known
 from panelcast.functions.series import BY_COUNTRY_AND_SPLIT
 from panelcast.models import selection
 from panelcast.models.forecasting import Learner, PanelForecast
@@ -17,8 +17,7 @@ from panelcast.operators import redundancy
 from panelcast.operators.encoding import LabelEncoder
 from panelcast.operators.features import with_features
 from panelcast.operators.outliers import remove_spikes
-from panelcast.operators.profiling import null_counts
-from panelcast.operators.reshape import map_columns, numeric_columns
+from panelcast.operators.reshape import numeric_columns
 from panelcast.operators.scaling import Scaler
 from panelcast.operators.scoring import report_scores
 from panelcast.operators.sequences import sliding_windows
@@ -26,7 +25,7 @@ from panelcast.operators.splits import STUDY_SPLIT, THREE_WAY_SPLIT
 from panelcast.plans.cleaning import interpolate_forward_by_split
 from panelcast.plans.features import crisis_features_three_way_split
 from panelcast.plans.forecasts import SERIES_LENGTHS, report_series
-from panelcast.reporting import report
+from panelcast.reporting import Tally, report
 from panelcast.session import checkpoint
 from panelcast.sources.tables import Table
 from panelcast.sources.warehouse import Warehouse
@@ -52,13 +51,16 @@ def leak_safe_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No step lets a value of the test years reach a train row.
     """
-    filled = checkpoint(interpolate_forward_by_split(spark, data_dir))
-    nulls_left = null_counts(filled, by=["split"]).collect()
-    report("nulls_left", per_split=[row.asDict() for row in nulls_left])
+    train_nulls, test_nulls = (
+        Tally({metric: F.expr(f"split = '{split}' AND {metric} IS NULL") for metric in METRICS})
+        for split in ("train", "test")
+    )
+    filled = train_nulls.watch(test_nulls.watch(interpolate_forward_by_split(spark, data_dir)))
 
-    despiked = remove_spikes(filled.dropna(), METRICS, BY_COUNTRY_AND_SPLIT)
-    compressed = checkpoint(map_columns(despiked, METRICS, signed_log))
-    return Scaler.robust(STUDY_SPLIT.train(compressed), METRICS).scale(compressed)
+    complete = filled.where(all_known(METRICS))
+    despiked = checkpoint(remove_spikes(complete, METRICS, BY_COUNTRY_AND_SPLIT))
+    report("nulls_left", train=train_nulls.counts(), test=test_nulls.counts())
+    return Scaler.robust(STUDY_SPLIT.train(despiked), METRICS, "signed_log").scale(despiked)
 
 
 def leak_safe_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def crisis_model_study(
     rows = crisis_features_three_way_split(spark, data_dir)
     train = THREE_WAY_SPLIT.train(rows)
 
-    # Scaling changes neither correlations nor trees, so only the features that pass are scaled.
+    # Shifting and stretching changes neither correlations nor trees, so scaling can come last.
     candidates = numeric_columns(rows, exclude=["year", "gdp"])
     chosen = selection.select_features(train, candidates, "gdp", boosting, MIN_IMPORTANCE_STRICT)
     report("feature_selection", **asdict(chosen))

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import GDP_PREDICTORS, KEYS, METRICS
-from panelcast.functions.scalars import gap_count
+from panelcast.functions.scalars import is_finite
 from panelcast.functions.series import BY_COUNTRY_AND_SPLIT
 from panelcast.operators.encoding import LabelEncoder
 from panelcast.operators.sequences import WINDOW_LENGTH, in_batches, sliding_windows, with_outlook
 from panelcast.operators.splits import DAILY_SPLIT, THREE_WAY_SPLIT
-from panelcast.sources.panel import read_complete_rows, read_panel
+from panelcast.sources.panel import read_complete_rows
+from panelcast.sources.tables import COUNTRY_PANEL
 
 
 def next_year_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +30,10 @@ def same_year_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each country's newest window of test years, or say that it has too few of them."""
-    panel = read_panel(spark, data_dir)
-    usable = DAILY_SPLIT.held_out(panel).dropna(subset=METRICS)
+    usable = DAILY_SPLIT.held_out(read_complete_rows(spark, data_dir))
     newest = with_outlook(usable, GDP_PREDICTORS, "gdp").where("target_year IS NULL")
-    every_country = panel.select("country").distinct().join(newest, "country", "left")
-    return every_country.select(
+    countries = COUNTRY_PANEL.read(spark, data_dir).select("country").distinct()
+    return countries.join(newest, "country", "left").select(
         "country",
         F.when(F.col("features").isNull(), "too_short").otherwise("ok").alias("status"),
         F.coalesce("row_no", F.lit(0)).cast("bigint").alias("usable_rows"),
@@ -44,14 +44,14 @@ def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many windows each country gives in each split, and why some give none."""
-    complete_rows = F.count_if(gap_count(METRICS) == 0)
+    complete_rows = F.count_if(is_finite(*METRICS))
     status = (
         F.when(complete_rows < WINDOW_LENGTH, "skipped")
         .when(complete_rows == WINDOW_LENGTH, "no_label")
         .otherwise("ok")
     )
     return (
-        DAILY_SPLIT.label(read_panel(spark, data_dir))
+        DAILY_SPLIT.label(COUNTRY_PANEL.read(spark, data_dir))
         .groupBy("country", "split")
         .agg(
             F.count("*").alias("row_count"),

@@ -2,8 +2,12 @@
 
 import json
 import logging
+from collections.abc import Iterable, Mapping
 from typing import Any
 
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
 _LOG = logging.getLogger("panelcast.report")
 
 
@@ -13,3 +17,28 @@ def report(topic: str, **facts: Any) -> None:
     Reports are for facts of bounded size. Lists that grow with the data are stored as tables.
     """
     _LOG.info("%s %s", topic, json.dumps(facts), extra={"topic": topic, "facts": facts})
+
+
+class Tally:
+    """Counts rows on their way to a write or a checkpoint, so that a report costs no extra pass."""
+
+    def __init__(self, conditions: Mapping[str, Column]):
+        self._conditions = conditions
+        self._observation = Observation()
+
+    @classmethod
+    def of_values(cls, column: str, values: Iterable[str]) -> "Tally":
+        """A tally of the rows that have each of the values in ``column``."""
+        return cls({value: F.col(column) == value for value in values})
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        """The same rows, to be counted by the first action that computes them.
+
+        No shuffle may follow: if it turned out empty, Spark would discard the counts with it.
+        """
+        counts = [F.count_if(condition).alias(name) for name, condition in self._conditions.items()]
+        return df.observe(self._observation, *counts)
+
+    def counts(self) -> dict[str, int]:
+        """How many rows met each condition. This waits for the action to end."""
+        return dict.fromkeys(self._conditions, 0) | self._observation.get

@@ -85,3 +85,14 @@ class VersionedFolder:
         """Publish the version that follows the current one."""
         current = self.current()
         return self.publish(current.number + 1 if current else 0, write)
+
+    def expired(self) -> list[str]:
+        """The folders that a retention job may remove.
+
+        The last two full versions and all that follows them stay, for readers that are still at
+        work and for a stream that has to repeat its last batch.
+        """
+        full = [version.number for version in self.newest_first() if version.kind == "full"]
+        oldest_kept = f"{full[1]:010d}" if len(full) > 1 else ""
+        names = child_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if "0" <= name < oldest_kept]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
-from panelcast.functions.scalars import finite, signed_log
+from panelcast.functions.scalars import finite, is_finite, signed_log
 from panelcast.sources.tables import COUNTRY_PANEL, EXCHANGE_RATES
 
 MERGED_METRICS = (*METRICS, "exchange_rate")
@@ -24,7 +24,7 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows that have all metrics."""
-    return read_panel(spark, data_dir).dropna(subset=METRICS)
+    return COUNTRY_PANEL.read(spark, data_dir).where(is_finite(*METRICS))
 
 
 def read_compressed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

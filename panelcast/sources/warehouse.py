@@ -43,21 +43,30 @@ class Warehouse:
         """The table as last stored."""
         return self._read(table, self.current(table).path)
 
+    def read_companion(self, table: Table, companion: Table) -> DataFrame:
+        """The companion that was last stored with the table."""
+        return self._read(companion, f"{self.current(table).path}/_companion/{companion.name}")
+
     def overwrite(
         self,
         table: Table,
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
+        companion: tuple[Table, DataFrame] | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Replace the table by ``rows`` and return it as stored.
 
+        A ``companion``, such as the scaler of scaled rows, is replaced in the same instant.
         ``check`` sees the written rows before any reader does; if it raises, the old table stays.
         """
 
         def write(path: str) -> None:
             rows.select(*table.columns).write.partitionBy(*partition_by).parquet(path)
+            if companion:
+                described, contents = companion
+                contents.write.parquet(f"{path}/_companion/{described.name}")
             if check:
                 check(self._read(table, path))
 

@@ -10,6 +10,7 @@ from panelcast.operators.joins import lookup
 from panelcast.operators.reshape import melt
 from panelcast.operators.running_means import MEAN_COLUMNS, revise_means
 from panelcast.operators.splits import DAILY_SPLIT
+from panelcast.session import checkpoint
 from panelcast.sources.panel import read_panel
 from panelcast.sources.tables import KEY_COLUMNS, OBSERVATIONS, PANEL_COLUMNS, Table
 from panelcast.sources.warehouse import Warehouse
@@ -115,7 +116,8 @@ def stream_forecast_scores(
     )
 
     def add_cases(actuals: DataFrame, batch_id: int) -> None:
-        added = scoring.error_totals(lookup(actuals, forecasts, revisions.CELL, "inner"), _GROUP)
+        cases = lookup(checkpoint(actuals), forecasts, revisions.CELL, "inner", measure=False)
+        added = scoring.error_totals(cases, _GROUP)
         totals = scoring.merge_totals(scores.read(batch_id), added, _GROUP)
         scores.upsert(scoring.with_scores(totals, flat_is_null=True), batch_id)
 

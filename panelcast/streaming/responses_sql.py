@@ -3,7 +3,8 @@
 from panelcast.plans.shared_sql import FIRST_NAMES, figures_of
 
 STREAM_INGEST_RESPONSES = f"""
-    SELECT response_id, record_no, coalesce(first_name, country_code) AS country, year, metric, value
+    SELECT response_id, record_no, coalesce(first_name, country_code) AS country,
+           year, metric, value
     FROM {figures_of("(SELECT DISTINCT * FROM indicator_responses WHERE http_status = 200)")}
     JOIN indicators USING (indicator_code) LEFT JOIN {FIRST_NAMES} USING (country_code)
     WHERE year BETWEEN 1980 AND 2025 AND value IS NOT NULL

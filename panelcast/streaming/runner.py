@@ -1,11 +1,11 @@
 """Reads a table's files as a stream and feeds the micro-batches to a job."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import default_setting
 from panelcast.sources import folders
 from panelcast.sources.tables import Table
 from panelcast.sources.warehouse import Warehouse
@@ -56,22 +56,11 @@ def run_stream(
         .option("checkpointLocation", f"{warehouse.root}/streams/{output.name}")
         .trigger(**trigger)
     )
-    with _state_on_disk(stream.sparkSession):
+
+    # State without a watermark only grows, so it belongs on disk rather than on the heap.
+    with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark only grows, so use RocksDB unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

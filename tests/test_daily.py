@@ -22,7 +22,7 @@ from tests.support import (
     to_pandas,
 )
 
-QUICK = daily.Models(QUICK_FOREST, QUICK_BOOSTING)
+QUICK = {"forest": QUICK_FOREST, "boosting": QUICK_BOOSTING}
 STAGES = list(daily.STAGES)
 
 
@@ -45,7 +45,7 @@ def _break(monkeypatch, name, times):
 def test_the_run_leads_from_responses_to_forecasts(
     spark, small_dir, warehouse_dir, tmp_path, reported
 ):
-    run = daily.daily_forecast_run(spark, small_dir, warehouse_dir, models=QUICK)
+    run = daily.daily_forecast_run(spark, small_dir, warehouse_dir, **QUICK)
     found = to_pandas(run, ["country"])
     assert _stages(reported("stage_finished")) == STAGES
     assert {"mse", "mae", "r2"} < set(reported("forecast_scores")[0]["scores"][0])
@@ -66,7 +66,7 @@ def test_a_run_retries_once_and_resumes_where_it_stopped(
 ):
     def run(**options):
         return daily.daily_forecast_run(
-            spark, tiny_dir, warehouse_dir, run_id="monday", models=QUICK, **options
+            spark, tiny_dir, warehouse_dir, run_id="monday", **QUICK, **options
         )
 
     _break(monkeypatch, STAGES[1], times=1)
@@ -97,7 +97,7 @@ def test_a_required_indicator_without_data_stops_the_run_before_cleaning(
 ):
     for table in (tables.COUNTRIES, tables.INDICATORS):
         land(tmp_path, table, run_sql(f"FROM {table.name}", tiny_dir).to_pylist())
-    others = f"FROM indicator_responses JOIN indicators USING (indicator_code) WHERE metric <> '{metric}'"
+    others = f"FROM indicator_responses NATURAL JOIN indicators WHERE metric <> '{metric}'"
     land(tmp_path, tables.INDICATOR_RESPONSES, run_sql(others, tiny_dir).to_pylist())
 
     with pytest.raises(NoDataError, match=metric):

@@ -1,5 +1,7 @@
 """Model jobs, by held-out accuracy, brute force where there is one answer, and leak checks."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,6 @@ import pytest
 from panelcast.columns import FORECAST_TARGETS, GDP_PREDICTORS, KEYS, METRICS
 from panelcast.errors import NoDataError
 from panelcast.models.training import best_step
-from panelcast.models.trees import Boosting
 from panelcast.plans import backtests, cleaning, cleaning_sql, forecasts, selection
 from panelcast.sources.tables import COUNTRY_PANEL, EXCHANGE_RATES
 from panelcast.sources.warehouse import Warehouse
@@ -123,7 +124,8 @@ def test_selection_applies_three_filters_and_scales_on_train(spark, planted_dir,
     panel = load_panel(planted_dir)
     for column in ("exports", "population", "gdp"):
         train = panel[column][panel.year <= 2018]
-        np.testing.assert_allclose(scaled[column], (panel[column] - train.mean()) / train.std(ddof=0))
+        z_scores = (panel[column] - train.mean()) / train.std(ddof=0)
+        np.testing.assert_allclose(scaled[column], z_scores)
 
 
 def test_the_linear_forecast_is_ordinary_least_squares(spark, small_dir):
@@ -175,7 +177,7 @@ def test_boosting_stops_five_trees_after_its_best(spark, data_dir, reported):
     (kept,) = set(cases.trees_kept)
     assert kept == np.argmin(errors) + 1 == len(errors) - 5
 
-    just_enough = Boosting(trees=kept)
+    just_enough = replace(backtests.FORECAST_TREES, trees=kept)
     shorter = to_pandas(backtests.boosted_forecast_early_stopping(spark, data_dir, just_enough))
     np.testing.assert_allclose(shorter.predicted, cases.predicted)
 

@@ -52,7 +52,8 @@ def test_audits_need_no_broadcast_and_no_single_task(plan_of, name):
 
 
 def test_a_large_lookup_broadcasts_only_its_bounded_list_of_hot_keys(plan_of):
-    sources = re.findall(r"BroadcastExchange.*?(Scan [^\n]*)", plan_of("country_name_conflicts"), re.S)
+    plan = plan_of("country_name_conflicts")
+    sources = re.findall(r"BroadcastExchange.*?(Scan [^\n]*)", plan, re.DOTALL)
     assert sources and all("_tasks" in source for source in sources)
 
 

@@ -85,7 +85,8 @@ def test_only_a_break_from_the_prior_band_is_a_shock(spark):
 
 
 def test_series_functions_serve_any_entity_and_period(spark):
-    sales = small_table(spark, [(1, 1, 2.0), (1, 2, 3.0), (2, 3, 8.0)], "shop int, day int, x double")
+    rows = [(1, 1, 2.0), (1, 2, 3.0), (2, 3, 8.0)]
+    sales = small_table(spark, rows, "shop int, day int, x double")
     change = series.growth(F.col("x"), Window.partitionBy("shop").orderBy("day"))
     assert rows_of(sales.select("day", change.alias("x"))) == [(1, None), (2, 0.5), (3, None)]
 

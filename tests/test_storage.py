@@ -56,6 +56,14 @@ def test_a_write_that_fails_leaves_the_old_table(spark, warehouse_dir):
     assert warehouse.overwrite(NUMBERS, spark.range(8)).count() == 8
 
 
+def test_only_versions_before_the_last_two_expire(spark, warehouse_dir):
+    warehouse, paths = Warehouse(spark, warehouse_dir), []
+    for size in range(4):
+        warehouse.overwrite(NUMBERS, spark.range(size))
+        paths.append(warehouse.current(NUMBERS).path)
+        assert warehouse.versions(NUMBERS).expired() == paths[:-2]
+
+
 def test_a_missing_table_names_its_path_and_the_job_to_run(spark, tmp_path, warehouse_dir):
     with pytest.raises(MissingInputError, match=f"{warehouse_dir}/numbers.*count_up"):
         Warehouse(spark, warehouse_dir).read(NUMBERS)

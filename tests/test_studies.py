@@ -34,7 +34,7 @@ def test_no_test_value_reaches_a_train_row(spark, awkward_dir, tmp_path, reporte
 
     panel = load_panel(awkward_dir)
     train = panel[panel.year <= 2015]
-    (left,) = [row for row in reported("nulls_left")[0]["per_split"] if row["split"] == "train"]
+    left = reported("nulls_left")[0]["train"]
     assert left["exports"] == train.groupby("country").exports.ffill().isna().sum() > 0
 
 
