@@ -46,7 +46,7 @@ def stream_panel_upsert(
     """Keep a wide panel in which every cell holds its newest figure."""
     warehouse = Warehouse(spark, warehouse_dir)
     stored = UpsertTable(warehouse, LIVE_PANEL, KEYS)
-    panel = revisions.newest_panel(read_stream(spark, data_dir, OBSERVATIONS, pace), METRICS)
+    panel = revisions.newest_panel(read_stream(spark, OBSERVATIONS, data_dir, pace), METRICS)
     run_stream(panel, stored.upsert, warehouse, LIVE_PANEL, pace)
     return stored.read()
 
@@ -67,7 +67,7 @@ def stream_year_averages(
         before = averages.read(batch_id, matching=incoming.select(*_GROUP))
         averages.upsert(revise_means(before, incoming, outgoing, _GROUP), batch_id)
 
-    stream = revisions.usable(read_stream(spark, data_dir, OBSERVATIONS, pace))
+    stream = revisions.usable(read_stream(spark, OBSERVATIONS, data_dir, pace))
     run_stream(stream, revise, warehouse, YEAR_AVERAGES, pace)
     country_count = F.col("value_count").alias("country_count")
     return averages.read().select(*_GROUP, country_count, "mean_value")
@@ -96,7 +96,7 @@ def stream_inflation_shocks(
         changes = compared.withColumn("standing", F.col("inflation_shock") == 1)
         alerts.upsert(changes.where("standing OR stood"), batch_id)
 
-    stream = revisions.usable(read_stream(spark, data_dir, OBSERVATIONS, pace), ["inflation"])
+    stream = revisions.usable(read_stream(spark, OBSERVATIONS, data_dir, pace), ["inflation"])
     run_stream(stream, reassess, warehouse, INFLATION_ALERTS, pace)
     return alerts.read().where("standing").drop("standing")
 
@@ -121,7 +121,7 @@ def stream_forecast_scores(
         totals = scoring.merge_totals(scores.read(batch_id), added, _GROUP)
         scores.upsert(scoring.with_scores(totals, flat_is_null=True), batch_id)
 
-    stream = revisions.usable(read_stream(spark, data_dir, OBSERVATIONS, pace), FORECAST_TARGETS)
+    stream = revisions.usable(read_stream(spark, OBSERVATIONS, data_dir, pace), FORECAST_TARGETS)
     new_actuals = (
         DAILY_SPLIT.held_out(stream)
         .select("obs_id", *revisions.CELL, F.col("value").alias("actual"))

@@ -40,7 +40,7 @@ def stream_ingest_responses(
         figures = responses.figures(parsed, PANEL_YEARS, "response_id", "country", "metric")
         stored.append(figures, batch_id)
 
-    calls = read_stream(spark, data_dir, tables.INDICATOR_RESPONSES, pace)
+    calls = read_stream(spark, tables.INDICATOR_RESPONSES, data_dir, pace)
     new_responses = calls.where(responses.succeeded()).dropDuplicates(["response_id"])
     run_stream(new_responses, append_figures, warehouse, STREAMED_FIGURES, pace)
     return stored.read()
@@ -55,7 +55,7 @@ def stream_fetch_health(
 
     status = F.col("http_status")
     counts = (
-        read_stream(spark, data_dir, tables.INDICATOR_RESPONSES, pace)
+        read_stream(spark, tables.INDICATOR_RESPONSES, data_dir, pace)
         .drop("body", "country_code")
         .dropDuplicates(["response_id"])
         .groupBy(F.to_date("fetched_at").alias("fetch_day"), "indicator_code")

@@ -25,7 +25,7 @@ class Pace:
     poll_every: str | None = None
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
+def read_stream(spark: SparkSession, table: Table, data_dir: str, pace: Pace) -> DataFrame:
     """The table's files as they land, with its declared schema."""
     path = table.locate(spark, data_dir)
     if folders.is_file(spark, path):

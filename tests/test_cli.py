@@ -1,5 +1,6 @@
 """The command line, and the session's shared folder."""
 
+import inspect
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in all_jobs())
 
 
+def test_every_job_needs_only_a_session_and_a_folder():
+    for job in all_jobs().values():
+        inspect.signature(job).bind("spark", "data_dir")
+
+
 def test_a_job_runs_with_its_options(spark, tiny_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["full_feature_table", tiny_dir, "--features", "log_gdp", "--output", output])

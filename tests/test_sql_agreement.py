@@ -30,6 +30,15 @@ JOBS_THAT_LOOK_UP = [
 ]
 
 
+# Settings that differ from the recommended ones, as another team's session might have them.
+UNUSUAL_SETTINGS = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
 def _check(spark, name, data_dir):
     expected = run_sql(_sql_beside(JOBS[name]), data_dir)
     assert expected.num_rows > 0
@@ -37,7 +46,9 @@ def _check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_ordinary_tables(spark, tiny_dir, name):
+def test_on_ordinary_tables_under_unusual_settings(spark, tiny_dir, configure, name):
+    for key, value in UNUSUAL_SETTINGS.items():
+        configure(key, value)
     _check(spark, name, tiny_dir)
 
 
