@@ -31,22 +31,29 @@ def lookup(
     Spark takes an aggregate to be about as large as its input, so a table that looks too large is
     computed and measured first. Turn ``measure`` off for a stored table, whose size is known.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = _estimated_bytes(table)
-    if size > limit and measure:
-        table = checkpoint(table)
-        size = _measured_bytes(table)
-    if size > limit:
-        return _salted_join(rows, table, list(on), how, rows_per_task)
-    return rows.join(F.broadcast(table), list(on), how)
+    table, is_small = _check_size(table, measure)
+    if is_small:
+        return rows.join(F.broadcast(table), list(on), how)
+    return _salted_join(rows, table, list(on), how, rows_per_task)
+
 
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows``, of which each key has few, that match a row of ``keys``.
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    If the distinct keys measure small enough to broadcast, ``rows`` is not shuffled.
+    """
+    distinct, is_small = _check_size(keys.distinct(), measure=True)
+    return rows.join(F.broadcast(distinct) if is_small else distinct, keys.columns, "left_semi")
 
 
-def _measured_bytes(df: DataFrame) -> int:
-    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def _check_size(table: DataFrame, measure: bool) -> tuple[DataFrame, bool]:
+    """The table, checkpointed if it had to be measured, and whether it may be broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > limit and measure:
+        table = checkpoint(table)
+        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return table, size <= limit
 
 
 def _salted_join(

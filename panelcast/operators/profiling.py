@@ -54,7 +54,9 @@ def profile(df: DataFrame) -> DataFrame:
     others = [F.col(name).cast("string") for name in df.columns if name not in numeric]
     distinct = F.count_distinct("value").alias("n_unique")
 
-    profiled = melt(df, [], numeric).groupBy("metric").agg(distinct, *moments_of("value"))
+    # In one aggregation, every distinct value would carry all the moments through the shuffle.
+    uniques = melt(df, [], numeric).groupBy("metric").agg(distinct)
+    profiled = column_moments(df, numeric).join(uniques, "metric")
     if others:
         texts = df.select(*others).unpivot([], None, "metric", "value")
         counted = texts.groupBy("metric").agg(

@@ -6,7 +6,7 @@ was fetched a billion times shrinks to one row in each task before anything is s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS
@@ -14,10 +14,8 @@ from panelcast.functions.scalars import is_finite
 
 CELL = (*KEYS, "metric")
 
-
-def recency() -> Column:
-    """Orders the observations of a cell: by fetch time, then by id."""
-    return F.struct("fetched_at", "obs_id")
+# The versions of a cell sort by fetch time, then by id.
+_VERSION = "struct(fetched_at, obs_id, value)"
 
 
 def usable(observations: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
@@ -28,19 +26,32 @@ def usable(observations: DataFrame, metrics: Sequence[str] | None = None) -> Dat
 
 def newest_observations(observations: DataFrame) -> DataFrame:
     """The newest observation of each country, year and metric."""
-    newest = F.max(F.struct("fetched_at", "obs_id", "value")).alias("newest")
+    newest = F.max(F.expr(_VERSION)).alias("newest")
     return observations.groupBy(*CELL).agg(newest).select(*CELL, "newest.*")
 
 
+def cell_histories(observations: DataFrame) -> DataFrame:
+    """Each cell's ``newest`` and ``oldest`` observation, and the number of its ``versions``."""
+    version = F.expr(_VERSION)
+    return (
+        observations.distinct()
+        .groupBy(*CELL)
+        .agg(
+            F.max(version).alias("newest"),
+            F.min(version).alias("oldest"),
+            F.count("*").alias("versions"),
+        )
+    )
+
+
 def newest_panel(observations: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """A wide panel of each cell's newest finite value. It works on a stream as well."""
-    newest = "max(struct(fetched_at, obs_id, value)) FILTER (WHERE place = {})"
     placed = usable(observations, metrics).withColumn(
         "place", F.array_position(F.lit(list(metrics)), F.col("metric"))
     )
     return placed.groupBy(*KEYS).agg(
         *[
-            F.expr(newest.format(place))["value"].alias(metric)
+            F.expr(f"max({_VERSION}) FILTER (WHERE place = {place})")["value"].alias(metric)
             for place, metric in enumerate(metrics, start=1)
         ]
     )

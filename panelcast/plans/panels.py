@@ -32,13 +32,13 @@ def pivot_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each cell's newest figure, beside its first one and the number of its versions."""
-    observations = revisions.usable(tables.OBSERVATIONS.read(spark, data_dir)).distinct()
-    order = revisions.recency()
-    return observations.groupBy(*revisions.CELL).agg(
-        F.max(order)["obs_id"].alias("obs_id"),
-        F.max_by("value", order).alias("value"),
-        F.min_by("value", order).alias("original_value"),
-        F.count("*").alias("versions"),
+    observations = revisions.usable(tables.OBSERVATIONS.read(spark, data_dir))
+    return revisions.cell_histories(observations).select(
+        *revisions.CELL,
+        "newest.obs_id",
+        "newest.value",
+        F.col("oldest.value").alias("original_value"),
+        "versions",
     )
 
 

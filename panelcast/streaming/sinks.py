@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import small_table
-from panelcast.operators.joins import lookup
+from panelcast.operators.joins import with_keys_in
 from panelcast.sources.tables import Table
 from panelcast.sources.warehouse import Warehouse
 
@@ -73,7 +73,7 @@ class UpsertTable:
 
         rows = reduce(DataFrame.unionByName, layers)
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+            rows = with_keys_in(rows, matching)
         if len(layers) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
