@@ -4,27 +4,41 @@ Each takes the window that orders the series, so it serves any entity and period
 over one window share one shuffle and one sort. Steps are rows: a missing year is not a gap.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import flag
 
-BY_COUNTRY = ("country",)
-BY_COUNTRY_AND_SPLIT = ("country", "split")
-
 # A value must pass a limit by more than rounding can explain.
 _SHOCK_MARGIN = 1e-9
 
 
-def yearly(by: Sequence[str] = BY_COUNTRY) -> WindowSpec:
-    """The series of a panel, oldest year first.
+@dataclass(frozen=True)
+class Series:
+    """The columns that tell one series from another, and the column that orders each.
 
-    A panel has one row per country and year, so the calendar bounds each partition of this
-    window however many countries there are. Logs must be reduced to that grain first.
+    A series has one row per period, so the calendar bounds a partition of these windows however
+    many series there are. A log must be reduced to that grain before it meets them.
     """
-    return Window.partitionBy(*by).orderBy("year")
+
+    entity: tuple[str, ...]
+    period: str = "year"
+
+    def oldest_first(self) -> WindowSpec:
+        """Each series in the order of time."""
+        return Window.partitionBy(*self.entity).orderBy(self.period)
+
+    def newest_first(self) -> WindowSpec:
+        """Each series against the order of time."""
+        return Window.partitionBy(*self.entity).orderBy(F.desc(self.period))
+
+
+BY_COUNTRY = Series(("country",))
+BY_COUNTRY_AND_SPLIT = Series(("country", "split"))
+BY_COUNTRY_AND_METRIC = Series(("country", "metric"))
 
 
 def previous(x: Column, over: WindowSpec) -> Column:

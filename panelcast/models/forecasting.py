@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS
-from panelcast.functions.series import BY_COUNTRY_AND_SPLIT, yearly
+from panelcast.functions.series import BY_COUNTRY, BY_COUNTRY_AND_SPLIT
 from panelcast.models.regressors import CountryRegression, WindowModel
 from panelcast.operators.encoding import LabelEncoder
 from panelcast.operators.sequences import WINDOW_LENGTH, with_outlook
@@ -73,7 +73,8 @@ class PanelForecast:
         )
         ends = self._last_rows().withColumn("status", status)
         predicted = self.model.predict(ends.where("status = 'ok'")).select("country", "predicted")
-        latest = ends.withColumn("_later", F.lead("year").over(yearly())).where("_later IS NULL")
+        age = F.row_number().over(BY_COUNTRY.newest_first())
+        latest = ends.withColumn("_age", age).where("_age = 1")
         return latest.select("country", "status", F.col("year").alias("last_year")).join(
             predicted, "country", "left"
         )

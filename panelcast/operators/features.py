@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import series
 from panelcast.functions.scalars import finite, flag, right_closed_bin
+from panelcast.functions.series import BY_COUNTRY
 from panelcast.operators.joins import lookup
 from panelcast.operators.ordering import with_ranks
 from panelcast.operators.reshape import map_columns
@@ -40,7 +41,9 @@ class Feature:
 
 
 def _along(function: Callable[..., Column], column: str, **options) -> Feature:
-    return Feature(lambda x: function(x, series.yearly(), **options), column, windowed=True)
+    return Feature(
+        lambda x: function(x, BY_COUNTRY.oldest_first(), **options), column, windowed=True
+    )
 
 
 def _rolling(aggregate: Callable[[Column], Column], column: str, size: int, **options) -> Feature:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import quoted
-from panelcast.functions.series import BY_COUNTRY, yearly
+from panelcast.functions.series import BY_COUNTRY, Series
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.session import checkpoint
 
@@ -36,19 +36,19 @@ def _neighbour(column: str, part: str) -> str:
 
 
 def with_neighbours(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY_COUNTRY, by_year: bool = False
+    df: DataFrame, columns: Sequence[str], by: Series = BY_COUNTRY, by_time: bool = False
 ) -> DataFrame:
     """Add the value and place of the nearest known cell on either side of every cell.
 
-    Places count rows, or years if ``by_year``. The series is walked once in each direction after
+    Places count rows, or periods if ``by_time``. The series is walked once in each direction after
     a single shuffle; a frame that looks ahead instead would cost the square of its length.
     """
-    newest_first = Window.partitionBy(*by).orderBy(F.desc("year"))
-    place = F.col("year") if by_year else -F.row_number().over(newest_first)
+    backward, forward = by.newest_first(), by.oldest_first()
+    place = F.col(by.period) if by_time else -F.row_number().over(backward)
     known_at = {column: F.expr(f"if({quoted(column)} IS NULL, NULL, _place)") for column in columns}
 
     walked = df.withColumn("_place", place.cast("double"))
-    for order, value_part, place_part in ((newest_first, "b", "u"), (yearly(by), "a", "s")):
+    for order, value_part, place_part in ((backward, "b", "u"), (forward, "a", "s")):
         passed = order.rowsBetween(Window.unboundedPreceding, -1)
         found = {}
         for column in columns:
@@ -59,11 +59,14 @@ def with_neighbours(
 
 
 def fill_gaps(
-    df: DataFrame, rules: Mapping[str, Fill], by: Sequence[str] = BY_COUNTRY, by_year: bool = False
+    df: DataFrame, rules: Mapping[str, Fill], by: Series = BY_COUNTRY, by_time: bool = False
 ) -> DataFrame:
-    """Fill the nulls of each column by its rule. Known values never change."""
+    """Fill the nulls of each column by its rule. Known values never change.
+
+    Lines take rows to be evenly spaced, or if ``by_time`` go by the periods between them.
+    """
     filled = {column: F.coalesce(column, rule.estimate(column)) for column, rule in rules.items()}
-    return with_neighbours(df, list(rules), by, by_year).withColumns(filled).select(*df.columns)
+    return with_neighbours(df, list(rules), by, by_time).withColumns(filled).select(*df.columns)
 
 
 def fill_with_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -78,7 +81,7 @@ def fill_with_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_every_year(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Insert a row of nulls, marked ``added``, for each year that a country's series skips."""
     year = F.col("year")
-    gap_end = F.coalesce(F.lead(year).over(yearly()) - 1, year)
+    gap_end = F.coalesce(F.lead(year).over(BY_COUNTRY.oldest_first()) - 1, year)
     spread = panel.withColumn("_gap_end", gap_end).withColumn(
         "_year", F.explode(F.sequence(year, "_gap_end"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import quoted
-from panelcast.functions.series import BY_COUNTRY, yearly
+from panelcast.functions.series import BY_COUNTRY, Series
 
 # Turns the median absolute deviation of normal data into its standard deviation.
 _MAD_TO_SIGMA = 1.4826
@@ -28,7 +28,7 @@ _PARTS = ("values", "lower", "upper", "distances", *_RESULTS)
 def with_hampel(
     df: DataFrame,
     columns: Sequence[str],
-    by: Sequence[str] = BY_COUNTRY,
+    by: Series = BY_COUNTRY,
     size: int = 5,
     sigmas: float = 3.0,
 ) -> DataFrame:
@@ -42,7 +42,7 @@ def with_hampel(
         names = {part: quoted(f"{column}_{part}") for part in _PARTS}
         return F.expr(template.format(x=quoted(column), threshold=sigmas * _MAD_TO_SIGMA, **names))
 
-    recent = yearly(by).rowsBetween(1 - size, 0)
+    recent = by.oldest_first().rowsBetween(1 - size, 0)
     filtered = df.withColumns(
         {f"{c}_values": F.sort_array(F.collect_list(c).over(recent)) for c in columns}
     )
@@ -53,9 +53,7 @@ def with_hampel(
     return filtered.select(*df.columns, *[f"{c}_{part}" for c in columns for part in _RESULTS])
 
 
-def remove_spikes(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY_COUNTRY
-) -> DataFrame:
+def remove_spikes(df: DataFrame, columns: Sequence[str], by: Series = BY_COUNTRY) -> DataFrame:
     """Replace the spikes that ``with_hampel`` finds by their window's median."""
     cleaned = {column: F.col(f"{column}_cleaned") for column in columns}
     return with_hampel(df, columns, by).withColumns(cleaned).select(*df.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS
-from panelcast.functions.series import BY_COUNTRY, yearly
+from panelcast.functions.series import BY_COUNTRY, Series
 from panelcast.operators.ordering import with_position
 
 WINDOW_LENGTH = 5
@@ -19,7 +19,7 @@ BATCH_SIZE = 32
 def with_history(
     df: DataFrame,
     columns: Sequence[str],
-    by: Sequence[str] = BY_COUNTRY,
+    by: Series = BY_COUNTRY,
     *,
     horizon: int = 1,
     length: int = WINDOW_LENGTH,
@@ -29,13 +29,13 @@ def with_history(
 
     Both are null where the series is still too short. ``row_no`` counts the series' rows from 1.
     """
-    order = yearly(by)
+    order = by.oldest_first()
     lags = range(horizon + length - 1, horizon - 1, -1)
     steps = df.withColumn("_step", F.array(*columns).cast(f"array<{value_type}>"))
     windowed = steps.withColumns(
         {
             "row_no": F.row_number().over(order),
-            "first_year": F.lag("year", lags[0]).over(order),
+            "first_year": F.lag(by.period, lags[0]).over(order),
             "features": F.array(*[F.lag("_step", lag).over(order) for lag in lags]),
         }
     )
@@ -44,29 +44,27 @@ def with_history(
 
 
 def sliding_windows(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = BY_COUNTRY, **shape
+    df: DataFrame, columns: Sequence[str], by: Series = BY_COUNTRY, **shape
 ) -> DataFrame:
     """The rows of ``with_history`` that have a whole window."""
     return with_history(df, columns, by, **shape).where(F.col("first_year").isNotNull())
 
 
 def with_outlook(
-    df: DataFrame, columns: Sequence[str], target: str, by: Sequence[str] = BY_COUNTRY, **shape
+    df: DataFrame, columns: Sequence[str], target: str, by: Series = BY_COUNTRY, **shape
 ) -> DataFrame:
     """Add the window that ends at each row, with the next row's ``target`` and ``target_year``.
 
     One pass thus yields both the examples to learn from and, in each series' last row, where
     ``target_year`` is null, the window to forecast from.
     """
-    order = yearly(by)
+    order = by.oldest_first()
     return with_history(df, columns, by, horizon=0, **shape).withColumns(
-        {"target": F.lead(target).over(order), "target_year": F.lead("year").over(order)}
+        {"target": F.lead(target).over(order), "target_year": F.lead(by.period).over(order)}
     )
 
 
-def in_batches(
-    df: DataFrame, size: int = BATCH_SIZE, shuffle_seed: int | None = None
-) -> DataFrame:
+def in_batches(df: DataFrame, size: int = BATCH_SIZE, shuffle_seed: int | None = None) -> DataFrame:
     """Deal panel rows into full batches, adding ``batch_id`` and ``slot``.
 
     Rows go in key order or, given a seed, in the order of a hash of their keys. That shuffle is

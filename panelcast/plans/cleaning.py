@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
 from panelcast.functions.scalars import gap_count
-from panelcast.functions.series import BY_COUNTRY_AND_SPLIT
+from panelcast.functions.series import BY_COUNTRY_AND_METRIC, BY_COUNTRY_AND_SPLIT
 from panelcast.models.gap_filling import ForestEstimator, fill_by_forests
 from panelcast.models.trees import Forest
-from panelcast.operators import imputation
-from panelcast.operators.imputation import Fill
+from panelcast.operators.imputation import (
+    Fill,
+    fill_gaps,
+    fill_with_median,
+    with_every_year,
+    with_neighbours,
+)
 from panelcast.operators.outliers import with_hampel
 from panelcast.operators.profiling import for_every_metric
 from panelcast.operators.reshape import melt
@@ -40,7 +45,6 @@ FILL_RULES = {
 FOREST_AMOUNTS = ("exports", "imports", "gov_spending", "investment")
 FOREST_TARGETS = (*FOREST_AMOUNTS, "gdp_growth")
 
-_SERIES = ("country", "metric")
 _MEASURED_RULES = {"forward": Fill.FORWARD, "backward": Fill.BACKWARD, "interpolate": Fill.LINE}
 
 CLEAN_PANEL = Table(
@@ -64,7 +68,7 @@ def store_clean_panel(merged: DataFrame, warehouse: Warehouse, forest: Forest) -
 
 def fill_by_rules(panel: DataFrame) -> DataFrame:
     """Apply ``FILL_RULES``. A country that never reports a rate takes the median of all others."""
-    return imputation.fill_with_median(imputation.fill_gaps(panel, FILL_RULES), RATES)
+    return fill_with_median(fill_gaps(panel, FILL_RULES), RATES)
 
 
 def rule_impute_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +82,14 @@ def interpolate_forward_by_split(spark: SparkSession, data_dir: str) -> DataFram
     """Interpolate train and test years apart. Nothing is filled before a split's first value."""
     panel = STUDY_SPLIT.label(read_panel(spark, data_dir))
     rules = dict.fromkeys(METRICS, Fill.LINE_THEN_FORWARD)
-    return imputation.fill_gaps(panel, rules, BY_COUNTRY_AND_SPLIT)
+    return fill_gaps(panel, rules, BY_COUNTRY_AND_SPLIT)
 
 
 def interpolate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each country an unbroken run of years, interpolating by elapsed time, not by row."""
     panel = read_panel(spark, data_dir).where(F.col("year").between(*PANEL_YEARS))
     rules = dict.fromkeys(METRICS, Fill.LINE_THEN_NEAREST)
-    return imputation.fill_gaps(imputation.with_every_year(panel, METRICS), rules, by_year=True)
+    return fill_gaps(with_every_year(panel, METRICS), rules, by_time=True)
 
 
 def forest_impute_growth(
@@ -111,7 +115,7 @@ def forest_impute_growth(
 
 def fill_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fill rule per metric by how well it would restore the figures that are known."""
-    cells = imputation.with_neighbours(_read_cells(spark, data_dir), ["value"], _SERIES)
+    cells = with_neighbours(_read_cells(spark, data_dir), ["value"], BY_COUNTRY_AND_METRIC)
     misses = {n: F.col("value") - rule.estimate("value") for n, rule in _MEASURED_RULES.items()}
     cases = cells.withColumns(misses).dropna(subset=list(misses))
 
@@ -135,7 +139,7 @@ def fill_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def hampel_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the local spikes among the known values of every series, and give their replacement."""
     known = _read_cells(spark, data_dir).dropna(subset="value")
-    return with_hampel(known, ["value"], _SERIES).withColumnsRenamed(
+    return with_hampel(known, ["value"], BY_COUNTRY_AND_METRIC).withColumnsRenamed(
         {
             "value_median": "window_median",
             "value_mad": "window_mad",

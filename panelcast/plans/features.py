@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import KEYS, METRICS
 from panelcast.functions import series
 from panelcast.functions.scalars import all_known, signed_log
+from panelcast.functions.series import BY_COUNTRY
 from panelcast.operators.features import ALL_FEATURES, dependencies, with_features
 from panelcast.operators.ordering import with_approx_percentiles
 from panelcast.operators.reshape import melt
@@ -113,7 +114,7 @@ def lag_and_difference_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every metric's relative change, both strictly and with gaps bridged."""
-    order = series.yearly()
+    order = BY_COUNTRY.oldest_first()
     rates = [
         F.struct(
             F.lit(metric).alias("metric"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
-from panelcast.functions.series import yearly
+from panelcast.functions.series import BY_COUNTRY
 from panelcast.functions.text import strip
 from panelcast.operators import revisions
 from panelcast.operators.joins import lookup
@@ -74,5 +74,5 @@ def preview_requested_countries(spark: SparkSession, data_dir: str, rows: int =
     requests = tables.FORECAST_REQUESTS.read(spark, data_dir)
     names = requests.select(strip("country_text").alias("country")).distinct()
     requested = read_panel(spark, data_dir).join(names, "country", "left_semi")
-    numbered = requested.select(*KEYS, F.row_number().over(yearly()).alias("row_no"), *METRICS)
-    return numbered.where(F.col("row_no") <= rows)
+    row_no = F.row_number().over(BY_COUNTRY.oldest_first())
+    return requested.select(*KEYS, row_no.alias("row_no"), *METRICS).where(F.col("row_no") <= rows)

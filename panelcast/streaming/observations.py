@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import FORECAST_TARGETS, KEYS, METRICS
 from panelcast.operators import revisions, scoring
 from panelcast.operators.features import with_features
-from panelcast.operators.joins import lookup
+from panelcast.operators.joins import lookup, with_keys_in
 from panelcast.operators.reshape import melt
 from panelcast.operators.running_means import MEAN_COLUMNS, revise_means
 from panelcast.operators.splits import DAILY_SPLIT
@@ -115,9 +115,10 @@ def stream_forecast_scores(
         .withColumnRenamed("value", "predicted")
     )
 
-    def add_cases(actuals: DataFrame, batch_id: int) -> None:
-        cases = lookup(checkpoint(actuals), forecasts, revisions.CELL, "inner", measure=False)
-        added = scoring.error_totals(cases, _GROUP)
+    def add_cases(batch: DataFrame, batch_id: int) -> None:
+        actuals = checkpoint(batch)
+        wanted = with_keys_in(forecasts, actuals.select(*revisions.CELL))
+        added = scoring.error_totals(lookup(actuals, wanted, revisions.CELL, "inner"), _GROUP)
         totals = scoring.merge_totals(scores.read(batch_id), added, _GROUP)
         scores.upsert(scoring.with_scores(totals, flat_is_null=True), batch_id)
 

@@ -5,6 +5,7 @@ import pytest
 
 from panelcast.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.economies import write_economies
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Keeps tiny test data spread over several partitions, as real data would be.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
@@ -38,6 +41,13 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def economies_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("economies")
+    write_economies(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse_dir(tmp_path):
     return str(tmp_path / "warehouse")

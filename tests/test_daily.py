@@ -43,9 +43,9 @@ def _break(monkeypatch, name, times):
 
 
 def test_the_run_leads_from_responses_to_forecasts(
-    spark, small_dir, warehouse_dir, tmp_path, reported
+    spark, economies_dir, warehouse_dir, tmp_path, reported
 ):
-    run = daily.daily_forecast_run(spark, small_dir, warehouse_dir, **QUICK)
+    run = daily.daily_forecast_run(spark, economies_dir, warehouse_dir, **QUICK)
     found = to_pandas(run, ["country"])
     assert _stages(reported("stage_finished")) == STAGES
     assert {"mse", "mae", "r2"} < set(reported("forecast_scores")[0]["scores"][0])

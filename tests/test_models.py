@@ -34,6 +34,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["small_dir", "economies_dir"])
+def sizeable_dir(request):
+    """Tables with enough rows to measure a model's accuracy."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def planted_dir(tmp_path):
     """gdp follows exports strongly and population weakly; fdi is constant and the rest is noise."""
@@ -41,6 +47,7 @@ def planted_dir(tmp_path):
     panel = pd.DataFrame(random.uniform(1, 9, (1_200, len(METRICS))), columns=METRICS)
     panel = panel.assign(country=(panel.index // 40).astype(str), year=1986 + panel.index % 40)
     panel = panel.assign(gdp=10 * panel.exports + 3 * panel.population, fdi=4.0)
+    panel.loc[[3, 50, 700], ["gdp", "inflation"]] = [[np.nan, 1], [1e15, np.inf], [-np.inf, 1]]
     return land(tmp_path / "planted", COUNTRY_PANEL, panel.assign(imports=panel.gov_debt * 2))
 
 
@@ -58,9 +65,9 @@ def test_forests_fill_only_what_the_rules_leave(spark, awkward_dir, reported):
     assert reported("forest_fills") == [{"cells": gaps[["exports", "gdp_growth"]].to_dict()}]
 
 
-def test_the_growth_forest_explains_part_of_the_variance(spark, small_dir):
-    found = to_pandas(cleaning.forest_impute_growth(spark, small_dir))
-    observed = load_panel(small_dir).gdp_growth
+def test_the_growth_forest_explains_part_of_the_variance(spark, sizeable_dir):
+    found = to_pandas(cleaning.forest_impute_growth(spark, sizeable_dir))
+    observed = load_panel(sizeable_dir).gdp_growth
     np.testing.assert_array_equal(found.observed, observed)
     np.testing.assert_array_equal(found.was_missing, observed.isna())
     np.testing.assert_array_equal(found.filled, observed.fillna(found.estimate))
@@ -106,8 +113,8 @@ def test_elimination_removes_the_weakest_feature_each_time(spark, planted_dir, w
 
     table = selection.reduced_table(list(kept.feature))
     reduced = to_pandas(Warehouse(spark, warehouse_dir).read(table))
-    columns = ["gdp", *kept.feature]
-    np.testing.assert_allclose(reduced[columns], compress(load_panel(planted_dir)[columns]))
+    columns, complete = ["gdp", *kept.feature], load_panel(planted_dir).dropna()
+    np.testing.assert_allclose(reduced[columns], compress(complete[columns]))
 
 
 def test_selection_applies_three_filters_and_scales_on_train(spark, planted_dir, reported):
@@ -121,26 +128,26 @@ def test_selection_applies_three_filters_and_scales_on_train(spark, planted_dir,
 
     scaled = long.pivot(index=list(KEYS), columns="feature", values="scaled")
     assert set(scaled) == {*chosen["selected"], "gdp"}
-    panel = load_panel(planted_dir)
+    panel = load_panel(planted_dir).dropna()
     for column in ("exports", "population", "gdp"):
         train = panel[column][panel.year <= 2018]
         z_scores = (panel[column] - train.mean()) / train.std(ddof=0)
         np.testing.assert_allclose(scaled[column], z_scores)
 
 
-def test_the_linear_forecast_is_ordinary_least_squares(spark, small_dir):
-    rows, inputs = load_examples(small_dir)
+def test_the_linear_forecast_is_ordinary_least_squares(spark, sizeable_dir):
+    rows, inputs = load_examples(sizeable_dir)
     design, labels = np.column_stack([inputs, np.ones(len(rows))]), compress(rows.gdp)
     train = rows.year <= 2018
     weights = np.linalg.lstsq(design[train], labels[train])[0]
 
-    found = to_pandas(backtests.linear_forecast(spark, small_dir))
+    found = to_pandas(backtests.linear_forecast(spark, sizeable_dir))
     np.testing.assert_allclose(found.actual, labels[~train], rtol=1e-12)
     np.testing.assert_allclose(found.predicted, design[~train] @ weights, rtol=1e-8)
 
 
 def test_the_linear_forecast_copes_with_constant_and_repeated_inputs(spark, planted_dir, tmp_path):
-    panel = load_panel(planted_dir)
+    panel = load_panel(planted_dir).dropna()
     panel = panel.assign(imports=panel.exports, gdp=panel.groupby("country").exports.shift())
     cases = to_pandas(backtests.linear_forecast(spark, land(tmp_path, COUNTRY_PANEL, panel)))
     np.testing.assert_allclose(cases.predicted, cases.actual, atol=1e-5)
@@ -197,9 +204,9 @@ def test_test_years_reach_neither_the_fit_nor_their_own_prediction(spark, tiny_d
     np.testing.assert_allclose(rows_of(before, "predicted"), rows_of(after, "predicted"), rtol=1e-6)
 
 
-def test_all_three_targets_are_forecast(spark, small_dir, reported):
-    cases = to_pandas(backtests.multi_target_forecast(spark, small_dir))
-    rows, _ = load_examples(small_dir)
+def test_all_three_targets_are_forecast(spark, sizeable_dir, reported):
+    cases = to_pandas(backtests.multi_target_forecast(spark, sizeable_dir))
+    rows, _ = load_examples(sizeable_dir)
     for target in FORECAST_TARGETS:
         found = cases[cases.target == target]
         np.testing.assert_array_equal(found.actual, rows[rows.year > 2018][target])
@@ -207,9 +214,9 @@ def test_all_three_targets_are_forecast(spark, small_dir, reported):
     assert len(reported("forecast_scores")[0]["scores"]) == 3
 
 
-def test_models_are_compared_on_the_same_examples(spark, small_dir):
-    ranked = to_pandas(backtests.compare_forecast_models(spark, small_dir), ["place"])
-    rows, inputs = load_examples(small_dir)
+def test_models_are_compared_on_the_same_examples(spark, sizeable_dir):
+    ranked = to_pandas(backtests.compare_forecast_models(spark, sizeable_dir), ["place"])
+    rows, inputs = load_examples(sizeable_dir)
     test = rows.year > 2018
     labels = compress(rows.gdp[test])
     misses = labels - inputs[test][:, -len(METRICS) + METRICS.index("gdp")]
@@ -238,9 +245,9 @@ def test_every_country_gets_a_forecast_or_a_reason(spark, data_dir, reported):
     assert windows == {s: (expected[f"{s}_rows"] - 5).clip(0).sum() for s in ("train", "test")}
 
 
-def test_country_forecasts_follow_the_size_of_the_economy(spark, small_dir):
-    found = to_pandas(forecasts.train_and_forecast_gdp(spark, small_dir), ["country"])
-    last_gdp = expected_outlook(load_panel(small_dir).dropna()).last_gdp[found.status == "ok"]
+def test_country_forecasts_follow_the_size_of_the_economy(spark, sizeable_dir):
+    found = to_pandas(forecasts.train_and_forecast_gdp(spark, sizeable_dir), ["country"])
+    last_gdp = expected_outlook(load_panel(sizeable_dir).dropna()).last_gdp[found.status == "ok"]
     assert rank_correlation(found.forecast_gdp.dropna(), last_gdp) > 0.9
     assert 0.8 < (found.forecast_gdp / last_gdp).median() < 1.25
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.ordering import with_approx_percentiles, with_position, with_ranks
 from panelcast.operators.quantiles import MAX_SORTED_VALUES, exact_quantiles
-from tests.support import rows_of, to_pandas
+from panelcast.plans.features import approx_yearly_ranks
+from tests.support import load_panel, rows_of, to_pandas
 
 SIZE = 3_000
 
@@ -67,9 +68,7 @@ def test_ranking_spreads_one_year_of_mostly_equal_values(spread):
     assert max(rows for (rows,) in rows_of(per_task, "rows")) < SIZE / 2
 
 
-def test_approximate_percentiles_are_close_and_keep_the_order(numbers, spread):
-    columns = ["normal", "tied", "single", "empty"]
-    placed = to_pandas(with_approx_percentiles(spread, columns), ["id"])
+def _assert_percentiles(numbers, placed, columns):
     for column in columns:
         by_year, found = numbers.groupby("year")[column], placed[f"{column}_percentile"]
         count = by_year.transform("count")
@@ -85,6 +84,17 @@ def test_approximate_percentiles_are_close_and_keep_the_order(numbers, spread):
         assert not (per_value.groupby("year")["min"].diff() < 0).any()
 
 
+def test_approximate_percentiles_are_close_and_keep_the_order(numbers, spread):
+    columns = ["normal", "tied", "single", "empty"]
+    placed = to_pandas(with_approx_percentiles(spread, columns), ["id"])
+    _assert_percentiles(numbers, placed, columns)
+
+
+def test_every_panel_row_is_placed_in_its_year(spark, awkward_dir):
+    placed = to_pandas(approx_yearly_ranks(spark, awkward_dir))
+    _assert_percentiles(load_panel(awkward_dir), placed, ["gdp", "inflation"])
+
+
 def test_positions_run_through_the_whole_order(numbers, spread):
     placed = with_position(spread, ["year", F.desc("id")], "place")
     expected = numbers.sort_values(["year", "id"], ascending=[True, False]).id

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
@@ -29,7 +28,7 @@ def _values(df, column="x"):
 
 
 @pytest.mark.parametrize(
-    ("rule", "by_year", "expected"),
+    ("rule", "by_time", "expected"),
     [
         (Fill.FORWARD, False, [None, 1, 1, 9, 9]),
         (Fill.BACKWARD, False, [1, 1, 9, 9, None]),
@@ -39,10 +38,10 @@ def _values(df, column="x"):
         (Fill.LINE_THEN_NEAREST, True, [1, 1, 3, 9, 9]),
     ],
 )
-def test_fill_rules(spark, rule, by_year, expected):
+def test_fill_rules(spark, rule, by_time, expected):
     name = "Interest Rate"
     gappy = _series(spark, [None, 1.0, None, 9.0, None], [1999, 2000, 2001, 2004, 2005], name)
-    assert _values(fill_gaps(gappy, {name: rule}, by_year=by_year), name) == expected
+    assert _values(fill_gaps(gappy, {name: rule}, by_time=by_time), name) == expected
 
 
 def test_interpolation_agrees_with_pandas(spark, awkward_dir):
@@ -84,11 +83,13 @@ def test_only_a_break_from_the_prior_band_is_a_shock(spark):
     assert _values(flagged, "inflation_volatility")[6:8] == [0.0, 0.0]
 
 
-def test_series_functions_serve_any_entity_and_period(spark):
-    rows = [(1, 1, 2.0), (1, 2, 3.0), (2, 3, 8.0)]
+def test_series_may_have_any_entity_and_period(spark):
+    rows = [(1, 1, 2.0), (1, 2, None), (1, 5, 6.0), (2, 6, 8.0)]
+    by_shop = series.Series(entity=("shop",), period="day")
     sales = small_table(spark, rows, "shop int, day int, x double")
-    change = series.growth(F.col("x"), Window.partitionBy("shop").orderBy("day"))
-    assert rows_of(sales.select("day", change.alias("x"))) == [(1, None), (2, 0.5), (3, None)]
+    filled = fill_gaps(sales, {"x": Fill.LINE}, by_shop, by_time=True)
+    grown = filled.withColumn("x", series.growth(F.col("x"), by_shop.oldest_first()))
+    assert rows_of(grown, "day", "x") == [(1, None), (2, 0.5), (5, 1.0), (6, None)]
 
 
 @pytest.mark.parametrize(("rows", "horizon", "count"), [(4, 0, 0), (5, 0, 1), (5, 1, 0), (7, 1, 2)])
@@ -98,10 +99,10 @@ def test_a_series_gives_as_many_windows_as_fit(spark, rows, horizon, count):
     assert _values(cut, "features") == expected
 
 
-def test_shuffled_batches_hold_every_window_once_and_repeat(spark, small_dir, configure):
-    batches = windows.shuffled_training_batches(spark, small_dir)
+def test_shuffled_batches_hold_every_window_once_and_repeat(spark, economies_dir, configure):
+    batches = windows.shuffled_training_batches(spark, economies_dir)
     columns = [*KEYS, "features", "target"]
-    in_order = windows.next_year_windows(spark, small_dir).where("split = 'train'")
+    in_order = windows.next_year_windows(spark, economies_dir).where("split = 'train'")
     assert rows_of(batches, *columns) == rows_of(in_order, *columns)
 
     dealt = rows_of(batches, "batch_id", "slot", *KEYS)
@@ -109,7 +110,7 @@ def test_shuffled_batches_hold_every_window_once_and_repeat(spark, small_dir, co
     assert np.mean([one[2] == other[2] for one, other in zip(dealt, dealt[1:])]) < 0.05
 
     configure("spark.sql.shuffle.partitions", "3")
-    again = windows.shuffled_training_batches(spark, small_dir)
+    again = windows.shuffled_training_batches(spark, economies_dir)
     assert rows_of(again, "batch_id", "slot", *KEYS) == dealt
 
 

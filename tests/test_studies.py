@@ -38,11 +38,13 @@ def test_no_test_value_reaches_a_train_row(spark, awkward_dir, tmp_path, reporte
     assert left["exports"] == train.groupby("country").exports.ffill().isna().sum() > 0
 
 
-def test_the_leak_safe_study_predicts_every_test_window(spark, small_dir, warehouse_dir, reported):
+def test_the_leak_safe_study_predicts_every_test_window(
+    spark, economies_dir, warehouse_dir, reported
+):
     job = studies.leak_safe_forecast_study
-    cases = to_pandas(job(spark, small_dir, warehouse_dir, QUICK_BOOSTING))
+    cases = to_pandas(job(spark, economies_dir, warehouse_dir, QUICK_BOOSTING))
 
-    rows = _sorted_result(studies_sql.LEAK_SAFE_CONTEXT_FEATURES, small_dir)
+    rows = _sorted_result(studies_sql.LEAK_SAFE_CONTEXT_FEATURES, economies_dir)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     seen, place = test.country.isin(train.country), test.groupby("country").cumcount()
     labelled = test[seen & (place >= 5)]
@@ -70,10 +72,10 @@ def test_crisis_features_report_what_the_drop_costs(spark, awkward_dir, reported
     assert facts["nulls"]["total_crisis"] == 0 < facts["nulls"]["exchange_volatility"]
 
 
-def test_the_crisis_study_is_checked_on_validation_and_test_years(spark, small_dir, reported):
-    cases = to_pandas(studies.crisis_model_study(spark, small_dir, QUICK_BOOSTING))
+def test_the_crisis_study_is_checked_on_validation_and_test_years(spark, economies_dir, reported):
+    cases = to_pandas(studies.crisis_model_study(spark, economies_dir, QUICK_BOOSTING))
 
-    rows = _sorted_result(features_sql.CRISIS_FEATURES_THREE_WAY_SPLIT, small_dir)
+    rows = _sorted_result(features_sql.CRISIS_FEATURES_THREE_WAY_SPLIT, economies_dir)
     windows = rows[(rows.groupby("country").cumcount() >= 4) & (rows.split != "train")]
     np.testing.assert_array_equal(cases.iloc[:, :-1], windows[[*KEYS, "split", "gdp"]])
     assert "gdp" not in reported("feature_selection")[0]["selected"]
