@@ -15,6 +15,7 @@ from panelcast.models.forecasting import Learner
 from panelcast.models.recurrent import RecurrentModel
 from panelcast.models.regressors import CountryRegression
 from panelcast.session import build_session
+from panelcast.sources import csv_files
 from panelcast.streaming.runner import Pace
 
 Job = Callable[..., DataFrame | None]
@@ -69,6 +70,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--output", help="new folder for the result (default: show its start)")
+        command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         for parameter in inspect.signature(job).parameters:
             if parameter in _OPTIONS:
                 flag = "--" + parameter.replace("_", "-")
@@ -80,7 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the job, and write or show its result."""
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
-    job, output = jobs[options.pop("job")], options.pop("output")
+    job = jobs[options.pop("job")]
+    output, file_format = options.pop("output"), options.pop("format")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
@@ -89,7 +92,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except PanelcastError as error:
         raise SystemExit(f"panelcast: {error}") from error
 
-    if result is not None and output:
-        result.write.parquet(output)
-    elif result is not None:
+    if result is None:
+        return
+    if not output:
         result.show()
+    elif file_format == "csv":
+        result.write.options(**csv_files.DIALECT).csv(output)
+    else:
+        result.write.parquet(output)

@@ -152,31 +152,23 @@ def hampel_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows and countries each metric's gaps cost when incomplete rows are dropped."""
     panel = read_panel(spark, data_dir).withColumn("gaps", gap_count(METRICS))
-    gaps = F.col("gaps")
-    losses = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.count_if(F.isnull(metric)).alias("missing"),
-            F.count_if(F.isnull(metric) & (gaps == 1)).alias("alone"),
-        )
-        for metric in METRICS
-    ]
-    per_country = panel.groupBy("country").agg(
-        F.count("*").alias("rows"),
-        F.count_if(gaps == 0).alias("complete"),
-        F.array(*losses).alias("losses"),
-    )
-    per_metric = (
-        per_country.select("rows", "complete", F.inline_outer("losses"))
-        .groupBy("metric")
+    per_series = (
+        melt(panel, ["country", "gaps"], METRICS)
+        .groupBy("country", "metric")
         .agg(
-            F.sum("missing").alias("rows_missing"),
-            F.sum("alone").alias("rows_lost_alone"),
-            F.count_if(F.col("missing") == F.col("rows")).alias("countries_without"),
-            F.sum("rows").alias("rows_before"),
-            F.sum("complete").alias("rows_after"),
+            F.count("*").alias("rows"),
+            F.count_if(F.col("gaps") == 0).alias("complete"),
+            F.count_if(F.isnull("value")).alias("missing"),
+            F.count_if(F.isnull("value") & (F.col("gaps") == 1)).alias("alone"),
         )
     )
+    per_metric = per_series.groupBy("metric").agg(
+        F.sum("missing").alias("rows_missing"),
+        F.sum("alone").alias("rows_lost_alone"),
+        F.count_if(F.col("missing") == F.col("rows")).alias("countries_without"),
+        F.sum("rows").alias("rows_before"),
+        F.sum("complete").alias("rows_after"),
+    )
     return for_every_metric(per_metric, METRICS)
 
 

@@ -10,7 +10,7 @@ from panelcast.sources.tables import PANEL_COLUMNS, Table
 from panelcast.sources.warehouse import Warehouse
 
 # RFC 4180 quoting, with white space kept as part of a field.
-_DIALECT = {
+DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -30,14 +30,14 @@ _GOOD_LINE = rf"^(?!{_NO_COUNTRY}){_FIELD},{_YEAR_FIELD}(?:,{_NUMBER_FIELD}){{{l
 
 def write_csv(warehouse: Warehouse, table: Table, rows: DataFrame) -> str:
     """Replace the table by one CSV file per partition of ``rows``; return the files' folder."""
-    writer = rows.select(*table.columns).write.options(**_DIALECT)
+    writer = rows.select(*table.columns).write.options(**DIALECT)
     return warehouse.versions(table).replace(writer.csv).path
 
 
 def read_csv(warehouse: Warehouse, table: Table) -> DataFrame:
     """Read what ``write_csv`` last stored. A damaged line fails the job."""
     # An empty field is null either way; this mark only keeps a quoted empty text from being so.
-    reader = warehouse.spark.read.schema(table.schema).options(**_DIALECT, nullValue="\0null")
+    reader = warehouse.spark.read.schema(table.schema).options(**DIALECT, nullValue="\0null")
     return reader.csv(warehouse.current(table).path, multiLine=True, mode="FAILFAST")
 
 

@@ -78,7 +78,7 @@ def stream_inflation_shocks(
 ) -> DataFrame:
     """Raise an alert for every inflation shock, and withdraw those that later figures overturn.
 
-    A batch judges afresh only the countries that it mentions. A withdrawn alert stays in the
+    A batch reassesses only the countries that it mentions. A withdrawn alert stays in the
     stored table with ``standing`` false, so that whoever acted on it can find out.
     """
     warehouse = Warehouse(spark, warehouse_dir)

@@ -21,10 +21,13 @@ def test_every_job_needs_only_a_session_and_a_folder():
         inspect.signature(job).bind("spark", "data_dir")
 
 
-def test_a_job_runs_with_its_options(spark, tiny_dir, tmp_path):
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_job_runs_with_its_options(spark, tiny_dir, tmp_path, file_format):
     output = str(tmp_path / "result")
-    main(["full_feature_table", tiny_dir, "--features", "log_gdp", "--output", output])
-    assert spark.read.parquet(output).columns == ["country", "year", "gdp", "log_gdp"]
+    options = ["--features", "log_gdp", "--output", output, "--format", file_format]
+    main(["full_feature_table", tiny_dir, *options])
+    written = spark.read.load(output, file_format, header=True)
+    assert written.columns == ["country", "year", "gdp", "log_gdp"]
 
 
 def test_a_missing_input_ends_with_a_message(spark, tmp_path):
