@@ -60,7 +60,7 @@ def _with_bucket(df: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame
     grid = constant(sorted(set(cuts)), "array<double>")
     passed = F.col("_passed")
     on_cut = F.get(grid, passed - 1).eqNullSafe(F.col(column)).cast("int")
-    searched = _with_passed(df, column, grid, len(cuts))
+    searched = df.withColumn("_passed", _count_at_most(grid, F.col(column), len(cuts)))
     return searched.withColumn("_bucket", 2 * passed - on_cut).drop("_passed")
 
 
@@ -103,22 +103,18 @@ def with_approx_percentiles(
     grids = [F.percentile_approx(column, probabilities, _SKETCH_ACCURACY) for column in columns]
     placed = lookup(df, df.groupBy(within).agg(F.array(*grids).alias("_grids")), [within])
 
-    percentile = (F.col("_passed") + 0.5) / _PERCENTILE_STEPS
+    percentiles = {}
     for place, column in enumerate(columns):
-        searched = _with_passed(placed, column, F.get("_grids", place), _PERCENTILE_STEPS - 1)
-        placed = searched.withColumn(f"{column}_percentile", percentile)
-    return placed.select(*df.columns, *[f"{column}_percentile" for column in columns])
+        passed = _count_at_most(F.get("_grids", place), F.col(column), _PERCENTILE_STEPS - 1)
+        percentiles[f"{column}_percentile"] = (passed + 0.5) / _PERCENTILE_STEPS
+    return placed.withColumns(percentiles).select(*df.columns, *percentiles)
 
 
-def _with_passed(df: DataFrame, column: str, grid: Column, max_size: int) -> DataFrame:
-    """Add ``_passed``: how many numbers of the sorted ``grid`` are at most the column's value.
+def _count_at_most(grid: Column, value: Column, max_size: int) -> Column:
+    """How many numbers of the sorted ``grid`` are at most ``value``, by binary search."""
 
-    This is a binary search with one projection per halving, which keeps it in generated code.
-    """
-    value, passed = F.col(column), F.col("_passed")
-    searched = df.withColumn("_passed", F.when(value.isNotNull(), 0))
-    for power in reversed(range(max_size.bit_length())):
-        further = passed + 2**power
-        reached = F.get(grid, further - 1) <= value
-        searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
-    return searched
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(grid, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(max_size.bit_length()))]
+    return F.when(value.isNotNull(), F.aggregate(constant(steps, "array<int>"), F.lit(0), advance))

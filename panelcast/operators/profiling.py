@@ -1,9 +1,12 @@
-"""Describes columns: their gaps, their spread, and the numbers behind plots of them."""
+"""Describes columns: their gaps, their spread, and the numbers behind plots of them.
+
+The tables that are broadcast here have one row per column, whatever the size of the data.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant, number_for, small_table
@@ -27,13 +30,11 @@ def for_every_metric(per_metric: DataFrame, metrics: Sequence[str]) -> DataFrame
     return names.join(per_metric, "metric", "left").fillna(0, counts)
 
 
-def quartile_columns(quartiles: dict[str, Sequence[float]]) -> dict[str, Column]:
-    """``q1``, ``q2`` and ``q3`` of a long row's metric; null for a metric that has none."""
-    known = {metric: found for metric, found in quartiles.items() if found}
-    return {
-        name: number_for(F.col("metric"), {metric: known[metric][place] for metric in known})
-        for place, name in enumerate(["q1", "q2", "q3"])
-    }
+def with_quartiles(long: DataFrame, quartiles: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add ``q1``, ``q2`` and ``q3`` of each row's ``metric``; null for a metric that has none."""
+    rows = [(metric, *found) for metric, found in quartiles.items() if found]
+    table = small_table(long.sparkSession, rows, "metric string, q1 double, q2 double, q3 double")
+    return long.join(F.broadcast(table), "metric", "left").select(*long.columns, "q1", "q2", "q3")
 
 
 def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +46,7 @@ def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``column_moments`` of each column with its exact quartiles ``q1``, ``q2`` and ``q3``."""
     moments = for_every_metric(column_moments(df, columns), columns)
-    return moments.withColumns(quartile_columns(exact_quantiles(df, columns)))
+    return with_quartiles(moments, exact_quantiles(df, columns))
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -72,12 +73,11 @@ def profile(df: DataFrame) -> DataFrame:
 
 def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """What ``describe`` gives, with ``whisker_low``, ``whisker_high`` and ``outlier_count``."""
-    quartiles = quartile_columns(exact_quantiles(df, columns))
+    quartiles = exact_quantiles(df, columns)
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     inside = value.between(q1 - _FENCE * (q3 - q1), q3 + _FENCE * (q3 - q1))
     boxes = (
-        melt(df, [], columns)
-        .withColumns(quartiles)
+        with_quartiles(melt(df, [], columns), quartiles)
         .groupBy("metric")
         .agg(
             *moments_of("value"),
@@ -86,7 +86,7 @@ def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count_if(~inside).alias("outlier_count"),
         )
     )
-    return for_every_metric(boxes, columns).withColumns(quartiles)
+    return with_quartiles(for_every_metric(boxes, columns), quartiles)
 
 
 def _ranges(df: DataFrame, moments: dict[str, Row]) -> DataFrame:

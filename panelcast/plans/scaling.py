@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
 from panelcast.operators.encoding import LabelEncoder
-from panelcast.operators.profiling import quartile_columns
+from panelcast.operators.profiling import with_quartiles
 from panelcast.operators.quantiles import QUARTILES
 from panelcast.operators.reshape import melt
 from panelcast.operators.scaling import SCALER_COLUMNS, Scaler
@@ -36,16 +36,12 @@ def approx_robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every known value by approximate quartiles, which a single pass finds."""
     panel = STUDY_SPLIT.label(read_panel(spark, data_dir))
     estimates = STUDY_SPLIT.train(panel).approxQuantile(METRICS, QUARTILES, _RANK_ERROR)
+    cells = melt(panel, [*KEYS, "split"], METRICS)
+    known = cells.select(*KEYS, "metric", "split", "value").dropna(subset="value")
 
     spread = F.col("q3") - F.col("q1")
     scaled = (F.col("value") - F.col("q2")) / F.when(spread > 0, spread).otherwise(1.0)
-    return (
-        melt(panel, [*KEYS, "split"], METRICS)
-        .dropna(subset="value")
-        .select(*KEYS, "metric", "split", "value")
-        .withColumns(quartile_columns(dict(zip(METRICS, estimates))))
-        .withColumn("scaled", scaled)
-    )
+    return with_quartiles(known, dict(zip(METRICS, estimates))).withColumn("scaled", scaled)
 
 
 def apply_saved_scaler(

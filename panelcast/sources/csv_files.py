@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import METRICS
 from panelcast.functions.scalars import finite
 from panelcast.functions.text import DECIMAL_PATTERN
+from panelcast.hints import with_costly_columns
 from panelcast.sources.tables import PANEL_COLUMNS, Table
 from panelcast.sources.warehouse import Warehouse
 
@@ -60,11 +61,10 @@ def classify_panel_lines(lines: DataFrame) -> DataFrame:
         .when((line == "") | line.rlike(_HEADER), "skipped")
         .otherwise("rejected")
     )
-    return (
-        lines.withColumn("line", F.regexp_replace(line, r"\r\z", ""))
-        .withColumn("verdict", verdict)
-        .withColumn("reason", F.when(F.col("verdict") == "rejected", _first_fault(line)))
-    )
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    classified = with_costly_columns(lines.withColumn("line", bare), {"verdict": verdict})
+    reason = F.when(F.col("verdict") == "rejected", _first_fault(line))
+    return classified.withColumn("reason", reason)
 
 
 def _first_fault(line: Column) -> Column:

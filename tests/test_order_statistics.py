@@ -62,6 +62,13 @@ def test_ranks_share_the_mean_place_among_ties(numbers, spread, columns):
         np.testing.assert_array_equal(ranked[f"{column}_rank_desc"], by_year.rank(ascending=False))
 
 
+def test_ranks_can_be_planned_for_a_large_cluster(numbers, spread, configure):
+    configure("spark.sql.shuffle.partitions", "4000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    winners = with_ranks(spread, ["normal"]).where("normal_rank_desc = 1")
+    assert list(to_pandas(winners, ["year"]).id) == list(numbers.groupby("year").normal.idxmax())
+
+
 def test_ranking_spreads_one_year_of_mostly_equal_values(spread):
     ranked = with_ranks(spread.withColumn("year", F.lit(2000)), ["tied"])
     per_task = ranked.groupBy(F.spark_partition_id()).agg(F.count("tied_rank").alias("rows"))
