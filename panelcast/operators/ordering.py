@@ -60,7 +60,7 @@ def _with_bucket(df: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame
     grid = constant(sorted(set(cuts)), "array<double>")
     passed = F.col("_passed")
     on_cut = F.get(grid, passed - 1).eqNullSafe(F.col(column)).cast("int")
-    searched = df.withColumn("_passed", _count_at_most(grid, F.col(column), len(cuts)))
+    searched = df.withColumn("_passed", count_at_most(grid, F.col(column), len(cuts)))
     return searched.withColumn("_bucket", 2 * passed - on_cut).drop("_passed")
 
 
@@ -105,12 +105,12 @@ def with_approx_percentiles(
 
     percentiles = {}
     for place, column in enumerate(columns):
-        passed = _count_at_most(F.get("_grids", place), F.col(column), _PERCENTILE_STEPS - 1)
+        passed = count_at_most(F.get("_grids", place), F.col(column), _PERCENTILE_STEPS - 1)
         percentiles[f"{column}_percentile"] = (passed + 0.5) / _PERCENTILE_STEPS
     return placed.withColumns(percentiles).select(*df.columns, *percentiles)
 
 
-def _count_at_most(grid: Column, value: Column, max_size: int) -> Column:
+def count_at_most(grid: Column, value: Column, max_size: int) -> Column:
     """How many numbers of the sorted ``grid`` are at most ``value``, by binary search."""
 
     def advance(passed: Column, step: Column) -> Column:

@@ -9,32 +9,33 @@ from pyspark.sql import SparkSession
 _MARKER = "_PUBLISHED"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the existing ``path`` is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isFile()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if there is no such folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
