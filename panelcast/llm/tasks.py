@@ -1,0 +1,89 @@
+"""The ways in which operators run Python in Spark's tasks, always on Arrow batches."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from pathlib import Path
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
+
+from panelcast.llm.documents import text_of
+from panelcast.session import shared_folder
+from panelcast.sources import folders
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once, unless it was itself loaded from an archive."""
+    library = Path(__file__).parents[1]
+    path = f"{shared_folder(spark)}/{library.name}-for-tasks.zip"
+    file_system, location = folders.locate(spark, path)
+    if not library.is_dir() or file_system.exists(location):
+        return
+
+    contents = io.BytesIO()
+    with zipfile.ZipFile(contents, "w") as archive:
+        for module in library.rglob("*.py"):
+            archive.writestr(str(module.relative_to(library.parent)), module.read_bytes())
+    with closing(file_system.create(location)) as file:
+        file.write(contents.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
+def map_batches(
+    df: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Apply a function to the batches of each partition."""
+    _ship_library(df.sparkSession)
+    return df.mapInArrow(compute, schema)
+
+
+def per_batch(compute: Callable[..., list], data_type: str, *columns: Column | str) -> Column:
+    """Apply a function that takes a batch of each column and gives a value for each row."""
+    _ship_library(SparkSession.active())
+    spark_type = DataType.fromDDL(data_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    @F.arrow_udf(spark_type)
+    def each_batch(*batches: pa.Array) -> pa.Array:
+        return pa.array(compute(*batches), arrow_type)
+
+    return each_batch(*columns)
+
+
+def per_text(compute: Callable[[str], Any], data_type: str, column: Column | str) -> Column:
+    """Apply a function to each text of a column. Null is passed as empty."""
+
+    def each_text(texts: pa.Array) -> list:
+        return [compute(text.as_py()) for text in texts]
+
+    return per_batch(each_text, data_type, text_of(column))
+
+
+def sum_over(
+    df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of ``measure`` over all batches of rows; zeros for an empty table.
+
+    Each partition sums its own batches and a shuffle adds up the partitions cell by cell, so only
+    one array is collected, however many partitions there are.
+    """
+
+    def sum_partition(batches: Batches) -> Batches:
+        total = sum(map(measure, batches), np.zeros(shape)).ravel()
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "total": total[cells]})
+
+    partial = map_batches(df, sum_partition, "cell bigint, total double")
+    cells = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    total = np.zeros(shape)
+    total.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    return total
