@@ -5,10 +5,10 @@ A score depends on the text alone. Even its language is inferred, by clustering
 so missing or wrong metadata cannot change a decision.
 """
 
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -24,14 +24,27 @@ from panelcast.llm.staging import stage
 from panelcast.llm.tasks import per_text, sum_over
 
 _WORD = re.compile(r"\w+")
-_STEM = itemgetter(slice(5))
 
-_EMBEDDING_ROWS = 2**19
+# A word's first letters get embedding rows too, so that an unseen inflection is recognised.
+_STEM_LETTERS = (4, 5, 6)
+_STEM_FACTORS = np.array(
+    [
+        [xxh3_64_intdigest(f"{stem}:{place}") * (place < stem) for stem in _STEM_LETTERS]
+        for place in range(max(_STEM_LETTERS))
+    ],
+    np.uint64,
+)
+
+_ROW_BITS = 19
+_EMBEDDING_ROWS = 2**_ROW_BITS
 _EMBEDDING_SIZE = 8
 _FILTER_WIDTHS = (1, 2, 3)
 _WINDOW_WORDS = 32
 _TEXTS_PER_STEP = 32
 
+# Every row is taken to be in so many more toxic texts, and in as large a share of clean ones.
+_SMOOTHING_TEXTS = 2
+
 # One labelled row in so many is never trained on, so that there are always rows to calibrate on.
 _RESERVE_ONE_IN = 10
 
@@ -40,11 +53,12 @@ _MARGINS = np.linspace(-16, 16, 641)
 
 
 def _word_windows(text: str) -> np.ndarray:
-    """Each word has two embedding rows, so that a collision does little harm, and one by stem."""
+    """A word has two embedding rows of its own, so that a collision does little harm."""
     words = _WORD.findall(text.lower())
     whole = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    stems = np.fromiter(map(xxh3_64_intdigest, map(_STEM, words)), np.uint64, len(words))
-    rows = np.column_stack([whole, whole >> 21, stems >> 42]) & (_EMBEDDING_ROWS - 1)
+    letters = np.array(words, f"U{len(_STEM_FACTORS)}").view(np.uint32)
+    stems = letters.reshape(-1, len(_STEM_FACTORS)) @ _STEM_FACTORS
+    rows = np.column_stack([whole, whole << _ROW_BITS, stems]) >> 64 - _ROW_BITS
     return cut_windows(rows.astype(np.int32), _WINDOW_WORDS, max(_FILTER_WIDTHS) - 1)
 
 
@@ -68,17 +82,37 @@ def _cluster_languages(profiles: np.ndarray, count: int, random: np.random.Gener
     return max(attempts, key=lambda centres: (profiles @ centres.T).max(axis=1).sum())
 
 
-def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per embedding row, the smoothed log odds ratio of being in a toxic text, if positive.
+class _Evidence:
+    """For each embedding row, the smoothed log odds ratio of its being in a toxic text.
 
     Max pooling passes a gradient to one word per filter, so from a random start the network would
-    need many more labels to stumble on the few words that matter.
+    need many more labels to stumble on the few words that matter. The first component of every
+    embedding is therefore this count-based evidence; the others are learned.
     """
-    texts_with = np.zeros((2, _EMBEDDING_ROWS))
-    for windows, label in zip(examples, labels):
-        texts_with[label, windows.ravel()] += 1
-    clean, toxic = texts_with / np.bincount(labels)[:, None] + 8 / len(labels)
-    return np.maximum(np.log(toxic / clean), 0)
+
+    def __init__(self, examples: Sequence[np.ndarray], labels: np.ndarray):
+        self._rows, self._labels = list(map(np.unique, examples)), labels
+        self._texts_with = np.zeros((2, _EMBEDDING_ROWS))
+        self._count(range(len(labels)), +1)
+
+    def of_rows(self, rows: np.ndarray) -> np.ndarray:
+        """The evidence of all texts; none for padding, or where it points to clean."""
+        shares = self._texts_with[:, rows] / np.bincount(self._labels)[:, None]
+        clean, toxic = shares + _SMOOTHING_TEXTS / self._labels.sum()
+        return np.maximum(np.log(toxic / clean), 0) * (rows > 0)
+
+    def apart_from(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of some texts, and their evidence as it would be if those texts were new."""
+        texts = np.unique(texts)
+        rows = np.concatenate([self._rows[text] for text in texts])
+        self._count(texts, -1)
+        evidence = self.of_rows(rows)
+        self._count(texts, +1)
+        return rows, evidence
+
+    def _count(self, texts: Iterable[int], times: int) -> None:
+        for text in texts:
+            self._texts_with[self._labels[text], self._rows[text]] += times
 
 
 @dataclass(frozen=True)
@@ -107,15 +141,19 @@ class ToxicityNetwork:
             return cls(network, _letter_profile("")[None])
 
         examples = list(map(_word_windows, texts))
-        network.embeddings[1:, 0] = _evidence(examples, labels)[1:]
+        evidence = _Evidence(examples, labels)
         by_class = [np.flatnonzero(labels == label) for label in (0, 1)]
 
-        def batches() -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-            for _ in range(steps):
-                rows = np.ravel([random.choice(own, _TEXTS_PER_STEP // 2) for own in by_class])
-                yield [examples[row] for row in rows], labels[rows]
+        def batches(count: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+            for _ in range(count):
+                chosen = np.ravel([random.choice(own, _TEXTS_PER_STEP // 2) for own in by_class])
+                rows, unbiased = evidence.apart_from(chosen)
+                network.embeddings[rows, 0] = unbiased
+                yield [examples[text] for text in chosen], labels[chosen]
 
-        network.train(batches(), rate=0.02, embedding_rate=0.05)
+        network.train(batches(steps - steps // 5), rate=0.02, embedding_rate=0.002)
+        network.train(batches(steps // 5), rate=0.002, embedding_rate=0.002)
+        network.embeddings[:, 0] = evidence.of_rows(np.arange(_EMBEDDING_ROWS))
         profiles = np.array(list(map(_letter_profile, texts)))
         return cls(network, _cluster_languages(profiles, languages, random))
 
@@ -132,12 +170,13 @@ class ToxicityNetwork:
         return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def calibrate(judged: DataFrame, languages: int) -> list[float]:
-    """Per language, the margin at which a text is as likely toxic as not.
+def calibrate(judged: DataFrame, languages: int, toxic_share: float) -> list[float]:
+    """Per language, the margin above which a text is taken to be toxic.
 
-    ``judged`` has ``margin``, ``language`` and ``label`` of rows that were not trained on. The
-    threshold minimises their logistic loss, with both classes weighing the same. A standard normal
-    prior keeps it near 0 for a language with few rows.
+    ``judged`` has ``margin``, ``language`` and ``label`` of rows that were not trained on; they
+    are weighted back to the ``toxic_share`` of all labels. The threshold minimises a smoothed count
+    of their errors, which a few wrong labels cannot drag far. With few rows it stays near the
+    margin that makes up for having trained on balanced batches.
     """
     shape = (2, languages, len(_MARGINS))
 
@@ -148,11 +187,13 @@ def calibrate(judged: DataFrame, languages: int) -> list[float]:
         return counts
 
     counts = sum_over(judged.select("margin", "language", "label"), count_by_margin, shape)
-    totals = counts.sum(axis=(1, 2), keepdims=True)
-    clean, toxic = counts * totals.min() / np.maximum(totals, 1)
-    excess = _MARGINS[:, None] - _MARGINS
-    losses = clean @ np.logaddexp(0, excess) + toxic @ np.logaddexp(0, -excess) + _MARGINS**2 / 2
-    return _MARGINS[losses.argmin(axis=1)].tolist()
+    shares, totals = np.array([1 - toxic_share, toxic_share]), counts.sum(axis=(1, 2))
+    weights = shares * (totals / shares).min() / np.maximum(totals, 1)
+    clean, toxic = counts * weights[:, None, None]
+
+    flagged = 1 / (1 + np.exp(_MARGINS - _MARGINS[:, None]))
+    prior = (_MARGINS - math.log(shares[0] / shares[1])) ** 2 / 2
+    return _MARGINS[(clean @ flagged + toxic @ (1 - flagged) + prior).argmin(axis=1)].tolist()
 
 
 @dataclass(frozen=True)
@@ -186,8 +227,9 @@ class ToxicityModel:
         judged = stage(network.judge_all(docs))
         trained_on = small_table(docs.sparkSession, zip(rows["doc_id"].to_pylist()), "doc_id long")
         unseen = known.join(F.broadcast(trained_on), "doc_id", "left_anti")
-        thresholds = calibrate(judged.join(unseen, "doc_id"), len(network.language_centres))
-        model = cls(network, thresholds)
+        toxic, labelled = known.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        languages, toxic_share = len(network.language_centres), (toxic + 1) / (labelled + 2)
+        model = cls(network, calibrate(judged.join(unseen, "doc_id"), languages, toxic_share))
         return model, judged.withColumn("score", model._calibrated())
 
     def score(self, docs: DataFrame) -> DataFrame:
