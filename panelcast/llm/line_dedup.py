@@ -5,7 +5,6 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.hints import with_costly_columns
 from panelcast.llm.components import with_root
 from panelcast.llm.documents import distinct_documents, identity, text_of
 from panelcast.llm.minhash import MinHash
@@ -37,9 +36,9 @@ def drop_similar_lines(docs: DataFrame, similarity: MinHash = MinHash()) -> Data
         numbers = F.sort_array(F.collect_list("first.number")).alias("kept")
         kept = stage(staying.groupBy("first.identity").agg(numbers))
 
-    parts = with_costly_columns(
-        distinct_documents(docs).join(kept, "identity", "left"),
-        {"lines": F.split(text_of("row.text"), "\n"), "kept": F.coalesce("kept", F.array())},
+    joined = distinct_documents(docs).join(kept, "identity", "left")
+    parts = joined.withColumns(
+        {"lines": F.split(text_of("row.text"), "\n"), "kept": F.coalesce("kept", F.array())}
     )
     text = F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n")
     row = (
@@ -48,4 +47,4 @@ def drop_similar_lines(docs: DataFrame, similarity: MinHash = MinHash()) -> Data
         .withField("lines_kept", F.size("kept"))
         .withField("lines_removed", F.size("lines") - F.size("kept"))
     )
-    return parts.select(F.inline(F.array(row)))
+    return parts.select(row.alias("row")).select("row.*")

@@ -105,7 +105,7 @@ class MinHash:
         return shared.select("bucket", "node", centrality.alias("centrality"))
 
     def _shingles(self, text: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))"), 1)
+        return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))."), 1)
 
     def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs whose exact Jaccard similarity reaches the threshold."""
