@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from xxhash import xxh3_64_intdigest
 
 from panelcast.llm.documents import text_of
-from panelcast.llm.tasks import per_batch, sum_over
+from panelcast.tasks import per_batch, sum_over
 
 WINDOW_BYTES = 32
 ENTROPY_CLASSES = 1_001

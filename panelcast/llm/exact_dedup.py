@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.documents import frequent_keys, identity, keep_documents, text_of
+from panelcast.llm.documents import frequent_keys, identity, keep_documents, per_text, text_of
 from panelcast.llm.staging import stage
-from panelcast.llm.tasks import Batches, map_batches, per_text
+from panelcast.tasks import Batches, map_batches
 
 Digest = Callable[[bytes], str]
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant
 from panelcast.llm.staging import Scratch
-from panelcast.llm.tasks import Batches, map_batches, sum_over
+from panelcast.tasks import Batches, map_batches, sum_over
 
 BITS = 64
 

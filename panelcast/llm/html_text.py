@@ -11,8 +11,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from pyspark.sql import Column
 
+from panelcast.llm.documents import per_text
 from panelcast.llm.html_lines import HEADINGS, WRAPPERS, Element, Line, read_lines
-from panelcast.llm.tasks import per_text
 
 # A Gaussian with a standard deviation of one line.
 _RADIUS = 3

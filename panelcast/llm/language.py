@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.convnet import ConvNet, cut_windows, softmax
 from panelcast.llm.documents import text_of
 from panelcast.llm.sampling import SampleBound
-from panelcast.llm.tasks import per_batch
+from panelcast.tasks import per_batch
 
 UNDETERMINED = "und"
 

@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.bin_slack import fill_windows
 from panelcast.llm.documents import frequent_keys, text_of
-from panelcast.llm.tasks import Batches, map_batches
 from panelcast.llm.tokens import ID_BYTES, Encoder, pack_ids
+from panelcast.tasks import Batches, map_batches
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})

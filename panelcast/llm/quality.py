@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.documents import per_text
 from panelcast.llm.staging import Scratch
-from panelcast.llm.tasks import per_batch, per_text, sum_over
+from panelcast.tasks import per_batch, sum_over
 
 # The kinds of byte whose shares are measured. Bytes beyond ASCII count as lower-case letters.
 _PROSE_MARKS = ".,;:'\"-()"

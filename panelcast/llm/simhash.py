@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from panelcast.llm.components import find_roots, with_root
-from panelcast.llm.documents import identity, keep_documents
+from panelcast.llm.documents import identity, keep_documents, per_text
 from panelcast.llm.hamming import BITS, close_links
 from panelcast.llm.staging import Scratch, stage
-from panelcast.llm.tasks import per_text
 from panelcast.operators.joins import lookup
 
 _HASH_SEED = 42

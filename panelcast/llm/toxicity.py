@@ -19,9 +19,10 @@ from xxhash import xxh3_64_intdigest
 
 from panelcast.functions.literals import constant, small_table
 from panelcast.llm.convnet import ConvNet, cut_windows
+from panelcast.llm.documents import per_text
 from panelcast.llm.sampling import SampleBound
 from panelcast.llm.staging import stage
-from panelcast.llm.tasks import per_text, sum_over
+from panelcast.tasks import sum_over
 
 _WORD = re.compile(r"\w+")
 
