@@ -4,7 +4,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import batched, chain
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,12 +15,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.bin_slack import fill_windows
 from panelcast.llm.documents import frequent_keys, text_of
-from panelcast.llm.tokens import ID_BYTES, Encoder, pack_ids
+from panelcast.llm.tokens import ID_BYTES, Encoder, pack_ids, worker_encoder
 from panelcast.tasks import Batches, map_batches
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
 
+_SEQUENCES_PER_BATCH = 256
+
 _MEGABYTE = 2**20
 _MAX_SHARD_MEGABYTES = 512
 
@@ -73,12 +76,13 @@ class Packer:
         By default their number is the square root of the corpus's megabytes, until a shard holds
         512, so the result does not depend on the cluster.
         """
-        encoder = docs.sparkSession.sparkContext.broadcast(Encoder(self.vocabulary_file))
+        vocabulary = Path(self.vocabulary_file).read_text(encoding="utf-8")
+        definition = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
         def pack_shard(batches: Batches) -> Batches:
-            numbers = count()
-            for pool in self._pools(batches, encoder.value):
-                yield _as_rows(zip(self.arrange(pool), numbers))
+            pools = self._pools(batches, worker_encoder(definition))
+            sequences = enumerate(chain.from_iterable(map(self.arrange, pools)))
+            return map(_as_rows, batched(sequences, _SEQUENCES_PER_BATCH))
 
         packed = map_batches(_sharded(docs, shards), pack_shard, from_arrow_schema(_PIECES))
         first_of_shard = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
@@ -139,8 +143,8 @@ class Packer:
     def _pools(self, batches: Batches, encoder: Encoder) -> Iterator[list[Piece]]:
         pool, tokens, end = [], 0, pack_ids([self.end_id])
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids += end
                 pool.append(Piece(doc_id, 0, len(ids) // ID_BYTES, memoryview(ids)))
                 tokens += pool[-1].length
                 if tokens >= self.pool_tokens:
@@ -165,12 +169,13 @@ def _sharded(docs: DataFrame, shards: int | None) -> DataFrame:
     return dealt.sortWithinPartitions("key", "doc_id", "text").select("doc_id", "text")
 
 
-def _as_rows(sequences: Iterable[tuple[list[Piece], int]]) -> pa.RecordBatch:
+def _as_rows(sequences: Iterable[tuple[int, list[Piece]]]) -> pa.RecordBatch:
     rows = []
-    for sequence, number in sequences:
+    for number, sequence in sequences:
         offset = 0
         for piece in sequence:
             place = piece.doc_id, piece.start, piece.length, piece.doc_tokens, number, offset
-            rows.append((*place, piece.ids))
+            # Arrow would never release a memoryview, nor with it the whole document.
+            rows.append((*place, piece.ids.tobytes()))
             offset += piece.length
     return pa.record_batch(list(map(list, zip(*rows))), _PIECES)

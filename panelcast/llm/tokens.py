@@ -2,66 +2,106 @@
 
 import os
 import struct
-from collections.abc import Sequence
-from functools import cached_property
-from itertools import chain, filterfalse
-from pathlib import Path
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import batched, chain, islice, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_AT_ONCE = 10_000
-_PROBE = " It's 42,\tisn't it?\n\nCafé  au lait. "
+_REMEMBERED_WORDS = 650_000
+_SPLIT_BYTES_AT_ONCE = 4 * 2**20
+_WORDS_AT_ONCE = 500
+_PROBE = " It's 42,\tisn't it?\n\nCafé  AU lait, e.g., 3.5... "
 
 
 class Encoder:
-    """Gives the tokenizer's own ids, without special tokens.
+    """Gives the ids of the tokenizer with this JSON ``definition``, without special tokens.
 
-    Where the tokenizer drops white space, a text's ids are those of its words one after another.
-    Each word is then tokenized once and remembered, which is several times faster. The vocabulary
-    travels with the encoder, so executors need not see its file.
+    Where the tokenizer ignores case and never joins words, a text's ids are those of its words one
+    after another. Each word is then tokenized once, which is several times faster. The words met
+    first, among which are the frequent ones, are remembered in a fixed amount of memory.
     """
 
-    def __init__(self, vocabulary_file: str):
-        self._definition = Path(vocabulary_file).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text."""
-        if not self._works_word_by_word:
-            return self._tokenize([text])[0]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = text.encode().split()
-        new = list(set(filterfalse(self._known.__contains__, words)))
-        self._known.update(zip(new, self._tokenize([word.decode() for word in new])))
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _tokenize(self, texts: Sequence[str]) -> list[bytes]:
-        batches = (texts[at : at + _WORDS_AT_ONCE] for at in range(0, len(texts), _WORDS_AT_ONCE))
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches
-        )
-        return [pack_ids(encoding.ids) for encoding in encodings]
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def __init__(self, definition: str):
         # A task has one core; the library's own threads would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+        self._known: dict[str, bytes] = {}
+        probe = pa.array([_PROBE])
+        self._splits_words = self._word_by_word(probe) == self._whole(probe)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Yield the ids of each whole text, none of which may be null."""
+        encode = self._word_by_word if self._splits_words else self._whole
+        for some in _slices(texts.cast(pa.string()), _SPLIT_BYTES_AT_ONCE):
+            yield from encode(some)
+
+    def _whole(self, texts: pa.Array) -> list[bytes]:
+        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        return [pack_ids(encoding.ids) for encoding in encodings]
+
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = _cut_into_words(texts)
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+        found = list(map(self._known.get, distinct))
+        missing = [word for word, ids in zip(distinct, found) if ids is None]
+        new = dict(chain.from_iterable(map(self._tokenize, batched(missing, _WORDS_AT_ONCE))))
+        self._known.update(islice(new.items(), _REMEMBERED_WORDS - len(self._known)))
+
+        ids = pa.array(list(map(new.get, distinct, found)), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    @cached_property
-    def _works_word_by_word(self) -> bool:
-        whole, *words = self._tokenize([_PROBE, *_PROBE.split()])
-        return whole == b"".join(words)
+    def _tokenize(self, words: Sequence[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. One call for all of them costs far less than a call for each."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_BYTES
+        ids = pack_ids(encoding.ids)
+        return zip(words, (ids[start:end] for start, end in pairwise(cuts.tolist())))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: Broadcast) -> Encoder:
+    """The encoder that a Python worker keeps from task to task, until another job needs one."""
+    return Encoder(definition.value)
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """The ids in their stored form."""
     return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _cut_into_words(texts: pa.Array) -> pa.ListArray:
+    """Lower-case A-Z, and cut before white space and before a full stop or comma after a-z."""
+    lowered = pc.ascii_lower(texts)
+    _, offsets, buffer = lowered.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(buffer, np.uint8, ends[-1])
+
+    is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    is_cut[ends] = True
+
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, ends), words)
+
+
+def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Runs of whole texts, each of about ``size`` bytes."""
+    run_numbers = pc.binary_length(texts).to_numpy().cumsum() // size
+    starts = np.flatnonzero(np.diff(run_numbers, prepend=-1))
+    return (texts[start:end] for start, end in pairwise([*starts, len(texts)]))

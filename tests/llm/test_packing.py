@@ -5,13 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcast.llm import jobs
@@ -38,7 +39,7 @@ def ids_of(packer):
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def both_encoders(request):
     path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
-    return Encoder(path), Tokenizer.from_file(path)
+    return Encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
 
 
 @given(COUNTS, st.integers(0, 60))
@@ -79,7 +80,8 @@ def test_all_sequences_but_one_are_within_the_slack(lengths, max_slack):
 @given(st.lists(st.sampled_from([*"aZ9.'sΣİé́ \n\x0b\x1c 😀\0", "<|endoftext|>"])))
 def test_remembered_words_give_the_tokenizers_own_ids(both_encoders, parts):
     (encoder, tokenizer), text = both_encoders, "".join(parts)
-    assert encoder.encode(text) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    ids = pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert list(encoder.encode(pa.array(["skipped", text, "", text])[1:])) == [ids, b"", ids]
 
 
 def test_the_job_accounts_for_every_id_with_little_padding(spark, small_dir, ids_of):
@@ -114,7 +116,7 @@ def test_odd_rows_are_all_packed_the_same_way_however_they_lie(packer, odd_docs,
 
 def test_the_rows_of_a_hot_id_are_spread_over_shards(spark, packer):
     docs = spark.range(3_000, numPartitions=12).selectExpr("7L AS doc_id", "'same' AS text")
-    shards = Counter(rows_of(packer.pieces(docs, 6).select(F.shiftright("sequence_id", 32).alias("s"))))
+    shards = Counter(piece.sequence_id >> 32 for piece in packer.pieces(docs, shards=6).collect())
     assert shards.total() >= 3_000 and max(shards.values()) <= 1_500
 
 
