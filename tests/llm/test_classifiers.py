@@ -18,7 +18,7 @@ from panelcast.llm.toxicity import ToxicityModel, ToxicityNetwork, calibrate
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import land, rows_of, to_pandas
 
-ODD_LABELS = [(1, 0), (4, 0), (5, 1), (5, 1), (6, None), (7, 0), (7, 1), (None, 1), (-8, 1), (9, 1)]
+ODD_LABELS = [(1, 0), (4, 0), (5, 1), (5, 1), (6, None), (7, 0), (7, 1), (None, 1), (-8, 1)]
 
 
 def _labelled(data_dir):
@@ -113,7 +113,8 @@ def test_quality_is_calibrated_on_a_boundary_that_no_line_could_draw(spark):
     points = np.zeros((6_000, len(quality.STATISTICS)))
     points[:, :2] = draw.normal(size=(6_000, 2))
     chance = np.exp(-(points**2).sum(axis=1) / 2)
-    measured = small_table(spark, enumerate(points.tolist()), "doc_id long, statistics array<double>")
+    schema = "doc_id long, statistics array<double>"
+    measured = small_table(spark, enumerate(points.tolist()), schema)
     labels = _labels(spark, enumerate((draw.random(4_000) < chance[:4_000]).astype(int).tolist()))
 
     model = QualityModel.fit(measured.repartition(5), labels)

@@ -68,7 +68,7 @@ def test_short_and_empty_texts_are_like_only_their_equals(digester):
 def test_odd_rows_get_the_digest_of_their_text(odd_docs):
     digester = Digester.fit(odd_docs)
     rows = odd_docs.select(digester.digests("text", "source").alias("both"))
-    found = rows.select(rows.both[0].alias("own"), digests.likeness(rows.both[0], rows.both[1]).alias("like"))
+    found = rows.select(rows.both[0], digests.likeness(rows.both[0], rows.both[1])).toDF("a", "b")
     pairs = [[digester.digest(row[at] or "") for at in (1, 3)] for row in ODD_ROWS]
     assert rows_of(found) == sorted((pair[0], compare(*pair)) for pair in pairs)
 

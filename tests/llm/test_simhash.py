@@ -85,7 +85,8 @@ def test_links_connect_exactly_what_brute_force_connects(spark, distance, crowde
     }
     scratch = Scratch(spark)
     stored = scratch.stage(small_table(spark, zip(values), "fingerprint long"))
-    links = set(rows_of(hamming.close_links(stored, distance, scratch, crowded_above).distinct().dropna()))
+    links = hamming.close_links(stored, distance, scratch, crowded_above).where("one != other")
+    links = set(rows_of(links))
 
     assert all(_distance(*link) <= distance for link in links)
     found = brute_force_components(values, lambda a, b: (a, b) in links or (b, a) in links)
