@@ -19,6 +19,14 @@ METRICS = (
     "unemployment",
 )
 
-GDP_PREDICTORS = tuple(metric for metric in METRICS if metric != "gdp")
-
 FORECAST_TARGETS = ("gdp", "inflation", "unemployment")
+
+
+def predictors_of(target: str) -> tuple[str, ...]:
+    """All metrics but the ``target``, which must be one."""
+    if target not in METRICS:
+        raise ValueError(f"Unknown target {target!r}; the metrics are {', '.join(METRICS)}.")
+    return tuple(metric for metric in METRICS if metric != target)
+
+
+GDP_PREDICTORS = predictors_of("gdp")

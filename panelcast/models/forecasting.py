@@ -3,12 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS
 from panelcast.functions.series import BY_COUNTRY, BY_COUNTRY_AND_SPLIT
-from panelcast.models.regressors import CountryRegression, WindowModel
+from panelcast.models.regressors import CountryRegression, NoModel, WindowModel
 from panelcast.operators.encoding import LabelEncoder
 from panelcast.operators.sequences import WINDOW_LENGTH, with_outlook
 from panelcast.session import checkpoint
@@ -22,6 +22,7 @@ class PanelForecast:
 
     model: WindowModel
     outlook: DataFrame
+    window: int
 
     @classmethod
     def fit(
@@ -30,16 +31,22 @@ class PanelForecast:
         features: Sequence[str],
         target: str,
         learner: Learner = CountryRegression.fit,
+        window: int = WINDOW_LENGTH,
     ) -> "PanelForecast":
-        """Encode countries and fit, both on train rows only. No window crosses a ``split``."""
+        """Encode countries and fit, both on train rows only. No window crosses a ``split``.
+
+        Training windows may be lacking only if no country is due a forecast.
+        """
         encoded = LabelEncoder.fit(rows.where("split = 'train'")).encode(rows)
-        windows = with_outlook(encoded, features, target, BY_COUNTRY_AND_SPLIT)
+        windows = with_outlook(encoded, features, target, BY_COUNTRY_AND_SPLIT, length=window)
         outlook = checkpoint(
             windows.where("first_year IS NOT NULL OR target_year IS NULL").select(
                 *KEYS, "split", "country_id", "row_no", "features", "target", "target_year"
             )
         )
-        return cls(learner(_examples(outlook, "train")), outlook)
+        train = _examples(outlook, "train")
+        needless = train.isEmpty() and outlook.where(_status() == "ok").isEmpty()
+        return cls(NoModel() if needless else learner(train), outlook, window)
 
     def test_cases(self) -> DataFrame:
         """``actual`` and ``predicted`` for the test windows of known countries, by label year."""
@@ -56,7 +63,7 @@ class PanelForecast:
             "country",
             "split",
             F.col("row_no").alias("row_count"),
-            F.greatest(F.col("row_no") - WINDOW_LENGTH, F.lit(0)).alias("window_count"),
+            F.greatest(F.col("row_no") - self.window, F.lit(0)).alias("window_count"),
             F.col("country_id").isNull().alias("unseen"),
         )
 
@@ -66,12 +73,7 @@ class PanelForecast:
         There is no prediction for a country that is 'unknown', having no train rows, or
         'too_short', having too few test rows to fill a window.
         """
-        status = (
-            F.when(F.col("country_id").isNull(), "unknown")
-            .when((F.col("split") != "test") | F.col("features").isNull(), "too_short")
-            .otherwise("ok")
-        )
-        ends = self._last_rows().withColumn("status", status)
+        ends = self._last_rows().withColumn("status", _status())
         predicted = self.model.predict(ends.where("status = 'ok'")).select("country", "predicted")
         age = F.row_number().over(BY_COUNTRY.newest_first())
         latest = ends.withColumn("_age", age).where("_age = 1")
@@ -83,6 +85,14 @@ class PanelForecast:
         return self.outlook.where("target_year IS NULL")
 
 
+def _status() -> Column:
+    return (
+        F.when(F.col("country_id").isNull(), "unknown")
+        .when((F.col("split") != "test") | F.col("features").isNull(), "too_short")
+        .otherwise("ok")
+    )
+
+
 def _examples(outlook: DataFrame, split: str) -> DataFrame:
     usable = outlook.dropna(subset=["country_id", "features", "target_year"])
     return usable.where(F.col("split") == split)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import all_known, clamp, signed_exp, signed_log
-from panelcast.models.training import predict, training_set
+from panelcast.models.training import labelled, lay_out, predict
 from panelcast.models.trees import Forest
 from panelcast.operators.moments import collect_moments
 from panelcast.operators.reshape import numeric_columns
@@ -37,13 +37,13 @@ class ForestEstimator:
         forest: Forest = Forest(),
         logarithmic: bool = False,
     ) -> "ForestEstimator":
-        """Fit on the rows that have ``target``, from all other numeric columns.
+        """Fit on the laid-out rows that have ``target``, from all other numeric columns.
 
         Amounts of money should be ``logarithmic``, or the largest economies decide every split.
         """
         inputs = numeric_columns(panel, exclude=[target])
         label = signed_log(target) if logarithmic else F.col(target)
-        examples = training_set(panel.dropna(subset=target), _input_array(inputs), label)
+        examples = labelled(panel.dropna(subset=target), _input_array(inputs), label)
         return cls(forest.fit(examples), inputs, known_range, logarithmic)
 
     def estimate(self, panel: DataFrame) -> DataFrame:
@@ -66,10 +66,12 @@ def fill_by_forests(
 ) -> DataFrame:
     """Fill the targets in turn, each forest seeing the fills before it.
 
-    No forest is fitted for a target that has no gap, or no value. Only the rows with a gap are
-    predicted and checkpointed from one target to the next. ``panel`` is read many times.
+    No forest is fitted for a target that has no gap, or no value. The rows are laid out once for
+    the whole chain, and only those with a gap are predicted and rewritten for each target.
     """
-    whole, gappy = panel.where(all_known(targets)), panel.where(~all_known(targets))
+    panel, is_whole = checkpoint(panel), all_known(targets)
+    counts = panel.agg(F.count_if(is_whole), F.count_if(~is_whole)).first()
+    whole, gappy = map(lay_out, (panel.where(is_whole), panel.where(~is_whole)), counts)
 
     filled_cells = {}
     for target, known in collect_moments(panel, targets).items():

@@ -6,24 +6,20 @@ trained only where its windows are, so embeddings are a table and are never coll
 is checkpointed and seeded, so a lost executor costs no more than its tasks of that epoch.
 """
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models import lstm
-from panelcast.models.training import best_step, training_tasks
+from panelcast.models.training import best_step, count_examples, training_tasks
 from panelcast.reporting import report
 from panelcast.session import checkpoint
-
-# Tasks get the code that they need with their closure, so executors need no installation.
-cloudpickle.register_pickle_by_value(lstm)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from panelcast.tasks import map_batches
 
 # An epoch yields a row per country with its embedding, and a row per task with its weights.
 _EPOCH_SCHEMA = "country_id int, vector array<float>, trained bigint, watched bigint, loss double"
@@ -64,7 +60,7 @@ class RecurrentModel:
         Training stops when the error on ``validation``, or without any such window on ``train``,
         has not fallen for ``settings.patience`` epochs.
         """
-        tasks = training_tasks(train)
+        tasks = training_tasks(count_examples(train, "windows"))
         known = None if validation is None else validation.dropna(subset="country_id")
         watched = train if known is None or known.isEmpty() else known
         countries = _windows_by_country(train, watched, tasks).persist()
@@ -74,7 +70,7 @@ class RecurrentModel:
         losses: list[float] = []
         try:
             for epoch in range(settings.max_epochs + 1):
-                loss, successor = _run_epoch(model, countries, epoch)
+                loss, successor = _run_epoch(model, countries, tasks, epoch)
                 losses.append(loss)
                 stale_epochs = len(losses) - best_step(losses, settings.patience)
                 if stale_epochs >= settings.patience:
@@ -92,7 +88,7 @@ class RecurrentModel:
             "embedding", F.coalesce("embedding", _origin(self.replica.settings))
         )
         schema = embedded.withColumn("predicted", F.lit(None).cast("double")).schema
-        return embedded.mapInArrow(self.replica.predict, schema).drop("embedding")
+        return map_batches(embedded, self.replica.predict, schema).drop("embedding")
 
 
 def _origin(settings: Recurrent) -> Column:
@@ -122,15 +118,14 @@ def _windows_by_country(train: DataFrame, watched: DataFrame, tasks: int) -> Dat
 
 
 def _run_epoch(
-    model: RecurrentModel, countries: DataFrame, epoch: int
+    model: RecurrentModel, countries: DataFrame, tasks: int, epoch: int
 ) -> tuple[float, RecurrentModel]:
     """Measure the loss of ``model`` and, in the same pass, train its successor."""
     replica = replace(model.replica, epoch=epoch)
-    outcome = checkpoint(
-        countries.join(model.embeddings, "country_id", "left")
-        .sortWithinPartitions("country_id")
-        .mapInArrow(replica.train, _EPOCH_SCHEMA)
-    )
+    embedded = countries.join(model.embeddings, "country_id", "left")
+    # Usually no shuffle; it keeps the replicas the same should the join have moved the rows.
+    in_place = embedded.repartition(tasks, "country_id").sortWithinPartitions("country_id")
+    outcome = checkpoint(map_batches(in_place, replica.train, _EPOCH_SCHEMA))
 
     averaged = (
         outcome.where("country_id IS NULL")

@@ -12,11 +12,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import KEYS
 from panelcast.errors import NoDataError
-from panelcast.functions.scalars import clamp
-from panelcast.models.training import ML_COLUMNS, labelled, predict, training_set
+from panelcast.models.training import ML_COLUMNS, count_examples, labelled, lay_out, predict
 from panelcast.models.trees import Boosting, Forest
-from panelcast.operators.quantiles import exact_quantiles
 from panelcast.session import checkpoint
 
 # A country's offset is shrunk as if it had this many further windows with no error.
@@ -25,8 +24,11 @@ _OFFSET_PRIOR_WINDOWS = 5
 # Just enough of a penalty to keep the pooled fit stable when windows are few.
 _POOLED_RIDGE = 1e-4
 
-# The share of training targets that ``with_tamed_target`` pulls in at either end.
-_TAMED_SHARE = 0.02
+# In a fit by absolute error, errors below this weigh alike, which keeps the weights finite.
+_SMALL_ERROR = 1e-2
+
+# A compressed value this far from the median of the last three is taken for a lone spike.
+_SPIKE = 0.5
 
 
 class WindowModel(Protocol):
@@ -36,6 +38,14 @@ class WindowModel(Protocol):
         """Add ``predicted`` to the windows."""
 
 
+class NoModel:
+    """Stands in where there is nothing to learn from and nothing has to be forecast."""
+
+    def predict(self, windows: DataFrame) -> DataFrame:
+        """Add ``predicted``, which is null."""
+        return windows.withColumn("predicted", F.lit(None).cast("double"))
+
+
 @dataclass(frozen=True)
 class FlatModel:
     """A Spark ML regressor that reads a window as one flat vector."""
@@ -57,12 +67,31 @@ def fit_linear(train: DataFrame, ridge: float = 0.0) -> FlatModel:
     regression = LinearRegression(
         solver="normal", regParam=ridge, maxIter=10_000, tol=1e-14, **ML_COLUMNS
     )
-    return FlatModel(regression.fit(labelled(train, F.flatten("features"), F.col("target"))))
+    return FlatModel(regression.fit(_flat_examples(train)))
+
+
+def fit_linear_median(train: DataFrame, passes: int = 5) -> FlatModel:
+    """Least absolute error, by reweighted least squares, so that mistyped figures hardly count.
+
+    The first pass starts from a prediction of zero, which suits targets that are changes.
+    """
+    count_examples(train, "windows")
+    regression = LinearRegression(
+        solver="normal", regParam=_POOLED_RIDGE, weightCol="_weight", **ML_COLUMNS
+    )
+    examples = _flat_examples(train)
+    error = F.abs(F.col(ML_COLUMNS["labelCol"]) - F.col("predicted"))
+    scored = examples.withColumn("predicted", F.lit(0.0))
+    for _ in range(passes):
+        weighted = scored.withColumn("_weight", 1 / F.greatest(error, F.lit(_SMALL_ERROR)))
+        model = regression.fit(weighted.drop("predicted"))
+        scored = model.transform(examples)
+    return FlatModel(model)
 
 
 def fit_trees(train: DataFrame, ensemble: Forest | Boosting) -> FlatModel:
     """A forest or boosted trees."""
-    return FlatModel(ensemble.fit(training_set(train, F.flatten("features"), F.col("target"))))
+    return FlatModel(ensemble.fit(_tree_examples(train)))
 
 
 def fit_trees_until_stale(
@@ -74,13 +103,19 @@ def fit_trees_until_stale(
     """
     if validation.isEmpty():
         return fit_trees(train, boosting), []
-    inputs, label = F.flatten("features"), F.col("target")
-    model, errors = boosting.fit_until_stale(
-        training_set(train, inputs, label), labelled(validation, inputs, label)
-    )
+    model, errors = boosting.fit_until_stale(_tree_examples(train), _flat_examples(validation))
     return FlatModel(model), errors
 
 
+def _flat_examples(windows: DataFrame) -> DataFrame:
+    return labelled(windows, F.flatten("features"), F.col("target"))
+
+
+def _tree_examples(train: DataFrame) -> DataFrame:
+    windows = train.select(*KEYS, "features", "target")
+    return _flat_examples(lay_out(windows, count_examples(windows, "windows")))
+
+
 @dataclass(frozen=True)
 class CountryRegression:
     """One linear model for all countries, plus an offset for each.
@@ -111,8 +146,8 @@ class CountryRegression:
 def as_changes(windows: DataFrame, target_place: int) -> DataFrame:
     """Restate windows so that a model learns changes, not levels, which trees cannot extrapolate.
 
-    ``anchor`` is the median of the last three values at ``target_place``, so that a lone spike
-    is not carried forward, and ``target`` becomes the distance from it. The newest row of
+    ``anchor`` is the newest value at ``target_place``, or the median of the last three if the
+    newest is a lone spike, and ``target`` becomes the distance from it. The newest row of
     ``features`` keeps its levels and the others become differences from it.
     """
     newest = F.element_at("features", -1)
@@ -121,20 +156,11 @@ def as_changes(windows: DataFrame, target_place: int) -> DataFrame:
         F.slice("features", 1, F.size("features") - 1),
         lambda row: F.zip_with(row, newest, lambda then, now: then - now),
     )
-    return windows.withColumn("anchor", F.sort_array(recent)[1]).withColumns(
+    last, median = newest[target_place], F.sort_array(recent)[1]
+    anchor = F.when(F.abs(last - median) > _SPIKE, median).otherwise(last)
+    return windows.withColumn("anchor", anchor).withColumns(
         {
             "features": F.array_append(differences, newest),
             "target": F.col("target") - F.col("anchor"),
         }
     )
-
-
-def with_tamed_target(windows: DataFrame, train: DataFrame) -> DataFrame:
-    """Pull ``target`` in to the bulk of its values in ``train``.
-
-    A few mistyped figures would otherwise outweigh all real changes in a squared error.
-    """
-    bounds = exact_quantiles(train, ["target"], [_TAMED_SHARE, 1 - _TAMED_SHARE])
-    if not bounds:
-        raise NoDataError("There are no training windows to fit a model on.")
-    return windows.withColumn("target", clamp(F.col("target"), *bounds["target"]))

@@ -1,4 +1,4 @@
-"""Chooses features by what boosted trees make of them."""
+"""Chooses features by their moments, and by what boosted trees make of them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import KEYS
 from panelcast.errors import NoDataError
-from panelcast.models.training import training_set
+from panelcast.models.training import count_examples, labelled, lay_out
 from panelcast.models.trees import Boosting, gain_shares
 from panelcast.operators.moments import Covariation
-from panelcast.operators.redundancy import low_variance_features, repeated_features
+from panelcast.operators.redundancy import MAX_CORRELATION, MIN_VARIANCE, repeated_features
 
 MIN_IMPORTANCE = 0.001
 MIN_IMPORTANCE_STRICT = 0.01
@@ -19,18 +20,38 @@ IMPORTANCE_TREES = Boosting(trees=200)
 ELIMINATION_TREES = Boosting(trees=100)
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """A feature must exceed the variance and importance, and must not exceed the correlation."""
+
+    min_variance: float = MIN_VARIANCE
+    max_correlation: float = MAX_CORRELATION
+    min_importance: float = MIN_IMPORTANCE
+
+
 def importances(
     train: DataFrame, features: Sequence[str], target: str, boosting: Boosting = IMPORTANCE_TREES
 ) -> dict[str, float]:
     """Each feature's share of the trees' split gain, greatest first, ties by name."""
-    examples = training_set(train, F.array(*features), F.col(target))
+    rows = _lay_out_columns(train, [*features, target], count_examples(train))
+    return _importances(rows, features, target, boosting)
+
+
+def _lay_out_columns(train: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    return lay_out(train.select(*dict.fromkeys([*KEYS, *columns])), count)
+
+
+def _importances(
+    laid_out: DataFrame, features: Sequence[str], target: str, boosting: Boosting
+) -> dict[str, float]:
+    examples = labelled(laid_out, F.array(*features), F.col(target))
     shares = zip(features, gain_shares(boosting.fit(examples), examples))
     return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The features that passed all three filters, and those that each filter dropped."""
+    """The features that passed the filters, and those that each filter dropped."""
 
     selected: list[str]
     low_variance: list[str]
@@ -38,29 +59,39 @@ class Selection:
     unimportant: list[str]
 
 
+def screen_features(
+    moments: Covariation, candidates: Sequence[str], thresholds: Thresholds
+) -> Selection:
+    """Filter by variance, then by correlation with earlier candidates. No row is read."""
+    flat = [name for name in candidates if moments.variances[name] <= thresholds.min_variance]
+    varying = [name for name in candidates if name not in flat]
+    among = moments.correlation.loc[varying, varying]
+    correlated = repeated_features(among, thresholds.max_correlation) if varying else {}
+    return Selection([name for name in varying if name not in correlated], flat, correlated, [])
+
+
 def select_features(
     train: DataFrame,
     candidates: Sequence[str],
     target: str,
     boosting: Boosting = IMPORTANCE_TREES,
-    min_importance: float = MIN_IMPORTANCE,
-) -> Selection:
-    """Filter by variance, then by correlation with earlier candidates, then by importance.
+    thresholds: Thresholds = Thresholds(),
+) -> tuple[Selection, Covariation]:
+    """Screen the candidates, then filter them by importance. Also returns the moments measured.
 
-    The cheap filters come first so that the trees see fewer columns. Should the trees find nothing
-    to split on, the last filter drops nothing.
+    ``train`` is read twice: once for all moments, and once to be laid out for the trees. Should
+    the trees find nothing to split on, the last filter drops nothing.
     """
-    flat = low_variance_features(train, candidates)
-    varying = [name for name in candidates if name not in flat]
-    if not varying:
+    moments = Covariation.fit(train, [*candidates, target])
+    screened = screen_features(moments, candidates, thresholds)
+    if not (distinct := screened.selected):
         raise NoDataError("No candidate feature varies in the training rows.")
 
-    correlated = repeated_features(Covariation.fit(train, varying).correlation)
-    distinct = [name for name in varying if name not in correlated]
-
-    shares = importances(train, distinct, target, boosting)
-    selected = [name for name in distinct if shares[name] > min_importance] or distinct
-    return Selection(selected, flat, correlated, [n for n in distinct if n not in selected])
+    rows = _lay_out_columns(train, [*distinct, target], moments.counts[target])
+    shares = _importances(rows, distinct, target, boosting)
+    selected = [name for name in distinct if shares[name] > thresholds.min_importance] or distinct
+    unimportant = [name for name in distinct if name not in selected]
+    return Selection(selected, screened.low_variance, screened.correlated, unimportant), moments
 
 
 @dataclass(frozen=True)
@@ -79,9 +110,10 @@ def eliminate_features(
     keep: int = 10,
 ) -> Elimination:
     """Refit and remove the least important feature until at most ``keep`` remain."""
+    rows = _lay_out_columns(train, [*features, target], count_examples(train))
     removed: list[str] = []
     while True:
-        shares = importances(train, [n for n in features if n not in removed], target, boosting)
+        shares = _importances(rows, [n for n in features if n not in removed], target, boosting)
         if len(shares) <= keep:
             return Elimination(removed, shares)
         removed.append(list(shares)[-1])

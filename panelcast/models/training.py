@@ -15,18 +15,33 @@ from panelcast.session import checkpoint
 ML_COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "predictionCol": "predicted"}
 
 # Learners run hundreds of short stages, so a task must be worth starting yet fit in memory.
-_MIN_ROWS_PER_TASK = 8_000
+_ROWS_OF_ONE_TASK = 2_000
 _MAX_ROWS_PER_TASK = 500_000
 
 
-def training_tasks(rows: DataFrame) -> int:
-    """The number of partitions over which to learn from ``rows``, of which there must be some."""
+def training_tasks(rows: int) -> int:
+    """The number of partitions over which to learn from so many rows, on any cluster.
+
+    It grows with the square root of the rows, from 2, until a task holds 500,000 of them.
+    """
+    return math.ceil(max(2, math.sqrt(rows / _ROWS_OF_ONE_TASK), rows / _MAX_ROWS_PER_TASK))
+
+
+def count_examples(rows: DataFrame, kind: str = "rows") -> int:
+    """The number of rows to learn from, of which there must be some."""
     count = rows.count()
     if not count:
-        raise NoDataError("There are no training rows to fit a model on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(count / _MIN_ROWS_PER_TASK))
-    return max(2, worthwhile, math.ceil(count / _MAX_ROWS_PER_TASK))
+        raise NoDataError(f"There are no training {kind} to fit a model on.")
+    return count
+
+
+def lay_out(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of a panel, checkpointed in a layout that depends on their keys alone.
+
+    Tree learners draw their samples by partition and position. With this layout a seed gives the
+    same model whatever the cluster, however the input was stored and whatever rows lay beside it.
+    """
+    return checkpoint(rows.repartition(training_tasks(count), *KEYS).sortWithinPartitions(*KEYS))
 
 
 def with_inputs(rows: DataFrame, inputs: Column) -> DataFrame:
@@ -41,16 +56,6 @@ def labelled(rows: DataFrame, inputs: Column, label: Column) -> DataFrame:
     )
 
 
-def training_set(rows: DataFrame, inputs: Column, label: Column) -> DataFrame:
-    """The ``labelled`` rows of a panel, checkpointed in a layout that depends on their keys alone.
-
-    Tree learners draw their samples by partition and position. With this layout a seed gives the
-    same model however the input was stored and whatever other rows lay beside the training rows.
-    """
-    laid_out = rows.repartition(training_tasks(rows), *KEYS).sortWithinPartitions(*KEYS)
-    return checkpoint(labelled(laid_out, inputs, label))
-
-
 def predict(model: Model, rows: DataFrame, inputs: Column) -> DataFrame:
     """Add what a Spark ML model fitted under ``ML_COLUMNS`` has ``predicted`` for each row."""
     return model.transform(with_inputs(rows, inputs)).drop(ML_COLUMNS["featuresCol"])

@@ -24,16 +24,17 @@ class Forest:
     """A random forest. There are enough bins to tell every year of a panel from the next."""
 
     trees: int = 150
-    depth: int = 5
+    depth: int = 8
     bins: int = 64
+    min_leaf: int = 1
     seed: int = 42
 
     def fit(self, examples: DataFrame) -> RandomForestRegressionModel:
-        """Fit on a ``training_set``."""
+        """Fit on ``labelled`` rows that have been laid out."""
         forest = RandomForestRegressor(
             numTrees=self.trees, maxDepth=self.depth, maxBins=self.bins, **ML_COLUMNS
         )
-        return forest.setSeed(self.seed).fit(examples)
+        return forest.setMinInstancesPerNode(self.min_leaf).setSeed(self.seed).fit(examples)
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,15 @@ class Boosting:
     depth: int = 5
     rate: float = 0.05
     bins: int = 128
+    min_leaf: int = 1
     seed: int = 42
 
     def fit(self, examples: DataFrame) -> GBTRegressionModel:
-        """Fit on a ``training_set``."""
+        """Fit on ``labelled`` rows that have been laid out."""
         booster = GBTRegressor(
             maxIter=self.trees, maxDepth=self.depth, maxBins=self.bins, **ML_COLUMNS
         )
+        booster.setMinInstancesPerNode(self.min_leaf)
         return booster.setStepSize(self.rate).setSeed(self.seed).fit(examples)
 
     def fit_until_stale(

@@ -6,11 +6,14 @@ number of columns, and only one row per column, or pair of columns, leaves a tas
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from panelcast.functions.literals import constant
 from panelcast.operators.reshape import melt
 
 
@@ -46,26 +49,33 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The correlation is null if either column is constant on those rows.
     """
     cells = df.select(F.array(*columns).cast("array<double>").alias("cells"))
+    places = list(combinations_with_replacement(range(len(columns)), 2))
+    a, b = (F.get(constant(side, "array<int>"), "pair") for side in zip(*places))
     pairs = (
-        cells.select("cells", F.posexplode_outer("cells").alias("a", "x"))
-        .select("a", "x", F.posexplode_outer("cells").alias("b", "y"))
-        .where("a <= b AND x IS NOT NULL AND y IS NOT NULL")
+        cells.withColumn("pair", F.explode(constant(list(range(len(places))), "array<int>")))
+        .select("pair", F.get("cells", a).alias("x"), F.get("cells", b).alias("y"))
+        .where("x IS NOT NULL AND y IS NOT NULL")
     )
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    x_varies = F.min("x") < F.max("x")
+    both_vary = x_varies & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    rounded_off = F.when((F.col("a") == F.col("b")) | (F.abs(pearson) > 1), F.signum(pearson))
-    return pairs.groupBy("a", "b").agg(
+    rounded_off = F.when((a == b) | (F.abs(pearson) > 1), F.signum(pearson))
+    by_pair = pairs.groupBy("pair").agg(
+        a.alias("a"),
+        b.alias("b"),
         F.count("*").alias("pair_count"),
-        F.avg("x").alias("mean_a"),
+        F.when(x_varies, F.avg("x")).otherwise(F.min("x")).alias("mean_a"),
         F.covar_pop("x", "y").alias("covariance"),
         F.when(both_vary, rounded_off.otherwise(pearson)).alias("correlation"),
     )
+    return by_pair.drop("pair")
 
 
 @dataclass(frozen=True)
 class Covariation:
     """How columns move together, as small matrices indexed by name. NaN stands for undefined."""
 
+    counts: pd.Series
     means: pd.Series
     covariance: pd.DataFrame
     correlation: pd.DataFrame
@@ -74,13 +84,19 @@ class Covariation:
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Covariation":
         """Collect the ``pair_moments`` of the columns."""
         names = list(columns)
-        means = pd.Series(index=names, dtype=float)
+        counts, means = pd.Series(0, index=names), pd.Series(index=names, dtype=float)
         covariance = pd.DataFrame(index=names, columns=names, dtype=float)
         correlation = covariance.copy()
-        for pair in pair_moments(df, names).collect():
+        for pair in pair_moments(df, names).collect() if names else []:
             a, b = pair.a, pair.b
             covariance.iat[a, b] = covariance.iat[b, a] = pair.covariance
             correlation.iat[a, b] = correlation.iat[b, a] = pair.correlation
             if a == b:
-                means.iat[a] = pair.mean_a
-        return cls(means, covariance, correlation)
+                counts.iat[a], means.iat[a] = pair.pair_count, pair.mean_a
+        return cls(counts, means, covariance, correlation)
+
+    @property
+    def variances(self) -> pd.Series:
+        """The population variances; exactly 0 for a column that is constant or has no value."""
+        varies = ~np.isnan(np.diag(self.correlation))
+        return pd.Series(np.where(varies, np.diag(self.covariance), 0.0), self.means.index)

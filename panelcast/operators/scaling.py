@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.literals import number_for, small_table
 from panelcast.functions.scalars import signed_exp, signed_log
-from panelcast.operators.moments import collect_moments
+from panelcast.operators.moments import Covariation, collect_moments
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.reshape import map_columns
 
@@ -49,6 +49,13 @@ class Scaler:
         spreads = {column: math.sqrt(row.variance) or 1.0 for column, row in moments.items()}
         return cls(tuple(columns), centres, spreads, compression)
 
+    @classmethod
+    def from_moments(cls, moments: Covariation, columns: Sequence[str]) -> "Scaler":
+        """The ``standard`` scaler of columns that have been measured already."""
+        spreads = (moments.variances[list(columns)] ** 0.5).replace(0.0, 1.0)
+        centres = moments.means[list(columns)].dropna()
+        return cls(tuple(columns), centres.to_dict(), spreads.to_dict())
+
     @classmethod
     def robust(
         cls, train: DataFrame, columns: Sequence[str], compression: str = "none"

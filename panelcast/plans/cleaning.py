@@ -7,6 +7,7 @@ from panelcast.columns import KEYS, METRICS
 from panelcast.functions.scalars import gap_count
 from panelcast.functions.series import BY_COUNTRY_AND_METRIC, BY_COUNTRY_AND_SPLIT
 from panelcast.models.gap_filling import ForestEstimator, fill_by_forests
+from panelcast.models.training import lay_out
 from panelcast.models.trees import Forest
 from panelcast.operators.imputation import (
     Fill,
@@ -62,8 +63,12 @@ def clean_merged_panel(
 
 def store_clean_panel(merged: DataFrame, warehouse: Warehouse, forest: Forest) -> DataFrame:
     """The cleaning stage, for any merged panel."""
-    filled = fill_by_forests(fill_by_rules(merged), FOREST_TARGETS, forest, FOREST_AMOUNTS)
-    return warehouse.overwrite(CLEAN_PANEL, filled)
+    return warehouse.overwrite(CLEAN_PANEL, clean(merged, forest))
+
+
+def clean(merged: DataFrame, forest: Forest) -> DataFrame:
+    """Fill gaps by rule, and what the rules leave by forests."""
+    return fill_by_forests(fill_by_rules(merged), FOREST_TARGETS, forest, FOREST_AMOUNTS)
 
 
 def fill_by_rules(panel: DataFrame) -> DataFrame:
@@ -97,10 +102,11 @@ def forest_impute_growth(
 ) -> DataFrame:
     """Estimate every row's gdp growth from its year and other metrics, and fill the gaps by it."""
     panel = read_panel(spark, data_dir)
-    low, high = panel.agg(F.min("gdp_growth"), F.max("gdp_growth")).first()
+    low, high, rows = panel.agg(F.min("gdp_growth"), F.max("gdp_growth"), F.count("*")).first()
     if low is None:
         estimated = panel.withColumn("estimate", F.lit(None).cast("double"))
     else:
+        panel = lay_out(panel, rows)
         estimated = ForestEstimator.fit(panel, "gdp_growth", (low, high), forest).estimate(panel)
 
     observed = F.col("gdp_growth")

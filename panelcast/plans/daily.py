@@ -3,6 +3,7 @@
 Starting the run every day is left to whatever schedules Spark applications.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -10,40 +11,40 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import GDP_PREDICTORS
+from panelcast.columns import predictors_of
 from panelcast.models.forecasting import Learner
 from panelcast.models.regressors import CountryRegression
-from panelcast.models.selection import IMPORTANCE_TREES
+from panelcast.models.selection import IMPORTANCE_TREES, Thresholds
 from panelcast.models.trees import Boosting, Forest
 from panelcast.operators.catalog import entries_for
+from panelcast.operators.sequences import WINDOW_LENGTH
 from panelcast.plans import cleaning, features, forecasts, ingest, selection
 from panelcast.reporting import report
-from panelcast.sources import folders
+from panelcast.sources import folders, tables
 from panelcast.sources.panel import MERGED_METRICS, sanitise, with_mean_rate
 from panelcast.sources.tables import COUNTRY_PANEL, EXCHANGE_RATES, INDICATORS, Table
 from panelcast.sources.warehouse import Warehouse
 
 FEATURES = features.feature_table(MERGED_METRICS)
-FORECASTS = Table(
-    "country_forecasts",
-    {
+
+
+def forecast_table(target: str = "gdp") -> Table:
+    """The run's output for the given target."""
+    columns = {
         "country": "string",
         "train_rows": "bigint",
         "test_rows": "bigint",
         "last_year": "int",
-        "last_gdp": "double",
+        f"last_{target}": "double",
         "status": "string",
-        "forecast_gdp": "double",
-    },
-    made_by="train_and_forecast_gdp",
-)
-
-CANDIDATES = (*GDP_PREDICTORS, "exchange_rate", *features.DAILY_FEATURES)
+        f"forecast_{target}": "double",
+    }
+    return Table("country_forecasts", columns, made_by="train_and_forecast_gdp")
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a run reads and writes, and the learners that it uses."""
+    """Where a run reads and writes, what it forecasts, and the learners that it uses."""
 
     spark: SparkSession
     data_dir: str
@@ -51,14 +52,29 @@ class Run:
     forest: Forest
     boosting: Boosting
     learner: Learner
+    target: str
+    window: int
+    thresholds: Thresholds
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the run, and the warehouse tables that it reads."""
+    """A step of the run, and the warehouse tables, landed tables and settings that it uses."""
 
     work: Callable[[Run], None]
     inputs: Sequence[Table] = ()
+    landed: Sequence[Table] = ()
+    settings: Sequence[str] = ()
+
+    def fingerprint(self, run: Run) -> str:
+        """Changes whenever anything that the stage uses does."""
+        paths = [table.locate(run.spark, run.data_dir) for table in self.landed]
+        used = (
+            [run.warehouse.current(table).number for table in self.inputs],
+            folders.fingerprint(run.spark, paths) if paths else None,
+            [getattr(run, name) for name in self.settings],
+        )
+        return hashlib.sha256(repr(used).encode()).hexdigest()[:16]
 
 
 def _ingest_panel(run: Run) -> None:
@@ -67,9 +83,13 @@ def _ingest_panel(run: Run) -> None:
 
 def _ingest_rates(run: Run) -> None:
     rates = ingest.ingest_exchange_rates(run.spark, run.data_dir, run.warehouse.root)
-    entries = entries_for(INDICATORS.read(run.spark, run.data_dir), "main", ["exchange_rate"])
+    indicators = INDICATORS.read(run.spark, run.data_dir)
+    entries = entries_for(indicators, "main", ["exchange_rate"])
     ingest.require_figures(rates, ["exchange_rate"], entries)
 
+    calls = tables.INDICATOR_RESPONSES.read(run.spark, run.data_dir)
+    ingest.require_flagged(calls, indicators.where(~F.col("metric").isin(*MERGED_METRICS)))
+
 
 def _clean(run: Run) -> None:
     panel, rates = run.warehouse.read(COUNTRY_PANEL), run.warehouse.read(EXCHANGE_RATES)
@@ -82,31 +102,42 @@ def _extract(run: Run) -> None:
 
 def _select(run: Run) -> None:
     rows = run.warehouse.read(FEATURES)
-    selection.store_selected_features(rows, CANDIDATES, run.warehouse, run.boosting)
+    candidates = (*predictors_of(run.target), "exchange_rate", *features.DAILY_FEATURES)
+    selection.store_selected_features(
+        rows, candidates, run.target, run.warehouse, run.boosting, run.thresholds
+    )
 
 
 def _forecast(run: Run) -> None:
     scaled, scaler = selection.read_selected_features(run.warehouse)
-    selected = [name for name in scaler.columns if name != "gdp"]
-    predicted = forecasts.forecast_gdp(scaler.restore(scaled), selected, run.warehouse, run.learner)
+    selected = [name for name in scaler.columns if name != run.target]
+    predicted = forecasts.forecast(
+        scaler.restore(scaled), selected, run.target, run.warehouse, run.learner, run.window
+    )
 
     in_train = F.col("split") == "train"
     histories = run.warehouse.read(FEATURES).groupBy("country")
     summary = histories.agg(
         F.count_if(in_train).alias("train_rows"),
         F.count_if(~in_train).alias("test_rows"),
-        F.max_by("gdp", "year").alias("last_gdp"),
+        F.max_by(run.target, "year").alias(f"last_{run.target}"),
     )
-    run.warehouse.overwrite(FORECASTS, summary.join(predicted, "country"))
+    run.warehouse.overwrite(forecast_table(run.target), summary.join(predicted, "country"))
+
 
+_LANDED = (tables.INDICATOR_RESPONSES, INDICATORS, tables.COUNTRIES)
 
 STAGES = {
-    "ingest_indicator_panel": Stage(_ingest_panel),
-    "ingest_exchange_rates": Stage(_ingest_rates),
-    "clean_merged_panel": Stage(_clean, [COUNTRY_PANEL, EXCHANGE_RATES]),
+    "ingest_indicator_panel": Stage(_ingest_panel, landed=_LANDED),
+    "ingest_exchange_rates": Stage(_ingest_rates, landed=_LANDED),
+    "clean_merged_panel": Stage(_clean, [COUNTRY_PANEL, EXCHANGE_RATES], settings=["forest"]),
     "extract_features_and_split": Stage(_extract, [cleaning.CLEAN_PANEL]),
-    "select_and_scale_features": Stage(_select, [FEATURES]),
-    "train_and_forecast_gdp": Stage(_forecast, [selection.scaled_table(), FEATURES]),
+    "select_and_scale_features": Stage(
+        _select, [FEATURES], settings=["target", "thresholds", "boosting"]
+    ),
+    "train_and_forecast_gdp": Stage(
+        _forecast, [selection.scaled_table(), FEATURES], settings=["target", "window", "learner"]
+    ),
 }
 
 
@@ -120,30 +151,35 @@ def daily_forecast_run(
     forest: Forest = Forest(),
     boosting: Boosting = IMPORTANCE_TREES,
     learner: Learner = CountryRegression.fit,
+    target: str = "gdp",
+    window: int = WINDOW_LENGTH,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame | None:
     """Run all stages in order and return the forecasts, or run just the one named ``stage``.
 
     A stage that fails is tried once more. Starting again with the same ``run_id``, by default
-    today's date in UTC, skips the stages that have finished, unless their inputs changed since.
+    today's date in UTC, skips the stages that have finished, unless files have landed or their
+    stored inputs or settings have changed since.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}.")
     warehouse = Warehouse(spark, warehouse_dir)
-    run = Run(spark, data_dir, warehouse, forest, boosting, learner)
+    run = Run(spark, data_dir, warehouse, forest, boosting, learner, target, window, thresholds)
     run_folder = f"{warehouse.root}/runs/{run_id or datetime.now(UTC).date()}"
 
     for name in [stage] if stage else STAGES:
-        input_versions = [str(warehouse.current(table).number) for table in STAGES[name].inputs]
-        finished = f"{run_folder}/{'-'.join([name, *input_versions])}"
-        if stage is None and folders.exists(spark, finished):
+        finished = f"{run_folder}/{name}"
+        fingerprint = STAGES[name].fingerprint(run)
+        if stage is None and folders.read_text(spark, finished) == fingerprint:
             report("stage_skipped", stage=name)
             continue
+        folders.write_text(spark, finished, "")
         try:
             STAGES[name].work(run)
         except Exception as error:
             report("stage_retried", stage=name, error=str(error))
             STAGES[name].work(run)
-        folders.touch(spark, finished)
+        folders.write_text(spark, finished, fingerprint)
         report("stage_finished", stage=name)
 
-    return None if stage else warehouse.read(FORECASTS)
+    return None if stage else warehouse.read(forecast_table(target))

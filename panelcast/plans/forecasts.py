@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import GDP_PREDICTORS, METRICS
+from panelcast.columns import METRICS, predictors_of
 from panelcast.functions.scalars import signed_exp, signed_log
 from panelcast.functions.text import strip
 from panelcast.models.forecasting import Learner, PanelForecast
@@ -13,6 +13,7 @@ from panelcast.models.regressors import CountryRegression
 from panelcast.operators.joins import lookup
 from panelcast.operators.reshape import map_columns
 from panelcast.operators.scoring import report_scores
+from panelcast.operators.sequences import WINDOW_LENGTH
 from panelcast.operators.splits import DAILY_SPLIT
 from panelcast.reporting import report
 from panelcast.sources.panel import read_complete_rows, read_compressed_rows
@@ -37,24 +38,35 @@ def train_and_forecast_gdp(
     data_dir: str,
     warehouse_dir: str | None = None,
     learner: Learner = CountryRegression.fit,
+    target: str = "gdp",
+    window: int = WINDOW_LENGTH,
 ) -> DataFrame:
-    """Fit a model on five-year windows, score it, and forecast each country's next gdp."""
+    """Fit a model on windows of years, score it, and forecast each country's next gdp.
+
+    With another ``target``, the last column is named after that metric.
+    """
     rows = DAILY_SPLIT.label(read_complete_rows(spark, data_dir))
-    return forecast_gdp(rows, GDP_PREDICTORS, Warehouse(spark, warehouse_dir), learner)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return forecast(rows, predictors_of(target), target, warehouse, learner, window)
 
 
-def forecast_gdp(
-    rows: DataFrame, features: Sequence[str], warehouse: Warehouse, learner: Learner
+def forecast(
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    warehouse: Warehouse,
+    learner: Learner,
+    window: int,
 ) -> DataFrame:
     """The modelling stage, for any split panel in real units.
 
     The model works on signed logarithms, where a small economy counts as much as a large one.
     """
-    compressed = map_columns(rows, [*features, "gdp"], signed_log)
-    fitted = PanelForecast.fit(compressed, features, "gdp", learner)
+    compressed = map_columns(rows, [*features, target], signed_log)
+    fitted = PanelForecast.fit(compressed, features, target, learner, window)
     report_series(warehouse.overwrite(SERIES_LENGTHS, fitted.series()))
     report_scores(map_columns(fitted.test_cases(), ["actual", "predicted"], signed_exp))
-    return _next_gdp(fitted)
+    return _next_year(fitted, target)
 
 
 def report_series(series: DataFrame) -> None:
@@ -73,7 +85,7 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     One model predicts once per country; requests only look the answer up.
     """
     rows = DAILY_SPLIT.label(read_compressed_rows(spark, data_dir))
-    forecasts = _next_gdp(PanelForecast.fit(rows, METRICS, "gdp"))
+    forecasts = _next_year(PanelForecast.fit(rows, METRICS, "gdp"), "gdp")
 
     typed = FORECAST_REQUESTS.read(spark, data_dir)
     requests = typed.select("request_id", strip("country_text").alias("country")).distinct()
@@ -86,11 +98,11 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _next_gdp(fitted: PanelForecast) -> DataFrame:
+def _next_year(fitted: PanelForecast, target: str) -> DataFrame:
     return fitted.next_year().select(
         "country",
         "status",
         "last_year",
         F.when(F.col("status") == "ok", F.col("last_year") + 1).alias("forecast_year"),
-        signed_exp("predicted").alias("forecast_gdp"),
+        signed_exp("predicted").alias(f"forecast_{target}"),
     )

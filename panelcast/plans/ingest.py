@@ -23,6 +23,8 @@ RECENT_YEARS = (2000, 2024)
 ALL_COUNTRY_METRICS = ("gdp", "inflation", "unemployment", "population", "tax_revenue")
 FISCAL_METRICS = ("gov_debt", "current_account", "interest_rate", "exchange_rate", "fiscal_balance")
 
+_CULPRITS_NAMED = 100
+
 RATE_GAPS = Table(
     "exchange_rate_gaps",
     {"country": "string", "country_code": "string", "problem": "string"},
@@ -61,6 +63,19 @@ def require_figures(wide: DataFrame, metrics: Sequence[str], entries: DataFrame)
         raise NoDataError(f"No data for the required indicators: {names}")
 
 
+def require_flagged(calls: DataFrame, indicators: DataFrame) -> None:
+    """Fail, naming them, if main indicators that are marked ``required`` yield no figure."""
+    flagged = indicators.where("required AND source = 'main'")
+    if flagged.isEmpty():
+        return
+    newest = _newest_bodies(with_metric(calls.where(responses.succeeded()), flagged))
+    figures = responses.figures(responses.with_record_list(newest), PANEL_YEARS, "indicator_code")
+    empty = flagged.join(figures.select("indicator_code").distinct(), "indicator_code", "left_anti")
+    if culprits := empty.orderBy("metric").take(_CULPRITS_NAMED):
+        names = ", ".join(f"{entry.metric} ({entry.indicator_code})" for entry in culprits)
+        raise NoDataError(f"No data for the required indicators: {names}")
+
+
 def ingest_exchange_rates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -7,11 +7,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import GDP_PREDICTORS, KEYS, METRICS
+from panelcast.columns import GDP_PREDICTORS, KEYS, METRICS, predictors_of
 from panelcast.functions.literals import small_table
 from panelcast.hints import on_all_cores
 from panelcast.models import selection
-from panelcast.models.selection import ELIMINATION_TREES, IMPORTANCE_TREES
+from panelcast.models.selection import ELIMINATION_TREES, IMPORTANCE_TREES, Thresholds
 from panelcast.models.trees import Boosting
 from panelcast.operators import redundancy
 from panelcast.operators.features import with_features
@@ -51,28 +51,37 @@ def select_and_scale_features(
     data_dir: str,
     warehouse_dir: str | None = None,
     boosting: Boosting = IMPORTANCE_TREES,
+    target: str = "gdp",
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """Select features for gdp and store them as z-scores; the result shows them in long form."""
+    """Select features for a target and store them as z-scores, which are shown in long form."""
     ratios = ["investment_to_gdp", "trade_to_gdp"]
     rows = with_features(read_complete_rows(spark, data_dir), ratios).dropna(subset=ratios)
     scaled = store_selected_features(
         DAILY_SPLIT.label(rows),
-        [*GDP_PREDICTORS, *ratios],
+        [*predictors_of(target), *ratios],
+        target,
         Warehouse(spark, warehouse_dir),
         boosting,
+        thresholds,
     )
     return _by_feature(scaled).withColumnRenamed("value", "scaled")
 
 
 def store_selected_features(
-    rows: DataFrame, candidates: Sequence[str], warehouse: Warehouse, boosting: Boosting
+    rows: DataFrame,
+    candidates: Sequence[str],
+    target: str,
+    warehouse: Warehouse,
+    boosting: Boosting,
+    thresholds: Thresholds,
 ) -> DataFrame:
     """The selection stage, for any feature table. It stores the scaler beside the scaled sets."""
     train = rows.where("split = 'train'")
-    chosen = selection.select_features(train, candidates, "gdp", boosting)
+    chosen, moments = selection.select_features(train, candidates, target, boosting, thresholds)
     report("feature_selection", **asdict(chosen))
 
-    scaler = Scaler.standard(train, [*chosen.selected, "gdp"])
+    scaler = Scaler.from_moments(moments, [*chosen.selected, target])
     return warehouse.overwrite(
         scaled_table(scaler.columns),
         scaler.scale(rows),

@@ -117,7 +117,8 @@ def crisis_model_study(
 
     # Shifting and stretching changes neither correlations nor trees, so scaling can come last.
     candidates = numeric_columns(rows, exclude=["year", "gdp"])
-    chosen = selection.select_features(train, candidates, "gdp", boosting, MIN_IMPORTANCE_STRICT)
+    strict = selection.Thresholds(min_importance=MIN_IMPORTANCE_STRICT)
+    chosen, _ = selection.select_features(train, candidates, "gdp", boosting, strict)
     report("feature_selection", **asdict(chosen))
     scaler = Scaler.robust(train, [*chosen.selected, "gdp"], "signed_log")
 

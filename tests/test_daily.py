@@ -8,6 +8,7 @@ import pytest
 
 from panelcast.columns import KEYS
 from panelcast.errors import MissingInputError, NoDataError
+from panelcast.functions.literals import small_table
 from panelcast.plans import cleaning, daily, features_sql
 from panelcast.sources import tables
 from panelcast.sources.warehouse import Warehouse
@@ -103,3 +104,38 @@ def test_a_required_indicator_without_data_stops_the_run_before_cleaning(
     with pytest.raises(NoDataError, match=metric):
         daily.daily_forecast_run(spark, str(tmp_path), warehouse_dir)
     assert not Warehouse(spark, warehouse_dir).has(cleaning.CLEAN_PANEL)
+
+
+def _copy_landed(source_dir, data_dir):
+    for table in (tables.COUNTRIES, tables.INDICATORS, tables.INDICATOR_RESPONSES):
+        land(data_dir, table, run_sql(f"FROM {table.name}", source_dir).to_pylist())
+    return str(data_dir)
+
+
+def test_any_indicator_that_the_catalogue_requires_stops_the_run(spark, tiny_dir, tmp_path):
+    entry = {"metric": "rainfall", "source": "main"}
+    entries = [entry | {"indicator_code": code, "required": code == "WET"} for code in ("WET", "X")]
+    data_dir = land(_copy_landed(tiny_dir, tmp_path), tables.INDICATORS, entries)
+    with pytest.raises(NoDataError, match=r"indicators: rainfall \(WET\)$"):
+        daily.daily_forecast_run(spark, data_dir)
+
+
+def test_a_second_run_on_the_same_day_picks_up_new_responses(
+    spark, tiny_dir, tmp_path, warehouse_dir, monkeypatch, reported
+):
+    monkeypatch.setattr(daily, "STAGES", {name: daily.STAGES[name] for name in STAGES[:2]})
+    warehouse, table = Warehouse(spark, warehouse_dir), daily.forecast_table()
+    warehouse.overwrite(table, small_table(spark, [], table.schema))
+    data_dir = _copy_landed(tiny_dir, tmp_path / "landed")
+
+    for _ in range(2):
+        daily.daily_forecast_run(spark, data_dir, warehouse_dir, run_id="monday")
+    assert _stages(reported("stage_skipped")) == STAGES[:2]
+
+    gdp_calls = "FROM indicator_responses NATURAL JOIN indicators WHERE metric = 'gdp'"
+    call = run_sql(gdp_calls, tiny_dir).to_pylist()[0] | {"response_id": -1, "http_status": 200}
+    call |= {"country_code": "NEW", "body": '[{}, [{"date": "2004", "value": 7}]]'}
+    land(data_dir, tables.INDICATOR_RESPONSES, [call])
+    daily.daily_forecast_run(spark, data_dir, warehouse_dir, run_id="monday")
+    panel = warehouse.read(tables.COUNTRY_PANEL)
+    assert rows_of(panel.where("country = 'NEW'"), "year", "gdp") == [(2004, 7.0)]
