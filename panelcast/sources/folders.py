@@ -1,12 +1,17 @@
-"""Folders on any file system that Spark can reach. Nothing here deletes or moves a file."""
+"""Folders on any file system that Spark can reach."""
 
+import json
 import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _MARKER = "_PUBLISHED"
+_BASES = "_BUILDS_ON"
 
 
 def locate(spark: SparkSession, path: str):
@@ -33,6 +38,28 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file hold ``text``, creating the folders above it."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, if there is one."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the names, sizes and times of all files under the paths. No content is read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if there is no such folder."""
     file_system, location = locate(spark, path)
@@ -46,7 +73,6 @@ class Version:
     """One completely written subfolder of a ``VersionedFolder``."""
 
     number: int
-    kind: str
     path: str
 
 
@@ -60,23 +86,32 @@ class VersionedFolder:
 
     spark: SparkSession
     path: str
+    _written: set[str] = field(default_factory=set, init=False)
 
-    def publish(self, number: int, write: Callable[[str], None], kind: str = "full") -> Version:
-        """Let ``write`` fill a new folder, and make it visible if that succeeds."""
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+    def publish(
+        self, number: int, write: Callable[[str], None], builds_on: Iterable[str] = ()
+    ) -> Version:
+        """Let ``write`` fill a new folder, and make it visible if that succeeds.
+
+        ``builds_on`` names the earlier folders that readers of this version need too.
+        """
+        folder = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}"
         write(folder)
+        self._written.add(folder)
+        if bases := sorted(builds_on):
+            write_text(self.spark, f"{folder}/{_BASES}", json.dumps(bases))
         touch(self.spark, f"{folder}/{_MARKER}")
-        return Version(number, kind, folder)
+        return Version(number, folder)
 
     def newest_first(self, before: int | None = None) -> Iterator[Version]:
         """Yield the published versions numbered below ``before``, one for each number."""
         for name in reversed(child_names(self.spark, self.path)):
-            number, _, rest = name.partition("-")
+            number = name.partition("-")[0]
             if not number.isdigit() or (before is not None and int(number) >= before):
                 continue
             if exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 before = int(number)
-                yield Version(before, rest.partition("-")[0], f"{self.path}/{name}")
+                yield Version(before, f"{self.path}/{name}")
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
@@ -90,10 +125,19 @@ class VersionedFolder:
     def expired(self) -> list[str]:
         """The folders that a retention job may remove.
 
-        The last two full versions and all that follows them stay, for readers that are still at
-        work and for a stream that has to repeat its last batch.
+        The last two versions and what they build on stay, for readers that are still at work and
+        for a stream that has to repeat its last batch.
         """
-        full = [version.number for version in self.newest_first() if version.kind == "full"]
-        oldest_kept = f"{full[1]:010d}" if len(full) > 1 else ""
-        names = child_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if "0" <= name < oldest_kept]
+        live = list(islice(self.newest_first(), 2))
+        bases = (read_text(self.spark, f"{version.path}/{_BASES}") or "[]" for version in live)
+        needed = {name for listed in bases for name in json.loads(listed)}
+        oldest_live = f"{live[1].number:010d}" if len(live) > 1 else ""
+        older = (name for name in child_names(self.spark, self.path) if "0" <= name < oldest_live)
+        return [f"{self.path}/{name}" for name in older if name not in needed]
+
+    def prune_own(self) -> None:
+        """Remove the expired folders that this very object wrote. Those of other runs stay."""
+        for folder in self._written.intersection(self.expired()):
+            file_system, location = locate(self.spark, folder)
+            file_system.delete(location, True)
+            self._written.remove(folder)

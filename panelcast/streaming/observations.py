@@ -45,7 +45,7 @@ def stream_panel_upsert(
 ) -> DataFrame:
     """Keep a wide panel in which every cell holds its newest figure."""
     warehouse = Warehouse(spark, warehouse_dir)
-    stored = UpsertTable(warehouse, LIVE_PANEL, KEYS)
+    stored = UpsertTable(warehouse, LIVE_PANEL, KEYS, pace.buckets)
     panel = revisions.newest_panel(read_stream(spark, OBSERVATIONS, data_dir, pace), METRICS)
     run_stream(panel, stored.upsert, warehouse, LIVE_PANEL, pace)
     return stored.read()
@@ -59,7 +59,7 @@ def stream_year_averages(
     A revision takes its predecessor out of the stored sums, so no average is ever recomputed.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    figures = UpsertTable(warehouse, AVERAGED_FIGURES, revisions.CELL)
+    figures = UpsertTable(warehouse, AVERAGED_FIGURES, revisions.CELL, pace.buckets)
     averages = UpsertTable(warehouse, YEAR_AVERAGES, _GROUP)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
@@ -82,8 +82,8 @@ def stream_inflation_shocks(
     stored table with ``standing`` false, so that whoever acted on it can find out.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    figures = UpsertTable(warehouse, INFLATION_FIGURES, revisions.CELL)
-    alerts = UpsertTable(warehouse, INFLATION_ALERTS, KEYS)
+    figures = UpsertTable(warehouse, INFLATION_FIGURES, revisions.CELL, pace.buckets)
+    alerts = UpsertTable(warehouse, INFLATION_ALERTS, KEYS, pace.buckets)
 
     def reassess(batch: DataFrame, batch_id: int) -> None:
         _, incoming = _merge_figures(figures, batch, batch_id)
@@ -136,6 +136,7 @@ def _merge_figures(
     figures: UpsertTable, batch: DataFrame, batch_id: int
 ) -> tuple[DataFrame, DataFrame]:
     """Store each cell's newest figure; return the batch's cells as they were and as they are."""
-    before = figures.read(batch_id, matching=batch.select(*revisions.CELL))
-    newest = revisions.newest_observations(before.unionByName(batch))
+    arrived = checkpoint(revisions.newest_observations(batch))
+    before = checkpoint(figures.read(batch_id, matching=arrived.select(*revisions.CELL)))
+    newest = revisions.newest_observations(before.unionByName(arrived))
     return before, figures.upsert(newest, batch_id)

@@ -19,10 +19,13 @@ class Pace:
     """How many files make a batch, and how often to look for more, as in "1 minute".
 
     Without ``poll_every`` a stream stops once it has caught up, which suits a scheduled run.
+    Tables that grow with the countries are stored in so many ``buckets``. With more of them, a
+    small batch reads less, and a large one writes more files.
     """
 
     files_per_batch: int | None = None
     poll_every: str | None = None
+    buckets: int = 16
 
 
 def read_stream(spark: SparkSession, table: Table, data_dir: str, pace: Pace) -> DataFrame:

@@ -1,83 +1,147 @@
 """Warehouse tables that a stream writes batch by batch, exactly once.
 
-Each batch is published under its id, and readers take one folder per id. A batch that is handed
-over again after a stop therefore changes nothing.
+Each batch is published under its id, with a list of the folders that then make up the table. A
+batch that is handed over again after a stop therefore changes nothing, and no reader has to look
+through the table's history. A stream removes the folders that it has itself superseded.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+import json
+from collections.abc import Mapping, Sequence
+from posixpath import basename
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.errors import MissingInputError
 from panelcast.functions.literals import small_table
 from panelcast.operators.joins import with_keys_in
+from panelcast.session import checkpoint
+from panelcast.sources import folders
 from panelcast.sources.tables import Table
 from panelcast.sources.warehouse import Warehouse
 
-# An upserted table is rewritten whole this often, which bounds the folders that a reader merges.
+# So many folders are merged into one, which bounds the folders that a reader opens.
 COMPACT_EVERY = 16
 
+_LAYOUT = "_LAYOUT"
 
-class AppendTable:
-    """A table to which every batch adds rows."""
+# Lists of folder names, oldest first: one list for each size class, or for each bucket.
+Layout = list[list[str]]
 
-    def __init__(self, warehouse: Warehouse, table: Table):
+
+class _BatchTable:
+    def __init__(self, warehouse: Warehouse, table: Table, compact_every: int = COMPACT_EVERY):
         self._spark, self._table, self._versions = warehouse.spark, table, warehouse.versions(table)
+        self._compact_every = compact_every
+
+    def _layout(self, before: int | None) -> Layout:
+        version = next(self._versions.newest_first(before), None)
+        if version is None:
+            return []
+        if not (listed := folders.read_text(self._spark, f"{version.path}/{_LAYOUT}")):
+            raise MissingInputError(f"{version.path}/{_LAYOUT}", self._table.made_by)
+        return json.loads(listed)
+
+    def _publish(
+        self, batch_id: int, rows: DataFrame, kept: Layout, joins: Sequence[int], *partition_by: str
+    ) -> None:
+        """Store the rows as a new folder that ``joins`` some of the lists of ``kept`` folders."""
+
+        def write(path: str) -> None:
+            rows.write.partitionBy(*partition_by).parquet(path)
+            layout = [names + [basename(path)] * (at in joins) for at, names in enumerate(kept)]
+            folders.write_text(self._spark, f"{path}/{_LAYOUT}", json.dumps(layout))
+
+        self._versions.publish(batch_id, write, {name for names in kept for name in names})
+        self._versions.prune_own()
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return small_table(self._spark, [], self._table.schema)
+        reader = self._spark.read.schema(self._table.schema)
+        return reader.parquet(*[f"{self._versions.path}/{name}" for name in names])
+
+
+class AppendTable(_BatchTable):
+    """A table to which every batch adds rows.
+
+    Small folders are merged into larger ones, and those into still larger ones, so a row is
+    rewritten only a logarithmic number of times.
+    """
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        self._versions.publish(batch_id, rows.select(*self._table.columns).write.parquet, "added")
+        sizes, size, merged = self._layout(before=batch_id), 0, []
+        while size < len(sizes) and len(sizes[size]) + 1 >= self._compact_every:
+            merged, sizes[size] = merged + sizes[size], []
+            size += 1
+        if size == len(sizes):
+            sizes.append([])
+        both = rows.select(*self._table.columns).unionByName(self._scan(merged))
+        self._publish(batch_id, both, sizes, [size])
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        paths = [version.path for version in self._versions.newest_first()]
-        if not paths:
-            return small_table(self._spark, [], self._table.schema)
-        return self._spark.read.schema(self._table.schema).parquet(*paths)
+        return self._scan([name for names in self._layout(before=None) for name in names])
 
 
-class UpsertTable:
-    """A table with one row per key. A batch writes only the rows that it changes."""
+class UpsertTable(_BatchTable):
+    """A table with one row per key, hashed into buckets by the first of its keys.
+
+    A batch writes only the rows that it changes, and reads and compacts only the buckets that it
+    touches. The number of buckets is fixed by the first batch.
+    """
 
     def __init__(
         self,
         warehouse: Warehouse,
         table: Table,
         keys: Sequence[str],
+        buckets: int = 1,
         compact_every: int = COMPACT_EVERY,
     ):
-        self._spark, self._table, self._versions = warehouse.spark, table, warehouse.versions(table)
-        self._keys, self._compact_every = list(keys), compact_every
+        super().__init__(warehouse, table, compact_every)
+        self._keys, self._buckets = list(keys), buckets
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Let the rows of one batch replace those with the same keys, and return them as stored."""
-        columns = list(self._table.columns)
-        changes = self._versions.publish(batch_id, rows.select(*columns).write.parquet, "changes")
-        if (batch_id + 1) % self._compact_every == 0:
-            self._versions.publish(batch_id, self.read(before=batch_id + 1).write.parquet, "full")
-        return self._scan(changes.path)
+        """Let the rows of one batch replace those with the same keys, and return them."""
+        layout = self._layout(before=batch_id) or [[] for _ in range(self._buckets)]
+        changes = checkpoint(rows.select(*self._table.columns))
+        touched = self._touched(changes, layout)
+        due = {at: names for at, names in touched.items() if len(names) >= self._compact_every}
+
+        carried_over = self._merged(due).join(changes, self._keys, "left_anti")
+        bucketed = changes.unionByName(carried_over).withColumn("bucket", self._bucket(layout))
+        kept = [[] if at in due else names for at, names in enumerate(layout)]
+        self._publish(batch_id, bucketed.hint("rebalance", "bucket"), kept, list(touched), "bucket")
+        return changes
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a batch.
 
-        Given ``matching``, whose columns are some of the keys, only rows that match are merged.
+        Given ``matching``, whose columns are the first of the keys, only rows that match are read.
         """
-        layers = []
-        for version in self._versions.newest_first(before):
-            layers.append(self._scan(version.path).withColumn("_batch", F.lit(version.number)))
-            if version.kind == "full":
-                break
-        if not layers:
-            return small_table(self._spark, [], self._table.schema)
-
-        rows = reduce(DataFrame.unionByName, layers)
+        layout = self._layout(before)
+        if matching is None or not layout:
+            return self._merged(dict(enumerate(layout)))
+        return self._merged(self._touched(matching, layout), matching)
+
+    def _bucket(self, layout: Layout) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), len(layout))
+
+    def _touched(self, rows: DataFrame, layout: Layout) -> dict[int, list[str]]:
+        return {at: layout[at] for (at,) in rows.select(self._bucket(layout)).distinct().collect()}
+
+    def _merged(
+        self, buckets: Mapping[int, list[str]], matching: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self._scan([f"{name}/bucket={at}" for at in buckets for name in buckets[at]])
+        layered = any(len(names) > 1 for names in buckets.values())
+        if layered:
+            rows = rows.withColumn("_file", F.col("_metadata.file_path"))
         if matching is not None:
             rows = with_keys_in(rows, matching)
-        if len(layers) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch"))
+        if layered:
+            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_file"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*self._table.columns)
-
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._table.schema).parquet(path)

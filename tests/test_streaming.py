@@ -1,5 +1,8 @@
 """Streams end with the same table whatever the batches, the order of arrival and the stops."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +12,7 @@ from panelcast.sources.tables import OBSERVATIONS, Table
 from panelcast.sources.warehouse import Warehouse
 from panelcast.streaming import observations, observations_sql, responses, responses_sql
 from panelcast.streaming.runner import Pace
-from panelcast.streaming.sinks import UpsertTable
+from panelcast.streaming.sinks import AppendTable, UpsertTable
 from tests.support import assert_same_rows, hour, land, rows_of, run_sql
 
 STREAMS = {
@@ -94,5 +97,42 @@ def test_upserts_read_the_same_across_replays_and_compaction(spark, warehouse_di
         expected |= changes
         assert rows_of(stored.read()) == sorted(expected.items())
 
-    folders = {path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}
-    assert len(folders) == 3
+    assert len(_folders(stored.read())) == 1
+
+
+def _folders(df):
+    return {Path(urlparse(file).path).parent for file in df.inputFiles()}
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_share_of_a_large_table(spark, warehouse_dir):
+    table = Table("numbers", {"key": "bigint", "value": "bigint"}, made_by="the test")
+    warehouse = Warehouse(spark, warehouse_dir)
+    everything = spark.range(20_000).selectExpr("id AS key", "0L AS value")
+    UpsertTable(warehouse, table, ["key"], buckets=20).upsert(everything, 0)
+
+    stored = UpsertTable(warehouse, table, ["key"], buckets=3, compact_every=2)
+    written = []
+    for batch_id in range(1, 6):
+        change = small_table(spark, [(7, batch_id)], table.schema)
+        before = stored.read(batch_id, matching=change.select("key"))
+        assert rows_of(before) == [(7, batch_id - 1)]
+        assert len({folder.name for folder in _folders(before)}) == 1
+        stored.upsert(change, batch_id)
+        written.append(spark.read.parquet(warehouse.current(table).path).count())
+
+    assert written[::2] == [1, 1, 1] and all(900 < rows < 1_100 for rows in written[1::2])
+    assert tuple(stored.read().selectExpr("count(*)", "sum(value)").first()) == (20_000, 5)
+
+
+def test_appended_batches_are_merged_and_only_a_streams_own_folders_removed(spark, warehouse_dir):
+    table = Table("numbers", {"id": "bigint"}, made_by="the test")
+    warehouse = Warehouse(spark, warehouse_dir)
+    AppendTable(warehouse, table).append(spark.range(1), 0)
+    from_another_run = warehouse.current(table).path
+
+    stored = AppendTable(warehouse, table, compact_every=3)
+    for batch_id in [1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9, 10]:
+        stored.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows_of(stored.read()) == list(zip(range(11)))
+    assert len(_folders(stored.read())) == 3
+    assert warehouse.versions(table).expired() == [from_another_run]
