@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from panelcast.session import checkpoint, shuffle_partitions
 
@@ -13,6 +14,9 @@ ROWS_PER_TASK = 1_000_000
 # Bounds the broadcast list of hot keys. Lesser keys still join, in one task each.
 _MAX_HOT_KEYS = 100_000
 
+# No row is smaller, so the count alone shows that a large table cannot be broadcast.
+_MIN_ROW_BYTES = 16
+
 
 def lookup(
     rows: DataFrame,
@@ -52,7 +56,9 @@ def _check_size(table: DataFrame, measure: bool) -> tuple[DataFrame, bool]:
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size > limit and measure:
         table = checkpoint(table)
-        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        size = table.count() * _MIN_ROW_BYTES
+        if 0 < size <= limit:
+            size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return table, size <= limit
 
 
@@ -65,8 +71,11 @@ def _salted_join(
     hot = F.broadcast(checkpoint(hottest))
     tasks = F.coalesce("_tasks", F.lit(1))
 
-    # The input partition parts even identical rows, and is the same when a task is run again.
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % tasks)
+    # Ids and years part the rows of one partition, and the partition parts even identical rows.
+    # Both are the same when a task is run again.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    salt = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *numbers).cast("bigint"), tasks)
+    salted = rows.join(hot, on, "left").withColumn("_salt", salt)
     copied = table.join(hot, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), tasks - 1))
     )
@@ -76,8 +85,8 @@ def _salted_join(
 def for_each(members: DataFrame, demands: DataFrame) -> DataFrame:
     """Spell out demands that apply to every member, such as "this indicator, for all countries".
 
-    Members are hashed into blocks and every demand is sent to each block, so the work is an
-    ordinary shuffled join in which neither side has to fit on one machine.
+    This is a cross join. Members are hashed into blocks and every demand is sent to each block,
+    so it runs as a shuffled join in which neither side has to fit on one machine.
     """
     blocks = shuffle_partitions(members.sparkSession)
     blocked = members.withColumn("_block", F.pmod(F.hash(*members.columns), F.lit(blocks)))

@@ -33,6 +33,12 @@ def test_a_hot_key_of_identical_rows_is_spread_over_tasks(skewed, names, no_broa
     assert max(per_task) < sum(per_task) / 2
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark, names, no_broadcast):
+    rows = spark.range(2_000, numPartitions=1).withColumn("key", F.col("id") % 1)
+    joined = lookup(rows, names, ["key"], "left_semi", rows_per_task=150)
+    assert joined.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "2000")
     many = spark.range(10_000).withColumnRenamed("id", "key")

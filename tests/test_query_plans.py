@@ -5,6 +5,8 @@ import re
 import pytest
 
 from panelcast.cli import all_jobs
+from panelcast.operators.catalog import entries_for, with_metric
+from panelcast.sources.tables import INDICATOR_RESPONSES, INDICATORS
 
 JOBS = all_jobs()
 
@@ -67,3 +69,11 @@ def test_filters_and_projections_reach_the_scan(plan_of):
     assert "LessThanOrEqual(year,2018)" in plan_of("variance_filter")
     assert "EqualTo(metric,current_account)" in plan_of("ratio_features")
     assert "body" not in plan_of("fetch_outcome_report")
+
+
+def test_indicator_codes_reach_the_scan_of_the_responses(spark, tiny_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    entries = entries_for(INDICATORS.read(spark, tiny_dir), "main", ["exchange_rate"])
+    calls = with_metric(INDICATOR_RESPONSES.read(spark, tiny_dir), entries)
+    pushed = re.search(r"PushedFilters: \[.*?\]", calls._jdf.queryExecution().toString())[0]
+    assert f"EqualTo(indicator_code,{entries.first().indicator_code})" in pushed
