@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast import plans, streaming
+from panelcast.columns import METRICS
 from panelcast.errors import PanelcastError
 from panelcast.models.forecasting import Learner
 from panelcast.models.recurrent import RecurrentModel
 from panelcast.models.regressors import CountryRegression
+from panelcast.models.selection import Thresholds
 from panelcast.session import build_session
 from panelcast.sources import csv_files
 from panelcast.streaming.runner import Pace
@@ -55,12 +57,43 @@ _OPTIONS = {
     "features": {"nargs": "+", "help": "the features to build (default: all)"},
     "strict": {"action": "store_true", "help": "fail on a country that training has not seen"},
     "learner": {"type": _learner, "metavar": "{linear,recurrent}", "help": "the kind of model"},
-    "pace": {
-        "type": lambda interval: Pace(poll_every=interval),
-        "help": "keep running, and look for new files this often, as in '1 minute'",
-    },
+    "target": {"choices": METRICS, "metavar": "METRIC", "help": "what to forecast (default: gdp)"},
+    "window": {"type": int, "help": "the years that a forecast looks back on (default: 5)"},
+    "targets": {"nargs": "+", "choices": METRICS, "metavar": "METRIC", "help": "what to forecast"},
+    "windows": {"nargs": "+", "type": int, "help": "the window lengths to try"},
+    "min_variances": {"nargs": "+", "type": float, "help": "the variance thresholds to try"},
+    "max_correlations": {"nargs": "+", "type": float, "help": "the correlation thresholds to try"},
+    "refit": {"action": "store_true", "help": "fit the model anew even if one is stored"},
+    "panel_dir": {"help": "folder of panel CSV files (default: DATA_DIR/panel)"},
+    "rates_dir": {"help": "folder of rate CSV files (default: DATA_DIR/exchange_rates)"},
 }
 
+# The job parameters that are made of several settings, each of which has a flag of its own.
+_GROUPS = {
+    "pace": (
+        Pace,
+        {
+            "poll_every": {"help": "keep running, and look for files this often, as in '1 minute'"},
+            "files_per_batch": {"type": int, "help": "(default: all that have landed)"},
+            "buckets": {"type": int, "help": "the parts in which a new table is stored"},
+        },
+    ),
+    "thresholds": (
+        Thresholds,
+        {
+            "min_variance": {"type": float, "help": "drop features that vary no more than this"},
+            "max_correlation": {"type": float, "help": "drop features that repeat others by more"},
+            "min_importance": {"type": float, "help": "drop features that gain no more than this"},
+        },
+    ),
+}
+
+
+def _flags(parameter: str) -> dict[str, dict]:
+    if parameter in _GROUPS:
+        return _GROUPS[parameter][1]
+    return {parameter: _OPTIONS[parameter]} if parameter in _OPTIONS else {}
+
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelcast", description=__doc__)
@@ -72,18 +105,21 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result (default: show its start)")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         for parameter in inspect.signature(job).parameters:
-            if parameter in _OPTIONS:
-                flag = "--" + parameter.replace("_", "-")
-                command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[parameter])
+            for setting, details in _flags(parameter).items():
+                flag = "--" + setting.replace("_", "-")
+                command.add_argument(flag, default=argparse.SUPPRESS, **details)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the arguments, run the job, and write or show its result."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Parse the arguments, run one of the ``jobs``, and write or show its result."""
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job = jobs[options.pop("job")]
     output, file_format = options.pop("output"), options.pop("format")
+    for parameter, (kind, settings) in _GROUPS.items():
+        if given := {name: options.pop(name) for name in settings if name in options}:
+            options[parameter] = kind(**given)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)

@@ -61,10 +61,14 @@ def store_features(panel: DataFrame, metrics: Sequence[str], warehouse: Warehous
     The table is partitioned by split, so its ``split=train`` and ``split=test`` folders can be
     read as sets of their own without a second copy of the rows.
     """
+    rows = daily_features(panel, metrics)
+    return warehouse.overwrite(feature_table(metrics), rows, partition_by=["split"])
+
+
+def daily_features(panel: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The rows that have all ``metrics`` and all ten features, with their ``split``."""
     complete = with_features(panel, DAILY_FEATURES).where(all_known([*metrics, *DAILY_FEATURES]))
-    return warehouse.overwrite(
-        feature_table(metrics), DAILY_SPLIT.label(complete), partition_by=["split"]
-    )
+    return DAILY_SPLIT.label(complete)
 
 
 def crisis_features_three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:

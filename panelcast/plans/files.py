@@ -1,12 +1,19 @@
 """Jobs that read and write the panel as CSV."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelcast.columns import KEYS
+from panelcast.columns import KEYS, METRICS
+from panelcast.errors import MissingInputError
+from panelcast.models.trees import Forest
 from panelcast.operators.ordering import with_position
+from panelcast.plans import cleaning, features
 from panelcast.reporting import Tally, report
-from panelcast.sources import csv_files
-from panelcast.sources.panel import read_panel
+from panelcast.session import checkpoint
+from panelcast.sources import csv_files, folders, tables
+from panelcast.sources.panel import MERGED_METRICS, read_panel, with_mean_rate
 from panelcast.sources.tables import KEY_COLUMNS, PANEL_COLUMNS, PANEL_CSV_LINES, Table
 from panelcast.sources.warehouse import Warehouse
 
@@ -19,17 +26,59 @@ PANEL_EXPORT = Table(
     "panel_csv", KEY_COLUMNS | {"row_index": "bigint"} | PANEL_COLUMNS, made_by="export_sorted_csv"
 )
 
+REJECTED_FILE_LINES = Table(
+    "rejected_file_lines",
+    dict.fromkeys(["file_name", "file_path", "line", "reason"], "string"),
+    made_by="prepare_features_from_csv",
+)
+CLEAN_CSV = Table("clean_panel_csv", cleaning.CLEAN_PANEL.columns, "prepare_features_from_csv")
+FEATURES_CSV = Table(
+    "features_csv", features.feature_table(MERGED_METRICS).columns, "prepare_features_from_csv"
+)
+SPLIT_CSV = {split: replace(FEATURES_CSV, name=f"{split}_csv") for split in ("train", "test")}
+
 
 def read_panel_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Read the archived CSV lines as panel rows, and store the malformed ones with their reason."""
-    lines = csv_files.classify_panel_lines(PANEL_CSV_LINES.read(spark, data_dir))
-    verdicts = Tally.of_values("verdict", ["accepted", "rejected", "skipped"])
-    rejected = verdicts.watch(lines).where("verdict = 'rejected'")
-    Warehouse(spark, warehouse_dir).overwrite(REJECTED_LINES, rejected)
-    report("csv_lines", **verdicts.counts())
-    return csv_files.accepted_panel_rows(lines, "file_name")
+    lines = PANEL_CSV_LINES.read(spark, data_dir)
+    return _accept_lines(lines, Warehouse(spark, warehouse_dir), REJECTED_LINES)
+
+
+def prepare_features_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    panel_dir: str | None = None,
+    rates_dir: str | None = None,
+    forest: Forest = Forest(),
+) -> DataFrame:
+    """Run the cleaning and feature stages from folders of CSV files, and hand on CSV files.
+
+    The folders are ``panel`` and ``exchange_rates`` under ``data_dir`` unless others are named.
+    Repeated panel rows count once, and other rows of the same country and year are averaged. The
+    clean panel, the features, and the train and test sets are each stored as CSV with headers.
+    """
+    panel_dir = panel_dir or f"{data_dir}/panel"
+    rates_dir = rates_dir or f"{data_dir}/exchange_rates"
+    for path in (panel_dir, rates_dir):
+        if not folders.exists(spark, path):
+            raise MissingInputError(path, "the upload of the CSV files")
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    rows = _accept_lines(csv_files.read_lines(spark, panel_dir), warehouse, REJECTED_FILE_LINES)
+    means = [F.avg(metric).alias(metric) for metric in METRICS]
+    panel = rows.select(*PANEL_COLUMNS).distinct().groupBy(*KEYS).agg(*means)
+    rates = csv_files.read_folder(spark, rates_dir, tables.EXCHANGE_RATES)
+
+    clean = cleaning.clean(checkpoint(with_mean_rate(panel, rates)), forest)
+    csv_files.write_csv(warehouse, CLEAN_CSV, clean)
+    featured = checkpoint(features.daily_features(clean, MERGED_METRICS))
+    csv_files.write_csv(warehouse, FEATURES_CSV, featured)
+    for split, table in SPLIT_CSV.items():
+        csv_files.write_csv(warehouse, table, featured.where(F.col("split") == split))
+    return csv_files.read_csv(warehouse, FEATURES_CSV)
 
 
 def export_sorted_csv(
@@ -43,3 +92,11 @@ def export_sorted_csv(
     ordered = with_position(read_panel(spark, data_dir), KEYS, "row_index")
     report("csv_export", folder=csv_files.write_csv(warehouse, PANEL_EXPORT, ordered))
     return csv_files.read_csv(warehouse, PANEL_EXPORT)
+
+
+def _accept_lines(lines: DataFrame, warehouse: Warehouse, rejects: Table) -> DataFrame:
+    classified = csv_files.classify_panel_lines(lines)
+    verdicts = Tally.of_values("verdict", ["accepted", "rejected", "skipped"])
+    warehouse.overwrite(rejects, verdicts.watch(classified).where("verdict = 'rejected'"))
+    report("csv_lines", **verdicts.counts())
+    return csv_files.accepted_panel_rows(classified, "file_name")

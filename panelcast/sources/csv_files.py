@@ -7,9 +7,12 @@ from panelcast.columns import METRICS
 from panelcast.functions.scalars import finite
 from panelcast.functions.text import DECIMAL_PATTERN
 from panelcast.hints import with_costly_columns
+from panelcast.sources import folders
 from panelcast.sources.tables import PANEL_COLUMNS, Table
 from panelcast.sources.warehouse import Warehouse
 
+MANIFEST = "manifest.txt"
+
 # RFC 4180 quoting, with white space kept as part of a field.
 DIALECT = {
     "header": "true",
@@ -30,23 +33,35 @@ _GOOD_LINE = rf"^(?!{_NO_COUNTRY}){_FIELD},{_YEAR_FIELD}(?:,{_NUMBER_FIELD}){{{l
 
 
 def write_csv(warehouse: Warehouse, table: Table, rows: DataFrame) -> str:
-    """Replace the table by one CSV file per partition of ``rows``; return the files' folder."""
-    writer = rows.select(*table.columns).write.options(**DIALECT)
-    return warehouse.versions(table).replace(writer.csv).path
+    """Replace the table by one CSV file per partition of ``rows``; return the files' folder.
+
+    For readers outside this library, the file ``MANIFEST`` in the table's own folder lists the
+    current files in order, one path per line.
+    """
+    spark, versions = warehouse.spark, warehouse.versions(table)
+    folder = versions.replace(rows.select(*table.columns).write.options(**DIALECT).csv).path
+    files = [name for name in folders.child_names(spark, folder) if name.endswith(".csv")]
+    listing = "".join(f"{folder}/{name}\n" for name in files)
+    folders.write_text(spark, f"{versions.path}/{MANIFEST}", listing)
+    return folder
 
 
 def read_csv(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Read what ``write_csv`` last stored. A damaged line fails the job."""
+    """Read what ``write_csv`` last stored."""
+    return read_folder(warehouse.spark, warehouse.current(table).path, table)
+
+
+def read_folder(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read CSV files that have a header and the table's columns. A damaged line fails the job."""
     # An empty field is null either way; this mark only keeps a quoted empty text from being so.
-    reader = warehouse.spark.read.schema(table.schema).options(**DIALECT, nullValue="\0null")
-    return reader.csv(warehouse.current(table).path, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(table.schema).options(**DIALECT, nullValue="\0null")
+    return reader.csv(path, multiLine=True, mode="FAILFAST")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``line`` of text files, as ``classify_panel_lines`` takes them."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
+    """The ``line`` of all text files under ``path``, with their ``file_name`` and ``file_path``."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select("_metadata.file_name", "_metadata.file_path", F.col("value").alias("line"))
 
 
 def classify_panel_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from panelcast.cli import all_jobs, main
+from panelcast.models.selection import Thresholds
 from panelcast.session import shared_folder
+from panelcast.streaming.runner import Pace
 
 
 def test_help_lists_every_job(capsys):
@@ -30,6 +32,17 @@ def test_a_job_runs_with_its_options(spark, tiny_dir, tmp_path, file_format):
     assert written.columns == ["country", "year", "gdp", "log_gdp"]
 
 
+def test_settings_reach_the_job(spark):
+    def job(spark, data_dir, target=None, window=None, thresholds=None, pace=None):
+        """Note the settings."""
+        given.extend([target, window, thresholds, pace])
+
+    given = []
+    options = "--target fdi --window 3 --max-correlation 0.5 --files-per-batch 2 --buckets 7"
+    main(["job", "folder", *options.split()], {"job": job})
+    assert given == ["fdi", 3, Thresholds(max_correlation=0.5), Pace(files_per_batch=2, buckets=7)]
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="Run ingest_indicator_panel first"):
         main(["crisis_flags", str(tmp_path)])

@@ -8,8 +8,9 @@ import pytest
 
 from panelcast.columns import FORECAST_TARGETS, GDP_PREDICTORS, KEYS, METRICS
 from panelcast.errors import NoDataError
+from panelcast.models.selection import Thresholds
 from panelcast.models.training import best_step
-from panelcast.plans import backtests, cleaning, cleaning_sql, forecasts, selection
+from panelcast.plans import backtests, cleaning, cleaning_sql, forecasts, outlooks, selection
 from panelcast.sources.tables import COUNTRY_PANEL, EXCHANGE_RATES
 from panelcast.sources.warehouse import Warehouse
 from tests.support import (
@@ -267,9 +268,41 @@ def test_every_request_is_answered_once(spark, data_dir):
     assert (answers[ok].groupby("country").forecast_gdp.nunique() == 1).all()
 
 
-def test_a_panel_too_short_for_any_window_fails_clearly(spark, tmp_path):
-    rows = [{"country": "A", "year": year} | dict.fromkeys(METRICS, 1.0) for year in (2018, 2019)]
-    data_dir = land(tmp_path, COUNTRY_PANEL, rows)
+def _land_years(data_dir, **years):
+    ones = dict.fromkeys(METRICS, 1.0)
+    rows = [{"country": name, "year": year} | ones for name in years for year in years[name]]
+    return land(data_dir, COUNTRY_PANEL, rows)
+
+
+def test_a_forecast_that_is_due_without_any_training_window_fails_clearly(spark, tmp_path):
+    data_dir = _land_years(tmp_path, A=range(2018, 2025))
     for job in (forecasts.train_and_forecast_gdp, backtests.forest_forecast):
         with pytest.raises(NoDataError, match="no training windows"):
             job(spark, data_dir)
+
+
+def test_statuses_need_no_model(spark, tmp_path):
+    data_dir = _land_years(tmp_path, A=range(2019, 2026), B=[2018, 2019])
+    for job in (forecasts.train_and_forecast_gdp, outlooks.next_year_country_outlook):
+        found = rows_of(job(spark, data_dir), "country", "status", "last_year", "forecast_year")
+        assert set(found) == {("A", "unknown", 2025, None), ("B", "too_short", 2019, None)}
+
+
+def test_target_and_thresholds_of_the_selection_can_be_chosen(spark, planted_dir, reported):
+    thresholds = Thresholds(min_variance=6, max_correlation=1.0, min_importance=0.3)
+    long = selection.select_and_scale_features(
+        spark, planted_dir, boosting=QUICK_BOOSTING, target="gov_debt", thresholds=thresholds
+    )
+    (chosen,) = reported("feature_selection")
+    assert (chosen["selected"], chosen["unimportant"]) == (["imports"], ["gdp"])
+    assert rows_of(long.select("feature").distinct()) == [("gov_debt",), ("imports",)]
+
+
+def test_target_and_window_of_the_forecast_can_be_chosen(spark, economies_dir, reported):
+    job = forecasts.train_and_forecast_gdp
+    found = to_pandas(job(spark, economies_dir, target="population", window=3), ["country"])
+    rows = load_panel(economies_dir).dropna()
+    ratios = found.forecast_population / rows.groupby("country").population.last().to_numpy()
+    assert 0.8 < ratios.median() < 1.25
+    windows = {row["split"]: row["windows"] for row in reported("windows")[0]["per_split"]}
+    assert windows["train"] == (expected_outlook(rows).train_rows - 3).clip(0).sum()

@@ -148,12 +148,14 @@ def test_csv_files_can_be_read_where_they_lie(spark, tmp_path):
 
 
 def test_an_export_is_sorted_by_file_and_replaces_the_last(
-    spark, tiny_dir, awkward_dir, warehouse_dir, reported
+    spark, tiny_dir, awkward_dir, warehouse_dir
 ):
     files.export_sorted_csv(spark, tiny_dir, warehouse_dir)
     files.export_sorted_csv(spark, awkward_dir, warehouse_dir)
 
-    parts = sorted(Path(reported("csv_export")[-1]["folder"]).glob("*.csv"))
+    manifest = Path(warehouse_dir, files.PANEL_EXPORT.name, csv_files.MANIFEST)
+    parts = list(map(Path, manifest.read_text().splitlines()))
+    assert parts == sorted(parts[0].parent.glob("*.csv"))
     keys = []
     for part in parts:
         with part.open(encoding="utf-8", newline="") as text:
