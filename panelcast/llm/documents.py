@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import checkpoint
 from panelcast.tasks import per_batch
 
 # A frequent key holds at least one in so many rows, so there are at most so many of them.
@@ -57,7 +58,9 @@ def keep_documents(docs: DataFrame, identities: DataFrame) -> DataFrame:
 def frequent_keys(keys: DataFrame, rows: int, at_least: int = 2) -> DataFrame:
     """The keys that could overload a task, marked ``frequent``; ``keys`` has ``rows`` rows.
 
-    There are never more than 100,000, whatever the data, so they come ready to broadcast.
+    There are never more than 100,000, whatever the data, so they come ready to broadcast. They
+    are stored, or a join would push a null check down to ``keys`` and compute them twice.
     """
     often = F.count("*") >= max(at_least, rows / _MAX_FREQUENT_KEYS)
-    return F.broadcast(keys.groupBy(*keys.columns).agg(often.alias("frequent")).where("frequent"))
+    counted = keys.groupBy(*keys.columns).agg(often.alias("frequent"))
+    return F.broadcast(checkpoint(counted.where("frequent")))
