@@ -21,9 +21,9 @@ def text_of(column: Column | str = "text") -> Column:
 
 def identity() -> Column:
     """Tells documents apart even where ids are null or repeated: the id and a hash of the text."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")
-    )
+    # This is also its type once stored. A join that had to cast it would shuffle the rows again.
+    both = F.struct("doc_id", F.xxhash64(text_of()))
+    return both.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def per_text(compute: Callable[[str], Any], data_type: str, column: Column | str) -> Column:
