@@ -36,7 +36,11 @@ class SampleBound:
 
             texts = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
             fitting = texts.where(F.octet_length("text") <= budget)
-            single = fitting.groupBy("rank", "doc_id", "label").agg(F.max("text").alias("text"))
-            so_far = F.sum(F.octet_length("text")).over(Window.orderBy("rank", "doc_id"))
-            sample = single.withColumn("so_far", so_far).where(F.col("so_far") <= budget)
+            by_id = fitting.groupBy("rank", "doc_id", "label")
+            single = scratch.stage(by_id.agg(F.max("text").alias("text")))
+
+            sizes = single.select("rank", "doc_id", F.octet_length("text").alias("size"))
+            so_far = F.sum("size").over(Window.orderBy("rank", "doc_id"))
+            within = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= budget)
+            sample = single.join(F.broadcast(within), "doc_id", "left_semi")
             return sample.select("doc_id", "label", "text").toArrow().sort_by("doc_id")
