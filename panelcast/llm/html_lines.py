@@ -59,6 +59,7 @@ class Line:
     tags: int
     links: int
     link_chars: int
+    in_article: bool
     element: Element
 
 
@@ -140,7 +141,9 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._tags, self._links, self._link_chars, self._open[-1]))
+            counts = self._tags, self._links, self._link_chars
+            in_article = self._open_tags["article"] + self._open_tags["main"] > 0
+            self.lines.append(Line(text, *counts, in_article, self._open[-1]))
             self._tags = 0
         self._parts.clear()
         self._links = self._link_chars = 0

@@ -21,11 +21,15 @@ _KERNEL /= _KERNEL.sum()
 
 _MOSTLY_LINKS = 0.7
 
+# Text in an article or main element counts so many times, so that a long notice cannot win.
+_ARTICLE_WEIGHT = 8
+
 
 def tag_ratios(lines: Sequence[Line]) -> np.ndarray:
     """Characters per tag. Links, and what is declared a menu, advert or the like, count as none."""
     own_chars = [0 if line.element.muted_by else len(line.text) - line.link_chars for line in lines]
-    return np.maximum(own_chars, 0) / np.maximum([line.tags for line in lines], 1)
+    weights = np.where([line.in_article for line in lines], _ARTICLE_WEIGHT, 1)
+    return weights * np.maximum(own_chars, 0) / np.maximum([line.tags for line in lines], 1)
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:

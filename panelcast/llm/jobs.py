@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.hints import on_all_cores
 from panelcast.llm import exact_dedup, html_text, line_dedup, quality, simhash
+from panelcast.llm.digests import Digester
 from panelcast.llm.language import LanguageModel
 from panelcast.llm.mixing import Mixture, word_count
 from panelcast.llm.packing import Packer
@@ -138,7 +139,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), language, "found.score")
 
 
+def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a similarity digest, by which edited copies can be recognised."""
+    docs = _documents(spark, data_dir)
+    return docs.select("doc_id", Digester.fit(docs).digests("text")[0].alias("digest"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, holding a third of the labels out."""
     model, measured = learn_quality(spark, data_dir)
     return _decisions(measured.withColumn("score", model.score("statistics")), _in_fold(1, 3))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_main_texts,
+        document_languages,
+        quality_scores,
+        toxicity_scores,
+        document_digests,
+        exact_duplicate_documents,
+        near_duplicate_documents,
+        deduplicated_lines,
+        source_mix,
+        packed_pieces,
+    )
+}

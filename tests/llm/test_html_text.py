@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from panelcast.cli import main
 from panelcast.llm import html_text, jobs
 from panelcast.llm.html_lines import read_lines
 from panelcast.llm.html_text import extract
@@ -52,6 +53,11 @@ def test_exactly_the_article_is_found(layout):
     assert extract(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+def test_a_short_article_wins_over_a_longer_notice_that_nothing_marks():
+    page = f"<div>{NOISE}</div><article><p>{prose(5, 20)}</p></article><div>{NOISE}</div>"
+    assert extract(page) == prose(5, 20)
+
+
 def test_references_are_decoded_once_and_inline_markup_joins_up():
     page = "<article><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600;&nbsp; <b>b</b>old &amp;amp; </p>"
     page += '<p><a href="/">A cited work</a></p><ul><li>one<li>two</ul>'
@@ -96,6 +102,11 @@ def test_the_job_returns_the_article_of_every_page(spark, small_dir):
     assert (found.n_chars == found.text.str.len()).all()
 
 
+def test_a_corpus_job_runs_from_the_command_line(spark, tiny_dir, tmp_path):
+    main(["page_main_texts", tiny_dir, "--output", str(tmp_path / "texts")], jobs.JOBS)
+    assert pd.read_parquet(tmp_path / "texts").n_chars.min() > 0
+
+
 def test_odd_pages_and_empty_tables(spark, tmp_path):
     assert not jobs.page_main_texts(spark, land(tmp_path, jobs.PAGES, [])).collect()
     pages = [{}, {"html": ""}, {"html": MENU}, *[{"page_id": 1, "html": "just 😀"}] * 2]
