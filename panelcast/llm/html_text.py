@@ -86,10 +86,10 @@ def _wrapper(line: Line) -> Element:
 
 
 def _article_region(lines: Sequence[Line], content: Sequence[int], ratios: np.ndarray) -> slice:
-    """Widen the strongest region of content lines to the element that holds it."""
+    """Widen the region of content lines that has the most text to the element that holds it."""
     strength = Counter()
     for number in content:
-        strength[_wrapper(lines[number])] += ratios[number]
+        strength[_wrapper(lines[number])] += ratios[number] * max(lines[number].tags, 1)
     best = max(strength, key=strength.get)
 
     for element in _outwards(best):
