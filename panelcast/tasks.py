@@ -21,7 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, unless it was itself loaded from an archive."""
-    library = Path(__file__).parents[1]
+    library = Path(__file__).parent
     path = f"{shared_folder(spark)}/{library.name}-for-tasks.zip"
     file_system, location = folders.locate(spark, path)
     if not library.is_dir() or file_system.exists(location):

@@ -78,9 +78,9 @@ def test_early_stopping_goes_by_the_real_validation_error_crashes_included(
 
 def test_forests_fill_masked_cells_far_better_than_a_constant(spark, tmp_path):
     truth = _noise(30, seed=7).assign(exchange_rate=1.0)
-    drivers = ["gdp", "population", "fdi", "gov_debt", "inflation"]
+    causes = ["gdp", "population", "fdi", "gov_debt", "inflation"]
     targets = list(cleaning.FOREST_TARGETS)
-    truth[targets] = 10 * truth[drivers].to_numpy()
+    truth[targets] = 10 * truth[causes].to_numpy()
     masked = truth.copy()
     for number, target in enumerate(targets):
         masked.loc[masked.country.isin([str(number), "9"]), target] = np.nan
