@@ -36,8 +36,11 @@ _STEM_FACTORS = np.array(
     np.uint64,
 )
 
-_ROW_BITS = 19
-_EMBEDDING_ROWS = 2**_ROW_BITS
+# Each hash of a word, and each stem, has its own part of the embedding table. The parts put their
+# evidence into these components, so that filters can weigh a word apart from its stems.
+_EVIDENCE_COMPONENTS = np.array([0, 0, 1, 2, 3])
+_ROWS_PER_PART = 100_003
+_EMBEDDING_ROWS = _ROWS_PER_PART * len(_EVIDENCE_COMPONENTS)
 _EMBEDDING_SIZE = 8
 _FILTER_WIDTHS = (1, 2, 3)
 _WINDOW_WORDS = 32
@@ -59,8 +62,9 @@ def _word_windows(text: str) -> np.ndarray:
     whole = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     letters = np.array(words, f"U{len(_STEM_FACTORS)}").view(np.uint32)
     stems = letters.reshape(-1, len(_STEM_FACTORS)) @ _STEM_FACTORS
-    rows = np.column_stack([whole, whole << _ROW_BITS, stems]) >> 64 - _ROW_BITS
-    return cut_windows(rows.astype(np.int32), _WINDOW_WORDS, max(_FILTER_WIDTHS) - 1)
+    rows = (np.column_stack([whole, whole >> 32, stems]) % _ROWS_PER_PART).astype(np.int32)
+    rows += np.arange(0, _EMBEDDING_ROWS, _ROWS_PER_PART)
+    return cut_windows(rows, _WINDOW_WORDS, max(_FILTER_WIDTHS) - 1)
 
 
 def _letter_profile(text: str) -> np.ndarray:
@@ -87,7 +91,7 @@ class _Evidence:
     """For each embedding row, the smoothed log odds ratio of its being in a toxic text.
 
     Max pooling passes a gradient to one word per filter, so from a random start the network would
-    need many more labels to stumble on the few words that matter. The first component of every
+    need many more labels to stumble on the few words that matter. One component of every
     embedding is therefore this count-based evidence; the others are learned.
     """
 
@@ -145,16 +149,19 @@ class ToxicityNetwork:
         evidence = _Evidence(examples, labels)
         by_class = [np.flatnonzero(labels == label) for label in (0, 1)]
 
+        def set_evidence(rows: np.ndarray, values: np.ndarray) -> None:
+            network.embeddings[rows, _EVIDENCE_COMPONENTS[rows // _ROWS_PER_PART]] = values
+
         def batches(count: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
             for _ in range(count):
                 chosen = np.ravel([random.choice(own, _TEXTS_PER_STEP // 2) for own in by_class])
-                rows, unbiased = evidence.apart_from(chosen)
-                network.embeddings[rows, 0] = unbiased
+                set_evidence(*evidence.apart_from(chosen))
                 yield [examples[text] for text in chosen], labels[chosen]
 
         network.train(batches(steps - steps // 5), rate=0.02, embedding_rate=0.002)
         network.train(batches(steps // 5), rate=0.002, embedding_rate=0.002)
-        network.embeddings[:, 0] = evidence.of_rows(np.arange(_EMBEDDING_ROWS))
+        all_rows = np.arange(_EMBEDDING_ROWS)
+        set_evidence(all_rows, evidence.of_rows(all_rows))
         profiles = np.array(list(map(_letter_profile, texts)))
         return cls(network, _cluster_languages(profiles, languages, random))
 
