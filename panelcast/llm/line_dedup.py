@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus, without Python."""
 
-import string
+from string import whitespace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import with_root
@@ -23,7 +23,7 @@ def drop_similar_lines(docs: DataFrame, similarity: MinHash = MinHash()) -> Data
     """
     numbered = F.posexplode(F.split(text_of(), "\n")).alias("number", "line")
     lines = docs.select(identity().alias("identity"), "text").select("identity", numbered)
-    lines = lines.withColumn("text", F.btrim("line", F.lit(string.whitespace)))
+    lines = lines.withColumn("text", _stripped(F.col("line")))
     own_place = F.xxhash64("identity", "number")
     node = F.when(F.col("text") == "", own_place).otherwise(F.xxhash64("text"))
     lines = lines.withColumn("node", node)
@@ -48,3 +48,9 @@ def drop_similar_lines(docs: DataFrame, similarity: MinHash = MinHash()) -> Data
         .withField("lines_removed", F.size("lines") - F.size("kept"))
     )
     return parts.select(row.alias("row")).select("row.*")
+
+
+def _stripped(line: Column) -> Column:
+    """The line without white space around it. Spark's trimming scans it all, so look first."""
+    blank_ends = [at(blank) for at in (line.startswith, line.endswith) for blank in whitespace]
+    return F.when(F.greatest(*blank_ends), F.btrim(line, F.lit(whitespace))).otherwise(line)
