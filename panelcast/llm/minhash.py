@@ -7,10 +7,13 @@ pair is only looked at while its two texts are still apart.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.literals import constant
 from panelcast.hints import with_costly_columns
 from panelcast.llm.components import find_roots, with_root
 from panelcast.llm.documents import frequent_keys
@@ -21,6 +24,7 @@ from panelcast.session import shuffle_partitions
 _SPOTTING_SHARE = 0.02
 _SPOTTED_AT_LEAST = 4
 
+_HASHES = 2**62
 _MEMBERS_PER_BLOCK = 256
 _PARITY_WORDS = 16
 
@@ -29,8 +33,9 @@ _PARITY_WORDS = 16
 class MinHash:
     """Links texts whose sets of ``shingle_chars`` characters reach the Jaccard ``threshold``.
 
-    With the default banding, a pair at 0.8 is a candidate with probability 0.9998. A bucket with
-    more than ``crowded_above`` unsettled texts is thinned out by further pivots before pairing.
+    With the default banding, a pair at 0.8 is a candidate with probability 0.9998, or about 0.98
+    for the shortest texts. A bucket with more than ``crowded_above`` unsettled texts is thinned out
+    by further pivots before pairing.
     """
 
     threshold: float = 0.8
@@ -39,6 +44,10 @@ class MinHash:
     rows: int = 4
     crowded_above: int = 1_000
 
+    def __post_init__(self):
+        if not (0 < self.bands * self.rows <= 64 and self.rows in (1, 2, 4, 8)):
+            raise ValueError("A signature has at most 64 bins, in bands of 1, 2, 4 or 8.")
+
     def find_roots(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """The ``root`` of every linked ``node``. A node's ``text`` may come in many rows."""
         # A text that is shorter than a shingle can only be like itself.
@@ -65,32 +74,64 @@ class MinHash:
     def band_keys(self, texts: DataFrame) -> DataFrame:
         """One row per ``node`` and band, with the ``bucket`` that its signature gives there.
 
-        A shingle's hash picks one bin of the signature, which keeps its least hash. An empty bin
-        borrows from the same row of another band. If ``texts`` is partitioned by node, all this
-        happens without a shuffle.
+        An empty bin borrows from the next filled one. The bins of a band are scattered, so that
+        even the bands of a short text differ. If ``texts`` is partitioned by node, nothing is
+        shuffled.
         """
-        # Four bytes for each character let a shingle be cut out without scanning the text.
-        last_start = F.length("text") - self.shingle_chars
+        bins = self.bands * self.rows
+        scattered = Random(0).sample(range(bins), bins)
+        keys = self._signatures(texts).withColumn("band", F.explode(F.lit(list(range(self.bands)))))
+
+        values = []
+        for row in range(self.rows):
+            onwards = constant([-(2**at) for at in scattered[row :: self.rows]], "array<bigint>")
+            ahead = F.col("filled").bitwiseAND(F.get(onwards, "band"))
+            keys = keys.withColumn("donors", F.when(ahead != 0, ahead).otherwise(F.col("filled")))
+            keys = keys.withColumn(donor := f"bin{row}", _lowest_bit(F.col("donors")))
+            place = f"packed[{donor} div {self.rows}], {donor} % {self.rows} * {self._width}"
+            values.append(F.expr(f"shiftleft(shiftright({place}) & {self._field}, 6) | {donor}"))
+        return keys.select("node", F.xxhash64("band", *values).alias("bucket"))
+
+    def _signatures(self, texts: DataFrame) -> DataFrame:
+        """A shingle's hash picks one bin of its text's signature, which keeps the least hash."""
+        # Four bytes for each character let a shingle be cut out without scanning the text. What is
+        # done per shingle avoids + and *, whose overflow checks are costly.
+        last_start = 4 * (F.length("text") - self.shingle_chars) + 1
         wide = texts.select("node", F.encode("text", "UTF-32").alias("wide"), last_start.alias("n"))
-        starts = wide.withColumn("start", F.explode(F.sequence(F.lit(0), "n")))
-        shingle = F.substring("wide", 4 * F.col("start") + 1, 4 * self.shingle_chars)
-        hashed = starts.select("node", F.xxhash64(shingle).alias("hash"))
-        binned = hashed.withColumn("bin", F.col("hash").bitwiseAND(0xFFFFFF).cast("int"))
-
-        rows, bands = range(self.rows), range(self.bands)
-        band_of_bin = (F.shiftright("bin", 12) % self.bands).alias("band")
-        minima = binned.groupBy("node", band_of_bin).agg(
-            *[_least("hash", F.col("bin") % self.rows == row).alias(f"row{row}") for row in rows]
+        starts = wide.withColumn("start", F.explode(F.sequence(F.lit(1), "n", F.lit(4))))
+        shingle = F.substring("wide", F.col("start"), 4 * self.shingle_chars)
+        hashed = starts.select("node", F.shiftrightunsigned(F.xxhash64(shingle), 2).alias("hash"))
+
+        # The low bits pick the band and the high bits the row. Flipping those brings each row's
+        # stretch of hashes to the front in turn, so its minimum needs no condition.
+        rows, bands, stretch = range(self.rows), range(self.bands), _HASHES // self.rows
+        flipped = [F.min(F.col("hash").bitwiseXOR(row * stretch)) for row in rows]
+        band = F.col("hash").bitwiseAND(0xFFFFFF).cast("int") % self.bands
+        minima = hashed.groupBy("node", band.alias("band")).agg(
+            *[F.when(flipped[row] < stretch, flipped[row]).alias(f"row{row}") for row in rows]
+        )
+
+        # Minima are packed several to a number, and one more number says which bins are filled. A
+        # column for every bin would make Spark generate far slower code.
+        fields = [F.shiftleft(F.lit(self._field).cast("bigint"), self._width * row) for row in rows]
+        packed = [F.xxhash64(f"row{row}").bitwiseAND(fields[row]) for row in rows]
+        filled = [F.shiftleft(F.isnotnull(f"row{row}").cast("bigint"), row) for row in rows]
+        combined = minima.withColumns(
+            {"packed": reduce(Column.bitwiseOR, packed), "filled": reduce(Column.bitwiseOR, filled)}
+        )
+        own = [F.when(F.col("band") == band, F.col("packed")).otherwise(0) for band in bands]
+        return combined.groupBy("node").agg(
+            F.array(*map(F.bit_or, own)).alias("packed"),
+            F.expr(f"bit_or(shiftleft(filled, band * {self.rows}))").alias("filled"),
         )
-        rings = [F.array(*[_least(f"row{r}", F.col("band") == b) for b in bands]) for r in rows]
-        signatures = minima.groupBy("node").agg(*[rings[row].alias(f"row{row}") for row in rows])
 
-        def densified(row: int) -> Column:
-            donors = [F.pmod(F.col("band") + (-1) ** row * step, self.bands) for step in bands]
-            return F.coalesce(*[F.get(f"row{row}", donor) for donor in donors])
+    @property
+    def _width(self) -> int:
+        return min(64 // self.rows, 32)
 
-        each_band = signatures.withColumn("band", F.explode(F.lit(list(bands))))
-        return each_band.select("node", F.xxhash64("band", *map(densified, rows)).alias("bucket"))
+    @property
+    def _field(self) -> int:
+        return 2**self._width - 1
 
     def _sharing(self, keys: DataFrame) -> DataFrame:
         """The rows of buckets with several texts. ``centrality`` sums a text's bucket sizes."""
@@ -151,8 +192,9 @@ class MinHash:
         return pairs.select(*ends).distinct()
 
 
-def _least(column: str, condition: Column) -> Column:
-    return F.min(F.when(condition, F.col(column)))
+def _lowest_bit(bits: Column) -> Column:
+    """The place of the lowest set bit. The sign is masked off so that nothing overflows."""
+    return F.bit_count(F.bitwise_not(bits).bitwiseAND(bits.bitwiseAND(2**63 - 1) - 1))
 
 
 def _to_pivots(members: DataFrame, scratch: Scratch) -> DataFrame:

@@ -54,8 +54,8 @@ def test_the_first_line_of_each_component_stays(spark, no_broadcast, plans_behin
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans_behind(result))
 
 
-@pytest.mark.parametrize("length", [44, 98, 440])
-def test_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, length):
+@pytest.mark.parametrize(("length", "at_least"), [(17, 480), (44, 495), (98, 499), (440, 499)])
+def test_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, length, at_least):
     shift = (length - 8) // 9
     texts = [prose(seed, 120) for seed in range(500)]
     pairs = [(text[:length], text[shift : shift + length]) for text in texts]
@@ -66,7 +66,7 @@ def test_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, length)
     buckets = keys.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     met = set(rows_of(buckets.where("a < b"), "a", "b"))
     assert met <= {(2 * n, 2 * n + 1) for n in range(500)}
-    assert len(met) >= 495
+    assert len(met) >= at_least
 
 
 def test_odd_rows_keep_their_other_columns(odd_docs):
