@@ -55,8 +55,9 @@ class MinHash:
         with Scratch(texts.sparkSession) as banding:
             members = scratch.stage(self._sharing(banding.stage(self.band_keys(distinct))))
         candidates = scratch.stage(distinct.join(members, "node", "left_semi"))
+        sketched = scratch.stage(self._sketched(candidates))
 
-        links, crowd_before = self._verify(_to_pivots(members, scratch), candidates), None
+        links, crowd_before = self._verify(_to_pivots(members, scratch), sketched), None
         while True:
             roots = find_roots(links, scratch)
             links = roots.toDF("one", "other")
@@ -65,11 +66,11 @@ class MinHash:
             crowd_size = crowd.count()
             if not crowd_size or (crowd_before and crowd_size > 0.9 * crowd_before):
                 break
-            links = links.unionByName(self._verify(_to_pivots(crowd, scratch), candidates))
+            links = links.unionByName(self._verify(_to_pivots(crowd, scratch), sketched))
             crowd_before = crowd_size
 
-        remaining = self._plausible_pairs(contested, candidates, scratch)
-        return find_roots(links.unionByName(self._verify(remaining, candidates)), scratch)
+        remaining = self._remaining_pairs(contested, sketched, scratch)
+        return find_roots(links.unionByName(self._verify(remaining, sketched)), scratch)
 
     def band_keys(self, texts: DataFrame) -> DataFrame:
         """One row per ``node`` and band, with the ``bucket`` that its signature gives there.
@@ -148,48 +149,63 @@ class MinHash:
     def _shingles(self, text: str) -> Column:
         return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))."), 1)
 
-    def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def _sketched(self, texts: DataFrame) -> DataFrame:
+        """Add the number of distinct ``shingles``, and a ``parity`` in which each toggles a bit."""
+        distinct = F.array_distinct(self._shingles("text"))
+        shingles = texts.withColumn("shingle", F.explode_outer(distinct))
+        bits = shingles.select("node", F.pmod(F.hash("shingle"), 64 * _PARITY_WORDS).alias("bit"))
+        toggle, word = F.expr("shiftleft(1L, bit & 63)"), F.shiftright("bit", 6)
+        parity = [F.bit_xor(F.when(word == at, toggle).otherwise(0)) for at in range(_PARITY_WORDS)]
+        sketches = bits.groupBy("node").agg(
+            F.count("*").alias("shingles"), F.array(*parity).alias("parity")
+        )
+        return texts.join(sketches, "node")
+
+    def _plausible(self, a: Column, b: Column) -> Column:
+        """A cheap test that no similar pair fails (Sandes et al., "Bitmap filter", 2020).
+
+        Two texts differ in at least as many shingles as their parities differ in bits.
+        """
+        allowed = (a.shingles + b.shingles) * (1 - self.threshold) / (1 + self.threshold) + 1e-9
+        words = [a.parity[at].bitwiseXOR(b.parity[at]) for at in range(_PARITY_WORDS)]
+        differing = sum(F.bit_count(word).cast("double") for word in words)
+        return (F.abs(a.shingles - b.shingles) <= allowed) & (differing <= allowed)
+
+    def _verify(self, pairs: DataFrame, sketched: DataFrame) -> DataFrame:
         """The pairs whose exact Jaccard similarity reaches the threshold."""
-        both = pairs.join(texts.toDF("other", "b"), "other")
-        both = both.join(texts.toDF("one", "a"), "one")
-        sets = both.withColumns({"a": self._shingles("a"), "b": self._shingles("b")})
-        jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-        measured = with_costly_columns(sets, {"jaccard": jaccard})
+        texts, a, b = sketched.select("node", F.struct("*")), F.col("a"), F.col("b")
+        both = pairs.join(texts.toDF("other", "b"), "other").join(texts.toDF("one", "a"), "one")
+        common = F.size(F.array_intersect(self._shingles("a.text"), self._shingles("b.text")))
+        counted = both.where(self._plausible(a, b)).select(
+            "one", "other", (a.shingles + b.shingles).alias("both"), common.alias("common")
+        )
+        common = F.col("common")
+        measured = with_costly_columns(counted, {"jaccard": common / (F.col("both") - common)})
         return measured.where(F.col("jaccard") >= self.threshold).select("one", "other")
 
-    def _plausible_pairs(
-        self, contested: DataFrame, texts: DataFrame, scratch: Scratch
+    def _remaining_pairs(
+        self, contested: DataFrame, sketched: DataFrame, scratch: Scratch
     ) -> DataFrame:
-        """The pairs across components of a bucket that a cheap, exact bound cannot rule out.
+        """The plausible pairs across the components of a bucket.
 
-        Each distinct shingle toggles one bit of a text's ``parity``. Two texts differ in at least
-        as many shingles as their parities differ in bits (Sandes et al., "Bitmap filter", 2020).
-        A bucket is cut into blocks, and only the texts outside its main component visit them.
+        A bucket is cut into blocks, and only the texts outside its main component visit them. A
+        pair is given once, by the first bucket that it shares.
         """
-        needed = texts.join(contested, "node", "left_semi")
-        shingles = needed.withColumn("shingle", F.explode(F.array_distinct(self._shingles("text"))))
-        bits = shingles.select("node", F.pmod(F.hash("shingle"), 64 * _PARITY_WORDS).alias("bit"))
-        toggle, words = F.expr("shiftleft(1L, bit % 64)"), range(_PARITY_WORDS)
-        toggles = [F.when(F.shiftright("bit", 6) == word, toggle).otherwise(0) for word in words]
-        sketches = bits.groupBy("node").agg(
-            F.count("*").alias("shingles"), F.array(*map(F.bit_xor, toggles)).alias("parity")
-        )
-
-        sketched = contested.join(scratch.stage(sketches), "node")
+        buckets = contested.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+        members = contested.join(scratch.stage(sketched.drop("text").join(buckets, "node")), "node")
         blocks = F.ceil(F.col("members") / _MEMBERS_PER_BLOCK)
-        text = F.struct("node", "root", "shingles", "parity")
-        hosts = sketched.select("bucket", F.pmod("node", blocks).alias("block"), text.alias("a"))
-        visitors = sketched.where("outside").select(
+        text = F.struct("node", "root", "outside", "buckets", "shingles", "parity")
+        hosts = members.select("bucket", F.pmod("node", blocks).alias("block"), text.alias("a"))
+        visitors = members.where("outside").select(
             "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), text.alias("b")
         )
 
         a, b = F.col("a"), F.col("b")
-        allowed = (a.shingles + b.shingles) * (1 - self.threshold) / (1 + self.threshold) + 1e-9
-        differing = sum(F.bit_count(a.parity[word].bitwiseXOR(b.parity[word])) for word in words)
-        plausible = (F.abs(a.shingles - b.shingles) <= allowed) & (differing <= allowed)
-        pairs = hosts.join(visitors, ["bucket", "block"]).where((a.root != b.root) & plausible)
-        ends = F.greatest(a.node, b.node).alias("one"), F.least(a.node, b.node).alias("other")
-        return pairs.select(*ends).distinct()
+        apart = (a.root != b.root) & (~a.outside | (a.node < b.node))
+        first_meeting = F.col("bucket") == F.array_min(F.array_intersect(a.buckets, b.buckets))
+        met = hosts.join(visitors, ["bucket", "block"])
+        pairs = met.where(apart & self._plausible(a, b) & first_meeting)
+        return pairs.select(b.node.alias("one"), a.node.alias("other"))
 
 
 def _lowest_bit(bits: Column) -> Column:
