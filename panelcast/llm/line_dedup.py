@@ -1,4 +1,4 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in the corpus, without Python."""
+"""Removing lines that repeat, exactly or nearly, anywhere in the corpus."""
 
 from string import whitespace
 
@@ -19,7 +19,8 @@ def drop_similar_lines(docs: DataFrame, similarity: MinHash = MinHash()) -> Data
     null id is smallest. Blank lines always stay. A document that loses every line, like one with
     a null text, is returned with an empty text. Of rows with the same id and text, one is returned.
 
-    Equal lines are recognised by a 64-bit hash, and only distinct lines are searched.
+    Equal lines are recognised by a 64-bit hash, and only distinct lines are searched. No Python
+    runs in the tasks unless ``similarity`` is the faster ``NumpyMinHash``.
     """
     numbered = F.posexplode(F.split(text_of(), "\n")).alias("number", "line")
     lines = docs.select(identity().alias("identity"), "text").select("identity", numbered)

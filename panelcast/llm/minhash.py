@@ -7,7 +7,7 @@ pair is only looked at while its two texts are still apart.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +26,9 @@ _SPOTTED_AT_LEAST = 4
 
 _HASHES = 2**62
 _MEMBERS_PER_BLOCK = 256
-_PARITY_WORDS = 16
+
+PARITY_BITS = 1_024
+_PARITY_WORDS = PARITY_BITS // 64
 
 
 @dataclass(frozen=True)
@@ -79,13 +81,11 @@ class MinHash:
         even the bands of a short text differ. If ``texts`` is partitioned by node, nothing is
         shuffled.
         """
-        bins = self.bands * self.rows
-        scattered = Random(0).sample(range(bins), bins)
         keys = self._signatures(texts).withColumn("band", F.explode(F.lit(list(range(self.bands)))))
 
         values = []
         for row in range(self.rows):
-            onwards = constant([-(2**at) for at in scattered[row :: self.rows]], "array<bigint>")
+            onwards = constant([-(2**at) for at in self._bins_of_rows[row]], "array<bigint>")
             ahead = F.col("filled").bitwiseAND(F.get(onwards, "band"))
             keys = keys.withColumn("donors", F.when(ahead != 0, ahead).otherwise(F.col("filled")))
             keys = keys.withColumn(donor := f"bin{row}", _lowest_bit(F.col("donors")))
@@ -93,6 +93,12 @@ class MinHash:
             values.append(F.expr(f"shiftleft(shiftright({place}) & {self._field}, 6) | {donor}"))
         return keys.select("node", F.xxhash64("band", *values).alias("bucket"))
 
+    @cached_property
+    def _bins_of_rows(self) -> list[list[int]]:
+        bins = self.bands * self.rows
+        scattered = Random(0).sample(range(bins), bins)
+        return [scattered[row :: self.rows] for row in range(self.rows)]
+
     def _signatures(self, texts: DataFrame) -> DataFrame:
         """A shingle's hash picks one bin of its text's signature, which keeps the least hash."""
         # Four bytes for each character let a shingle be cut out without scanning the text. What is
@@ -149,11 +155,14 @@ class MinHash:
     def _shingles(self, text: str) -> Column:
         return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))."), 1)
 
+    def _common_shingles(self, a: str, b: str) -> Column:
+        return F.size(F.array_intersect(self._shingles(a), self._shingles(b)))
+
     def _sketched(self, texts: DataFrame) -> DataFrame:
         """Add the number of distinct ``shingles``, and a ``parity`` in which each toggles a bit."""
         distinct = F.array_distinct(self._shingles("text"))
         shingles = texts.withColumn("shingle", F.explode_outer(distinct))
-        bits = shingles.select("node", F.pmod(F.hash("shingle"), 64 * _PARITY_WORDS).alias("bit"))
+        bits = shingles.select("node", F.pmod(F.hash("shingle"), PARITY_BITS).alias("bit"))
         toggle, word = F.expr("shiftleft(1L, bit & 63)"), F.shiftright("bit", 6)
         parity = [F.bit_xor(F.when(word == at, toggle).otherwise(0)) for at in range(_PARITY_WORDS)]
         sketches = bits.groupBy("node").agg(
@@ -175,7 +184,7 @@ class MinHash:
         """The pairs whose exact Jaccard similarity reaches the threshold."""
         texts, a, b = sketched.select("node", F.struct("*")), F.col("a"), F.col("b")
         both = pairs.join(texts.toDF("other", "b"), "other").join(texts.toDF("one", "a"), "one")
-        common = F.size(F.array_intersect(self._shingles("a.text"), self._shingles("b.text")))
+        common = self._common_shingles("a.text", "b.text")
         counted = both.where(self._plausible(a, b)).select(
             "one", "other", (a.shingles + b.shingles).alias("both"), common.alias("common")
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.literals import small_table
 from panelcast.llm.line_dedup import drop_similar_lines
 from panelcast.llm.minhash import MinHash
+from panelcast.llm.minhash_numpy import NumpyMinHash
 from tests.llm.corpora import brute_force_components, documents, prose, with_words_changed
 from tests.support import rows_of
 
@@ -36,8 +37,15 @@ def _brute_force(rows):
         yield doc_id, "\n".join(kept), len(kept), text.count("\n") + 1 - len(kept)
 
 
+@pytest.fixture(params=[MinHash, NumpyMinHash])
+def kind(request):
+    return request.param
+
+
 @pytest.mark.parametrize("crowded_above", [1_000, 5])
-def test_the_first_line_of_each_component_stays(spark, no_broadcast, plans_behind, crowded_above):
+def test_the_first_line_of_each_component_stays(
+    spark, no_broadcast, plans_behind, kind, crowded_above
+):
     # Variants on both sides of the threshold, and a chain whose ends are nothing alike.
     lines = [with_words_changed(prose(n % 4, 45, "abcdéö😀"), n % 5, n) for n in range(200)]
     chain = [prose(9, 50)]
@@ -48,29 +56,31 @@ def test_the_first_line_of_each_component_stays(spark, no_broadcast, plans_behin
     random.Random(0).shuffle(lines)
     rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
 
-    result = drop_similar_lines(documents(spark, rows), MinHash(crowded_above=crowded_above))
+    result = drop_similar_lines(documents(spark, rows), kind(crowded_above=crowded_above))
     found = rows_of(result, "doc_id", "text", "lines_kept", "lines_removed")
     assert found == list(_brute_force(rows))
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans_behind(result))
+    plans = plans_behind(result)
+    assert not re.search("Cartesian|NestedLoop", plans)
+    assert bool(re.search("Python|Arrow|Pandas", plans)) == (kind is NumpyMinHash)
 
 
 @pytest.mark.parametrize(("length", "at_least"), [(17, 480), (44, 495), (98, 499), (440, 499)])
-def test_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, length, at_least):
+def test_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, kind, length, at_least):
     shift = (length - 8) // 9
     texts = [prose(seed, 120) for seed in range(500)]
     pairs = [(text[:length], text[shift : shift + length]) for text in texts]
     assert {_jaccard(*pair) for pair in pairs} == {0.8}
 
     lines = enumerate(line for pair in pairs for line in pair)
-    keys = MinHash().band_keys(small_table(spark, lines, "node long, text string"))
+    keys = kind().band_keys(small_table(spark, lines, "node long, text string"))
     buckets = keys.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     met = set(rows_of(buckets.where("a < b"), "a", "b"))
     assert met <= {(2 * n, 2 * n + 1) for n in range(500)}
     assert len(met) >= at_least
 
 
-def test_odd_rows_keep_their_other_columns(odd_docs):
-    result = drop_similar_lines(odd_docs.withColumn("lines_kept", F.lit("replaced")))
+def test_odd_rows_keep_their_other_columns(odd_docs, kind):
+    result = drop_similar_lines(odd_docs.withColumn("lines_kept", F.lit("replaced")), kind())
     assert result.columns == [*odd_docs.columns, "lines_kept", "lines_removed"]
     rows = result.collect()
     assert {row["node"] for row in rows} == {"own node"}
@@ -84,5 +94,5 @@ def test_a_document_that_loses_every_line_is_returned_empty(spark):
     assert found == [(1, "", 2), (None, "b\na", 1)]
 
 
-def test_an_empty_table_has_no_lines(no_docs):
-    assert drop_similar_lines(no_docs).count() == 0
+def test_an_empty_table_has_no_lines(no_docs, kind):
+    assert drop_similar_lines(no_docs, kind()).count() == 0
