@@ -27,7 +27,7 @@ _SPOTTED_AT_LEAST = 4
 _HASHES = 2**62
 _MEMBERS_PER_BLOCK = 256
 
-PARITY_BITS = 1_024
+PARITY_BITS = 2_048
 _PARITY_WORDS = PARITY_BITS // 64
 
 
@@ -170,22 +170,25 @@ class MinHash:
         )
         return texts.join(sketches, "node")
 
-    def _plausible(self, a: Column, b: Column) -> Column:
+    def _plausible(self) -> Column:
         """A cheap test that no similar pair fails (Sandes et al., "Bitmap filter", 2020).
 
         Two texts differ in at least as many shingles as their parities differ in bits.
         """
-        allowed = (a.shingles + b.shingles) * (1 - self.threshold) / (1 + self.threshold) + 1e-9
-        words = [a.parity[at].bitwiseXOR(b.parity[at]) for at in range(_PARITY_WORDS)]
+        a, b = F.col("a.shingles"), F.col("b.shingles")
+        allowed = (a + b) * (1 - self.threshold) / (1 + self.threshold) + 1e-9
+        words = [F.col(f"a{at}").bitwiseXOR(F.col(f"b{at}")) for at in range(_PARITY_WORDS)]
         differing = sum(F.bit_count(word).cast("double") for word in words)
-        return (F.abs(a.shingles - b.shingles) <= allowed) & (differing <= allowed)
+        return (F.abs(a - b) <= allowed) & (differing <= allowed)
 
     def _verify(self, pairs: DataFrame, sketched: DataFrame) -> DataFrame:
         """The pairs whose exact Jaccard similarity reaches the threshold."""
-        texts, a, b = sketched.select("node", F.struct("*")), F.col("a"), F.col("b")
-        both = pairs.join(texts.toDF("other", "b"), "other").join(texts.toDF("one", "a"), "one")
+        both, a, b = pairs, F.col("a"), F.col("b")
+        for end, side in (("other", "b"), ("one", "a")):
+            texts = sketched.select(F.col("node").alias(end), *_side(side, "text"))
+            both = both.join(texts, end)
         common = self._common_shingles("a.text", "b.text")
-        counted = both.where(self._plausible(a, b)).select(
+        counted = both.where(self._plausible()).select(
             "one", "other", (a.shingles + b.shingles).alias("both"), common.alias("common")
         )
         common = F.col("common")
@@ -203,20 +206,26 @@ class MinHash:
         buckets = contested.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
         members = contested.join(scratch.stage(sketched.drop("text").join(buckets, "node")), "node")
         blocks = F.ceil(F.col("members") / _MEMBERS_PER_BLOCK)
-        text = F.struct("node", "root", "outside", "buckets", "shingles", "parity")
-        hosts = members.select("bucket", F.pmod("node", blocks).alias("block"), text.alias("a"))
-        visitors = members.where("outside").select(
-            "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), text.alias("b")
-        )
+        own, every = F.pmod("node", blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+        facts = "node", "root", "outside", "buckets"
+        hosts = members.select("bucket", own.alias("block"), *_side("a", *facts))
+        outsiders = members.where("outside")
+        visitors = outsiders.select("bucket", every.alias("block"), *_side("b", *facts))
 
         a, b = F.col("a"), F.col("b")
         apart = (a.root != b.root) & (~a.outside | (a.node < b.node))
         first_meeting = F.col("bucket") == F.array_min(F.array_intersect(a.buckets, b.buckets))
         met = hosts.join(visitors, ["bucket", "block"])
-        pairs = met.where(apart & self._plausible(a, b) & first_meeting)
+        pairs = met.where(apart & self._plausible() & first_meeting)
         return pairs.select(b.node.alias("one"), a.node.alias("other"))
 
 
+def _side(name: str, *facts: str) -> list[Column]:
+    """One side of a pair. Its parity is spread over columns, which Spark compares fastest."""
+    words = [F.get("parity", at).alias(f"{name}{at}") for at in range(_PARITY_WORDS)]
+    return [F.struct("shingles", *facts).alias(name), *words]
+
+
 def _lowest_bit(bits: Column) -> Column:
     """The place of the lowest set bit. The sign is masked off so that nothing overflows."""
     return F.bit_count(F.bitwise_not(bits).bitwiseAND(bits.bitwiseAND(2**63 - 1) - 1))
