@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import quoted
-from panelcast.functions.series import BY_COUNTRY, Series
+from panelcast.functions.series import BY_COUNTRY, Series, previous_known
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.session import checkpoint
 
@@ -40,22 +40,20 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the value and place of the nearest known cell on either side of every cell.
 
-    Places count rows, or periods if ``by_time``. The series is walked once in each direction after
-    a single shuffle; a frame that looks ahead instead would cost the square of its length.
+    Places count rows, or periods if ``by_time``. The rows are shuffled and sorted once. ``lead``
+    looks ahead in one walk, where a frame of the later rows would cost the square of their number.
     """
-    backward, forward = by.newest_first(), by.oldest_first()
-    place = F.col(by.period) if by_time else -F.row_number().over(backward)
-    known_at = {column: F.expr(f"if({quoted(column)} IS NULL, NULL, _place)") for column in columns}
-
-    walked = df.withColumn("_place", place.cast("double"))
-    for order, value_part, place_part in ((backward, "b", "u"), (forward, "a", "s")):
-        passed = order.rowsBetween(Window.unboundedPreceding, -1)
-        found = {}
-        for column in columns:
-            found[_neighbour(column, value_part)] = F.last(column, True).over(passed)
-            found[_neighbour(column, place_part)] = F.last(known_at[column], True).over(passed)
-        walked = walked.withColumns(found)
-    return walked
+    order = by.oldest_first()
+    place = F.col(by.period) if by_time else F.row_number().over(order)
+
+    found = {}
+    for column in columns:
+        value = quoted(column)
+        known_at = f"if({value} IS NULL, NULL, _place)"
+        for cell, before, after in ((value, "a", "b"), (known_at, "s", "u")):
+            found[_neighbour(column, before)] = previous_known(F.expr(cell), order)
+            found[_neighbour(column, after)] = F.expr(f"lead({cell}) IGNORE NULLS").over(order)
+    return df.withColumn("_place", place.cast("double")).withColumns(found)
 
 
 def fill_gaps(

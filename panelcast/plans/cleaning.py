@@ -1,6 +1,6 @@
 """Jobs that fill gaps, remove spikes, and measure what gaps cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, METRICS
@@ -121,14 +121,19 @@ def forest_impute_growth(
 
 def fill_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each fill rule per metric by how well it would restore the figures that are known."""
-    cells = with_neighbours(_read_cells(spark, data_dir), ["value"], BY_COUNTRY_AND_METRIC)
-    misses = {n: F.col("value") - rule.estimate("value") for n, rule in _MEASURED_RULES.items()}
-    cases = cells.withColumns(misses).dropna(subset=list(misses))
 
+    def misses(metric: str) -> Column:
+        value = F.col(metric)
+        by_rule = [(value - rule.estimate(metric)).alias(n) for n, rule in _MEASURED_RULES.items()]
+        return F.struct(F.lit(metric).alias("metric"), *by_rule)
+
+    # The rows are sorted while wide. As cells, they would take many times the memory.
+    panel = with_neighbours(read_panel(spark, data_dir), METRICS)
+    cases = panel.select(F.inline_outer(F.array(*map(misses, METRICS)))).dropna()
     totals = cases.groupBy("metric").agg(
         F.count("*").alias("case_count"),
-        *[F.avg(F.abs(name)).alias(f"{name}_mae") for name in misses],
-        *[F.sqrt(F.avg(F.col(name) * F.col(name))).alias(f"{name}_rmse") for name in misses],
+        *[F.avg(F.abs(name)).alias(f"{name}_mae") for name in _MEASURED_RULES],
+        *[F.sqrt(F.avg(F.col(n) * F.col(n))).alias(f"{n}_rmse") for n in _MEASURED_RULES],
     )
     by_method = [
         F.struct(
@@ -137,7 +142,7 @@ def fill_rule_errors(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(f"{name}_mae").alias("mae"),
             F.col(f"{name}_rmse").alias("rmse"),
         )
-        for name in misses
+        for name in _MEASURED_RULES
     ]
     return for_every_metric(totals, METRICS).select("metric", F.inline(F.array(*by_method)))
 

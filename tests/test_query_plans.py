@@ -48,6 +48,11 @@ def test_jobs_shuffle_no_more_than_they_must(plan_of, name, shuffles):
     assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan)
 
 
+def test_fill_rules_are_scored_after_one_sort_of_the_wide_rows(plan_of):
+    steps = re.findall(r"- (Generate|Sort) ", plan_of("fill_rule_errors"))
+    assert steps[-2:] == ["Generate", "Sort"]
+
+
 @pytest.mark.parametrize("name", ["fetch_outcome_report", "requested_country_gaps"])
 def test_audits_need_no_broadcast_and_no_single_task(plan_of, name):
     assert not re.search("SinglePartition|Python|Cartesian|Broadcast", plan_of(name))
