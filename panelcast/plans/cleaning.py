@@ -184,5 +184,11 @@ def incomplete_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel in long form. It is shuffled by country first, while it has far fewer rows."""
-    return melt(read_panel(spark, data_dir).repartition("country"), KEYS, METRICS)
+    """The panel in long form. It is shuffled by country first, while it has far fewer rows.
+
+    Spark would size the tasks for those few rows. With a task per metric and split of the input,
+    each sorts about as many cells as a split has rows, however large the panel is.
+    """
+    panel = read_panel(spark, data_dir)
+    tasks = max(panel.rdd.getNumPartitions(), 1) * len(METRICS)
+    return melt(panel.repartition(tasks, "country"), KEYS, METRICS)

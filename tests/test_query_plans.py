@@ -5,8 +5,10 @@ import re
 import pytest
 
 from panelcast.cli import all_jobs
+from panelcast.columns import METRICS
 from panelcast.operators.catalog import entries_for, with_metric
-from panelcast.sources.tables import INDICATOR_RESPONSES, INDICATORS
+from panelcast.sources.tables import COUNTRY_PANEL, INDICATOR_RESPONSES, INDICATORS
+from tests.support import land
 
 JOBS = all_jobs()
 
@@ -53,6 +55,24 @@ def test_fill_rules_are_scored_after_one_sort_of_the_wide_rows(plan_of):
     assert steps[-2:] == ["Generate", "Sort"]
 
 
+def test_a_task_of_the_hampel_filter_gets_no_more_cells_as_the_panel_grows(
+    spark, tmp_path, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    ones = dict.fromkeys(METRICS, 1.0)
+
+    def most_cells_after_landing(files):
+        for file in files:
+            rows = [{"country": f"{file}-{n}", "year": 2000} | ones for n in range(1_400)]
+            land(tmp_path, COUNTRY_PANEL, rows)
+        cells = JOBS["hampel_filter"](spark, str(tmp_path))
+        per_task = cells.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        return max(count for _, count in per_task.collect())
+
+    of_one_file = most_cells_after_landing([0])
+    assert most_cells_after_landing([1, 2, 3]) < 1.5 * of_one_file
+
+
 @pytest.mark.parametrize("name", ["fetch_outcome_report", "requested_country_gaps"])
 def test_audits_need_no_broadcast_and_no_single_task(plan_of, name):
     assert not re.search("SinglePartition|Python|Cartesian|Broadcast", plan_of(name))
