@@ -18,6 +18,9 @@ ML_COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "predictionCol": "
 _ROWS_OF_ONE_TASK = 2_000
 _MAX_ROWS_PER_TASK = 500_000
 
+# Trees get further tasks a dozen at a time, a number that most counts of cores share evenly.
+_TREE_TASKS_AT_A_TIME = 12
+
 
 def training_tasks(rows: int) -> int:
     """The number of partitions over which to learn from so many rows, on any cluster.
@@ -27,6 +30,20 @@ def training_tasks(rows: int) -> int:
     return math.ceil(max(2, math.sqrt(rows / _ROWS_OF_ONE_TASK), rows / _MAX_ROWS_PER_TASK))
 
 
+def tree_tasks(rows: int) -> int:
+    """Like ``training_tasks``, but beyond a dozen tasks only as many as memory calls for.
+
+    At every level of every tree, each task shuffles a whole set of histograms, however few rows it
+    holds. More tasks than needed thus multiply the shuffle and the time spent on starting them.
+    """
+    return min(training_tasks(rows), _most_tree_tasks(rows))
+
+
+def _most_tree_tasks(rows: int) -> int:
+    dozens = math.ceil(rows / _MAX_ROWS_PER_TASK / _TREE_TASKS_AT_A_TIME)
+    return max(dozens, 1) * _TREE_TASKS_AT_A_TIME
+
+
 def count_examples(rows: DataFrame, kind: str = "rows") -> int:
     """The number of rows to learn from, of which there must be some."""
     count = rows.count()
@@ -41,7 +58,7 @@ def lay_out(rows: DataFrame, count: int) -> DataFrame:
     Tree learners draw their samples by partition and position. With this layout a seed gives the
     same model whatever the cluster, however the input was stored and whatever rows lay beside it.
     """
-    return checkpoint(rows.repartition(training_tasks(count), *KEYS).sortWithinPartitions(*KEYS))
+    return checkpoint(rows.repartition(tree_tasks(count), *KEYS).sortWithinPartitions(*KEYS))
 
 
 def with_inputs(rows: DataFrame, inputs: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from panelcast.columns import KEYS, METRICS
 from panelcast.functions.scalars import signed_exp
 from panelcast.models import regressors
 from panelcast.models.recurrent import Recurrent
-from panelcast.models.training import best_step, training_tasks
+from panelcast.models.training import best_step, lay_out, training_tasks
 from panelcast.models.trees import Forest
 from panelcast.plans import backtests, cleaning
 from panelcast.sources.panel import read_complete_rows
@@ -97,6 +97,12 @@ def test_the_layout_of_training_rows_follows_their_number():
     assert [training_tasks(rows) for rows in (0, 8_000, 72_000, 10**9)] == [2, 2, 6, 2_000]
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(0, 2), (72_000, 6), (4 * 10**6, 12), (10**7, 24)])
+def test_trees_get_more_than_a_dozen_tasks_only_to_fit_in_memory(spark, count, tasks):
+    rows = spark.range(10).selectExpr("string(id) AS country", "2000 AS year")
+    assert lay_out(rows, count).rdd.getNumPartitions() == tasks
+
+
 _FIT_AND_PRINT = """
 import json, sys
 from panelcast.models.trees import Boosting, Forest
