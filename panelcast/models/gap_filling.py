@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalars import all_known, clamp, signed_exp, signed_log
-from panelcast.models.training import labelled, lay_out, predict
+from panelcast.models.training import labelled, lay_out_apart, predict
 from panelcast.models.trees import Forest
 from panelcast.operators.moments import collect_moments
 from panelcast.operators.reshape import numeric_columns
@@ -69,9 +69,8 @@ def fill_by_forests(
     No forest is fitted for a target that has no gap, or no value. The rows are laid out once for
     the whole chain, and only those with a gap are predicted and rewritten for each target.
     """
-    panel, is_whole = checkpoint(panel), all_known(targets)
-    counts = panel.agg(F.count_if(is_whole), F.count_if(~is_whole)).first()
-    whole, gappy = map(lay_out, (panel.where(is_whole), panel.where(~is_whole)), counts)
+    panel = checkpoint(panel)
+    whole, gappy = lay_out_apart(panel, all_known(targets))
 
     filled_cells = {}
     for target, known in collect_moments(panel, targets).items():

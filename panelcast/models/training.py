@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS
 from panelcast.errors import NoDataError
@@ -58,7 +59,25 @@ def lay_out(rows: DataFrame, count: int) -> DataFrame:
     Tree learners draw their samples by partition and position. With this layout a seed gives the
     same model whatever the cluster, however the input was stored and whatever rows lay beside it.
     """
-    return checkpoint(rows.repartition(tree_tasks(count), *KEYS).sortWithinPartitions(*KEYS))
+    return _by_keys(rows, tree_tasks(count))
+
+
+def lay_out_apart(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """``lay_out`` the rows that meet a condition, which is never null, and those that do not.
+
+    Trees are fitted on both together, so the two share the tasks of one table by their sizes.
+    """
+    met, unmet = rows.agg(F.count_if(condition), F.count_if(~condition)).first()
+    most, fewest = _most_tree_tasks(met + unmet), training_tasks(0)
+    share = min(max(round(most * met / (met + unmet or 1)), fewest), most - fewest)
+    return (
+        _by_keys(rows.where(condition), min(training_tasks(met), share)),
+        _by_keys(rows.where(~condition), min(training_tasks(unmet), most - share)),
+    )
+
+
+def _by_keys(rows: DataFrame, tasks: int) -> DataFrame:
+    return checkpoint(rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS))
 
 
 def with_inputs(rows: DataFrame, inputs: Column) -> DataFrame:

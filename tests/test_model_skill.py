@@ -13,6 +13,7 @@ import pytest
 from panelcast.columns import KEYS, METRICS
 from panelcast.functions.scalars import signed_exp
 from panelcast.models import regressors
+from panelcast.models.gap_filling import fill_by_forests
 from panelcast.models.recurrent import Recurrent
 from panelcast.models.training import best_step, lay_out, training_tasks
 from panelcast.models.trees import Forest
@@ -103,6 +104,15 @@ def test_trees_get_more_than_a_dozen_tasks_only_to_fit_in_memory(spark, count, t
     assert lay_out(rows, count).rdd.getNumPartitions() == tasks
 
 
+def test_rows_with_and_without_gaps_share_the_tasks_of_one_forest(spark):
+    panel = spark.range(200_000).selectExpr(
+        "string(id div 40) AS country", "id % 40 AS year", "if(id % 3 = 0, NULL, id % 40 / 2) AS x"
+    )
+    filled = fill_by_forests(panel, ["x"], Forest(trees=1, depth=1))
+    assert filled.rdd.getNumPartitions() == 12
+    assert filled.dropna().count() == 200_000
+
+
 _FIT_AND_PRINT = """
 import json, sys
 from panelcast.models.trees import Boosting, Forest
