@@ -5,6 +5,7 @@ import subprocess
 import sys
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from panelcast.models import regressors
 from panelcast.models.gap_filling import fill_by_forests
 from panelcast.models.recurrent import Recurrent
 from panelcast.models.training import best_step, lay_out, training_tasks
-from panelcast.models.trees import Forest
+from panelcast.models.trees import Boosting, Forest
 from panelcast.plans import backtests, cleaning
 from panelcast.sources.panel import read_complete_rows
 from panelcast.sources.tables import COUNTRY_PANEL, EXCHANGE_RATES
@@ -77,6 +78,24 @@ def test_early_stopping_goes_by_the_real_validation_error_crashes_included(
     assert error == pytest.approx(errors[kept - 1]) and run(1)[1] == pytest.approx(errors[0])
 
 
+@pytest.mark.parametrize(
+    ("best", "budgets"), [(10, [23]), (21, [23, 67]), (40, [23, 200]), (200, [23, 200])]
+)
+def test_early_stopping_tries_no_middle_budget_while_every_tree_helps(
+    spark, monkeypatch, best, budgets
+):
+    curve, tried = [abs(tree - best) for tree in range(1, 201)], []
+
+    def fit(self, examples):
+        tried.append(self.trees)
+        return SimpleNamespace(evaluateEachIteration=lambda *_: curve[: self.trees])
+
+    monkeypatch.setattr(Boosting, "fit", fit)
+    monkeypatch.setattr("panelcast.models.trees._first_trees", lambda model, count, spark: count)
+    assert Boosting().fit_until_stale(spark.range(1), spark.range(1)) == (best, curve[: best + 5])
+    assert tried == budgets
+
+
 def test_forests_fill_masked_cells_far_better_than_a_constant(spark, tmp_path):
     truth = _noise(30, seed=7).assign(exchange_rate=1.0)
     causes = ["gdp", "population", "fdi", "gov_debt", "inflation"]
