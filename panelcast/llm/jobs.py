@@ -9,7 +9,6 @@ from panelcast.hints import on_all_cores
 from panelcast.llm import exact_dedup, html_text, line_dedup, quality, simhash
 from panelcast.llm.digests import Digester
 from panelcast.llm.language import LanguageModel
-from panelcast.llm.minhash_numpy import NumpyMinHash
 from panelcast.llm.mixing import Mixture, word_count
 from panelcast.llm.packing import Packer
 from panelcast.llm.staging import stage
@@ -90,7 +89,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one line of each group of equal or similar lines in the whole corpus."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    return line_dedup.drop_similar_lines(docs, NumpyMinHash())
+    return line_dedup.drop_similar_lines(docs)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import small_table
+from panelcast.llm.jobs import deduplicated_lines
 from panelcast.llm.line_dedup import drop_similar_lines
 from panelcast.llm.minhash import MinHash
 from panelcast.llm.minhash_numpy import NumpyMinHash
@@ -96,3 +97,13 @@ def test_a_document_that_loses_every_line_is_returned_empty(spark):
 
 def test_an_empty_table_has_no_lines(no_docs, kind):
     assert drop_similar_lines(no_docs, kind()).count() == 0
+
+
+def test_the_job_runs_no_python_in_its_tasks(spark, tmp_path, plans_behind):
+    line = prose(1, 60)
+    rows = [(1, line), (2, f"{with_words_changed(line, 1, 0)}\n{prose(2, 12)}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = deduplicated_lines(spark, str(tmp_path))
+    found = rows_of(result, "doc_id", "text", "lines_kept", "lines_removed")
+    assert found == list(_brute_force(rows))
+    assert not re.search("Python|Arrow|Pandas", plans_behind(result))
