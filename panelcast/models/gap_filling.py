@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ _MISSING = -1e300
 class ForestEstimator:
     """Estimates one column from ``inputs``, always within the range of its known values."""
 
-    model: RandomForestRegressionModel
+    model: Model
     inputs: Sequence[str]
     known_range: tuple[float, float]
     logarithmic: bool
