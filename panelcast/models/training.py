@@ -22,6 +22,9 @@ _MAX_ROWS_PER_TASK = 500_000
 # Trees get further tasks a dozen at a time, a number that most counts of cores share evenly.
 _TREE_TASKS_AT_A_TIME = 12
 
+# Where a country's rows are kept together, it is for stretches of so many years.
+_YEARS_TOGETHER = 100
+
 # Every fit caches its own copy of the rows. Up to this many partitions a core, two copies fit.
 _SHARED_PARTITIONS_PER_CORE = 2
 
@@ -69,18 +72,22 @@ def lay_out_apart(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFr
     """``lay_out`` the rows that meet a condition, which is never null, and those that do not.
 
     Trees are fitted on both together, so the two share the tasks of one table by their sizes.
+    Many rows are spread by country, whose years take like paths through a tree: faster in a row.
     """
     met, unmet = rows.agg(F.count_if(condition), F.count_if(~condition)).first()
     most, fewest = _most_tree_tasks(met + unmet), training_tasks(0)
     share = min(max(round(most * met / (met + unmet or 1)), fewest), most - fewest)
+    tasks = min(training_tasks(met), share), min(training_tasks(unmet), most - share)
+    stretches = "country", F.floor(F.col("year") / _YEARS_TOGETHER)
+    keys = stretches if sum(tasks) >= _TREE_TASKS_AT_A_TIME else KEYS
     return (
-        _by_keys(rows.where(condition), min(training_tasks(met), share)),
-        _by_keys(rows.where(~condition), min(training_tasks(unmet), most - share)),
+        _by_keys(rows.where(condition), tasks[0], keys),
+        _by_keys(rows.where(~condition), tasks[1], keys),
     )
 
 
-def _by_keys(rows: DataFrame, tasks: int) -> DataFrame:
-    return checkpoint(rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS))
+def _by_keys(rows: DataFrame, tasks: int, keys: Sequence[Column | str] = KEYS) -> DataFrame:
+    return checkpoint(rows.repartition(tasks, *keys).sortWithinPartitions(*KEYS))
 
 
 def is_large(laid_out: DataFrame) -> bool:

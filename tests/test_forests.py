@@ -6,7 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from panelcast.models.gap_filling import fill_by_forests
-from panelcast.models.training import labelled, lay_out, predict
+from panelcast.models.training import labelled, lay_out, lay_out_apart, predict
 from panelcast.models.trees import Forest
 from panelcast.session import side_by_side
 from tests.support import to_pandas
@@ -48,6 +48,15 @@ def test_many_gaps_are_filled_by_all_trees_a_few_at_a_time(panel, as_if_large, g
     assert (filled.x - filled.year / 2).abs().max() < 3
 
 
+def test_many_rows_are_laid_out_with_each_country_in_one_task(panel, as_if_large):
+    whole, gappy = lay_out_apart(panel, F.isnotnull("x"))
+    assert (whole.count(), gappy.count()) == (1_028, 172)
+    for rows in (whole, gappy):
+        placed = to_pandas(rows.withColumn("task", F.spark_partition_id()))
+        assert set(placed.groupby("country").task.nunique()) == {1}
+        assert placed.task.nunique() > 1
+
+
 @pytest.mark.parametrize(("count", "sizes"), [(1_200, [27]), (10**6, [13, 14])])
 def test_a_forest_predicts_the_mean_of_all_its_trees(panel, grown, count, sizes):
     rows, inputs = lay_out(panel.dropna(), count), F.array("year")
