@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from panelcast.models.gap_filling import fill_by_forests
 from panelcast.models.training import labelled, lay_out, lay_out_apart, predict
-from panelcast.models.trees import Forest
+from panelcast.models.trees import Boosting, Forest
+from panelcast.plans import backtests, cleaning, daily
 from panelcast.session import side_by_side
-from tests.support import to_pandas
+from tests.support import beats_every_constant, load_examples, to_pandas
 
 SHALLOW_FOREST = Forest(trees=51, depth=2)
 
@@ -74,3 +75,13 @@ def test_steps_side_by_side_keep_their_order_and_the_callers_properties(spark):
     context.setLocalProperty("caller", "test")
     steps = [lambda n=n: (n, context.getLocalProperty("caller")) for n in range(5)]
     assert side_by_side(spark, steps, 2) == [(n, "test") for n in range(5)]
+
+
+def test_the_daily_run_grows_each_of_its_forests_in_parts(
+    spark, small_dir, warehouse_dir, as_if_large, grown, reported
+):
+    settings = {"forest": SHALLOW_FOREST, "boosting": Boosting(trees=2)}
+    found = daily.daily_forecast_run(spark, small_dir, warehouse_dir, **settings)
+    found, (fills,) = to_pandas(found, ["country"]), reported("forest_fills")
+    assert grown and [forest.getNumTrees for forest in grown] == [17] * 3 * len(fills["cells"])
+    np.testing.assert_array_equal(np.isfinite(found.forecast_gdp), found.status == "ok")
