@@ -85,3 +85,11 @@ def test_the_daily_run_grows_each_of_its_forests_in_parts(
     found, (fills,) = to_pandas(found, ["country"]), reported("forest_fills")
     assert grown and [forest.getNumTrees for forest in grown] == [17] * 3 * len(fills["cells"])
     np.testing.assert_array_equal(np.isfinite(found.forecast_gdp), found.status == "ok")
+
+
+def test_a_forecast_in_parts_covers_every_later_example(spark, economies_dir, as_if_large, grown):
+    cases = to_pandas(backtests.forest_forecast(spark, economies_dir, SHALLOW_FOREST))
+    rows, _ = load_examples(economies_dir)
+    assert [forest.getNumTrees for forest in grown] == [17, 17, 17]
+    np.testing.assert_array_equal(cases.actual, rows.gdp[rows.year > 2018])
+    assert beats_every_constant(cases)
