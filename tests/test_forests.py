@@ -93,3 +93,14 @@ def test_a_forecast_in_parts_covers_every_later_example(spark, economies_dir, as
     assert [forest.getNumTrees for forest in grown] == [17, 17, 17]
     np.testing.assert_array_equal(cases.actual, rows.gdp[rows.year > 2018])
     assert beats_every_constant(cases)
+
+
+def test_growth_estimates_do_not_depend_on_how_many_parts_grow_at_once(
+    spark, tiny_dir, as_if_large, grown, monkeypatch
+):
+    def estimates(at_once):
+        monkeypatch.setattr("panelcast.models.trees.fits_at_once", lambda _: at_once)
+        return to_pandas(cleaning.forest_impute_growth(spark, tiny_dir, SHALLOW_FOREST)).estimate
+
+    np.testing.assert_allclose(estimates(1), estimates(2), rtol=1e-9, equal_nan=False)
+    assert [forest.getNumTrees for forest in grown] == [17] * 6
