@@ -1,4 +1,4 @@
-"""Settings for Spark ML's tree ensembles, their split gains, and early stopping."""
+"""Settings for tree ensembles, their split gains, and early stopping."""
 
 import math
 from collections.abc import Sequence
@@ -17,6 +17,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.models.binned import binned
+from panelcast.models.binned_trees import TreeSum, boost, grow_forest
 from panelcast.models.training import ML_COLUMNS, best_step, fits_at_once, is_large
 from panelcast.session import side_by_side
 
@@ -27,6 +29,9 @@ _BUDGET_SHARES = (1 / 9, 1 / 3, 1)
 _TREES_PER_PART = 25
 _HISTOGRAM_MB = 8
 
+# From so many rows on, trees grow on binned columns. Fewer are left to Spark ML.
+_BINNED_FROM_ROWS = 300_000
+
 
 class ForestInParts(Model):
     """Predicts the mean of all trees in several ``parts`` that were fitted on the same rows."""
@@ -54,13 +59,17 @@ class Forest:
     min_leaf: int = 1
     seed: int = 42
 
-    def fit(self, examples: DataFrame) -> RandomForestRegressionModel | ForestInParts:
+    def fit(self, examples: DataFrame) -> RandomForestRegressionModel | ForestInParts | TreeSum:
         """Fit on ``labelled`` rows that have been laid out.
 
         Spark keeps a count for every row and tree, and takes each row through all trees before the
         next, which outgrows first the processor's cache and then the executors' memory. Many rows
-        are therefore fitted in parts of a few trees. Every tree still samples from all rows.
+        are therefore fitted in parts of a few trees, and still more as binned columns. Every tree
+        samples from all rows.
         """
+        if self.depth and (count := _rows_to_bin(examples)):
+            with binned(examples, count, self.bins, self.seed) as rows:
+                return grow_forest(rows, self.trees, self.depth, self.min_leaf, self.seed)
         if self.trees <= _TREES_PER_PART or not is_large(examples):
             return self._fit(examples)
         fits = [partial(part._fit, examples, maxMemoryInMB=_HISTOGRAM_MB) for part in self._parts()]
@@ -93,8 +102,11 @@ class Boosting:
     min_leaf: int = 1
     seed: int = 42
 
-    def fit(self, examples: DataFrame) -> GBTRegressionModel:
+    def fit(self, examples: DataFrame) -> GBTRegressionModel | TreeSum:
         """Fit on ``labelled`` rows that have been laid out."""
+        if self.depth and (count := _rows_to_bin(examples)):
+            with binned(examples, count, self.bins, self.seed) as rows:
+                return boost(rows, self.trees, self.depth, self.min_leaf, self.rate)
         booster = GBTRegressor(
             maxIter=self.trees, maxDepth=self.depth, maxBins=self.bins, **ML_COLUMNS
         )
@@ -103,7 +115,7 @@ class Boosting:
 
     def fit_until_stale(
         self, examples: DataFrame, validation: DataFrame, patience: int = 5
-    ) -> tuple[GBTRegressionModel, list[float]]:
+    ) -> tuple[GBTRegressionModel | TreeSum, list[float]]:
         """Add trees until ``patience`` in a row fail to lower the error on ``validation``.
 
         Returns the best model and the mean squared validation error after each tree tried.
@@ -116,28 +128,48 @@ class Boosting:
             if budget < self.trees and len(errors) > patience and (np.diff(errors) < 0).all():
                 continue
             model = replace(self, trees=budget).fit(examples)
-            errors = list(model.evaluateEachIteration(validation, "squared"))
+            errors = _errors(model, validation)
             best = best_step(errors, patience)
             if best + patience <= budget:
                 break
         return _first_trees(model, best, examples.sparkSession), errors[: best + patience]
 
 
-def gain_shares(model: GBTRegressionModel, examples: DataFrame) -> list[float]:
+def gain_shares(model: GBTRegressionModel | TreeSum, examples: DataFrame) -> list[float]:
     """Each input's share of what the model's splits gain on its training set; all 0 without any.
 
     A tree counts by how much it lowers the error. Spark's own ``featureImportances`` ignores that
     every tree but the first is shrunk, and so credits the noise that late trees fit twenty times
     too much.
     """
-    (variance,) = examples.agg(F.var_pop(ML_COLUMNS["labelCol"])).first()
-    gains = -np.diff([variance, *model.evaluateEachIteration(examples, "squared")])
-    by_input = gains.clip(min=0) @ [tree.featureImportances.toArray() for tree in model.trees]
+    if isinstance(model, TreeSum):
+        by_input = model.gains()
+    else:
+        (variance,) = examples.agg(F.var_pop(ML_COLUMNS["labelCol"])).first()
+        gains = -np.diff([variance, *_errors(model, examples)])
+        by_input = gains.clip(min=0) @ [tree.featureImportances.toArray() for tree in model.trees]
     return (by_input / (by_input.sum() or 1.0)).tolist()
 
 
-def _first_trees(model: GBTRegressionModel, count: int, spark: SparkSession) -> GBTRegressionModel:
-    """The model cut after ``count`` trees, by a constructor that only Spark's JVM API offers."""
+def _rows_to_bin(examples: DataFrame) -> int:
+    """The number of laid-out rows if they are enough to be worth binning, and else 0."""
+    count = examples.count() if is_large(examples) else 0
+    return count if count >= _BINNED_FROM_ROWS else 0
+
+
+def _errors(model: GBTRegressionModel | TreeSum, examples: DataFrame) -> list[float]:
+    """The mean squared error after each tree."""
+    if isinstance(model, TreeSum):
+        return model.errors(examples)
+    return list(model.evaluateEachIteration(examples, "squared"))
+
+
+def _first_trees(
+    model: GBTRegressionModel | TreeSum, count: int, spark: SparkSession
+) -> GBTRegressionModel | TreeSum:
+    """The model cut after ``count`` trees. For Spark ML's, only the JVM API has a constructor."""
+    if isinstance(model, TreeSum):
+        return TreeSum(model.trees[:count], model.edges)
     whole = model._java_obj
     cut = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
         model.uid, whole.trees()[:count], whole.treeWeights()[:count]
