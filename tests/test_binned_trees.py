@@ -10,8 +10,8 @@ from panelcast.models.binned import binned
 from panelcast.models.binned_trees import TreeSum
 from panelcast.models.training import labelled, lay_out, predict
 from panelcast.models.trees import Boosting, Forest, gain_shares
-from panelcast.plans import daily
-from tests.support import to_pandas
+from panelcast.plans import backtests, daily
+from tests.support import beats_every_constant, load_examples, to_pandas
 
 SHALLOW_FOREST = Forest(trees=6, depth=3)
 SHORT_BOOSTING = Boosting(trees=2, depth=3)
@@ -130,3 +130,11 @@ def test_the_daily_run_grows_all_its_trees_on_bins(
     assert reported("forest_fills")[0]["cells"] and reported("feature_selection")[0]["selected"]
     np.testing.assert_array_equal(np.isfinite(found.forecast_gdp), found.status == "ok")
     assert found.dropna()[["forecast_gdp", "last_gdp"]].rank().corr().min(axis=None) > 0.7
+
+
+def test_a_forecast_on_bins_covers_every_later_example(spark, economies_dir, bin_everything):
+    bin_everything()
+    cases = to_pandas(backtests.forest_forecast(spark, economies_dir, SHALLOW_FOREST))
+    given, _ = load_examples(economies_dir)
+    np.testing.assert_array_equal(cases.actual, given.gdp[given.year > 2018])
+    assert beats_every_constant(cases)
