@@ -10,8 +10,8 @@ from panelcast.models.binned import binned
 from panelcast.models.binned_trees import TreeSum
 from panelcast.models.training import labelled, lay_out, predict
 from panelcast.models.trees import Boosting, Forest, gain_shares
-from panelcast.plans import backtests, daily
-from tests.support import beats_every_constant, load_examples, to_pandas
+from panelcast.plans import backtests, cleaning, daily
+from tests.support import beats_every_constant, load_examples, load_panel, to_pandas
 
 SHALLOW_FOREST = Forest(trees=6, depth=3)
 SHORT_BOOSTING = Boosting(trees=2, depth=3)
@@ -138,3 +138,12 @@ def test_a_forecast_on_bins_covers_every_later_example(spark, economies_dir, bin
     given, _ = load_examples(economies_dir)
     np.testing.assert_array_equal(cases.actual, given.gdp[given.year > 2018])
     assert beats_every_constant(cases)
+
+
+def test_growth_is_estimated_on_bins_for_every_row(spark, small_dir, bin_everything):
+    bin_everything()
+    found = to_pandas(cleaning.forest_impute_growth(spark, small_dir, Forest(trees=10)))
+    observed = load_panel(small_dir).gdp_growth
+    np.testing.assert_array_equal(found.filled, observed.fillna(found.estimate))
+    assert found.estimate.between(observed.min(), observed.max()).all()
+    assert ((found.estimate - observed) ** 2).mean() < 0.9 * observed.var(ddof=0)
