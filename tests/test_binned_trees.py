@@ -10,7 +10,7 @@ from panelcast.models.binned import binned
 from panelcast.models.binned_trees import TreeSum
 from panelcast.models.training import labelled, lay_out, predict
 from panelcast.models.trees import Boosting, Forest, gain_shares
-from panelcast.plans import backtests, cleaning, daily
+from panelcast.plans import backtests, cleaning, daily, studies
 from tests.support import beats_every_constant, load_examples, load_panel, to_pandas
 
 SHALLOW_FOREST = Forest(trees=6, depth=3)
@@ -147,3 +147,12 @@ def test_growth_is_estimated_on_bins_for_every_row(spark, small_dir, bin_everyth
     np.testing.assert_array_equal(found.filled, observed.fillna(found.estimate))
     assert found.estimate.between(observed.min(), observed.max()).all()
     assert ((found.estimate - observed) ** 2).mean() < 0.9 * observed.var(ddof=0)
+
+
+def test_the_leak_safe_study_keeps_ten_features_on_bins(spark, small_dir, bin_everything, reported):
+    bin_everything()
+    cases = to_pandas(studies.leak_safe_forecast_study(spark, small_dir, boosting=SHORT_BOOSTING))
+    (chosen,) = reported("feature_selection")
+    assert len(chosen["importances"]) == 10 and chosen["removed"]
+    assert sum(chosen["importances"].values()) == pytest.approx(1)
+    assert beats_every_constant(cases)
