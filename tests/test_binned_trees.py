@@ -1,6 +1,7 @@
 """Trees on binned columns, against Spark ML and brute force, and the jobs that grow them."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -156,3 +157,10 @@ def test_the_leak_safe_study_keeps_ten_features_on_bins(spark, small_dir, bin_ev
     assert len(chosen["importances"]) == 10 and chosen["removed"]
     assert sum(chosen["importances"].values()) == pytest.approx(1)
     assert beats_every_constant(cases)
+
+
+def test_the_crisis_study_gives_the_same_estimates_on_bins(spark, small_dir, bin_everything):
+    expected = to_pandas(studies.crisis_model_study(spark, small_dir, SHORT_BOOSTING))
+    bin_everything()
+    found = to_pandas(studies.crisis_model_study(spark, small_dir, SHORT_BOOSTING))
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-6)
