@@ -11,7 +11,7 @@ from panelcast.models.binned import binned
 from panelcast.models.binned_trees import TreeSum
 from panelcast.models.training import labelled, lay_out, predict
 from panelcast.models.trees import Boosting, Forest, gain_shares
-from panelcast.plans import backtests, cleaning, daily, studies
+from panelcast.plans import backtests, cleaning, daily, selection, studies
 from tests.support import beats_every_constant, load_examples, load_panel, to_pandas
 
 SHALLOW_FOREST = Forest(trees=6, depth=3)
@@ -164,3 +164,13 @@ def test_the_crisis_study_gives_the_same_estimates_on_bins(spark, small_dir, bin
     bin_everything()
     found = to_pandas(studies.crisis_model_study(spark, small_dir, SHORT_BOOSTING))
     pd.testing.assert_frame_equal(found, expected, rtol=1e-6)
+
+
+def test_features_are_ranked_alike_on_bins(spark, small_dir, bin_everything):
+    def ranking():
+        ranked = selection.boosted_feature_importance(spark, small_dir, SHORT_BOOSTING)
+        return to_pandas(ranked, ["place"])
+
+    expected = ranking()
+    bin_everything()
+    pd.testing.assert_frame_equal(ranking(), expected, rtol=1e-9)
