@@ -7,12 +7,14 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from panelcast.columns import METRICS
 from panelcast.models.binned import binned
 from panelcast.models.binned_trees import TreeSum
 from panelcast.models.training import labelled, lay_out, predict
 from panelcast.models.trees import Boosting, Forest, gain_shares
 from panelcast.plans import backtests, cleaning, daily, selection, studies
-from tests.support import beats_every_constant, load_examples, load_panel, to_pandas
+from panelcast.sources.tables import COUNTRY_PANEL
+from tests.support import beats_every_constant, land, load_examples, load_panel, to_pandas
 
 SHALLOW_FOREST = Forest(trees=6, depth=3)
 SHORT_BOOSTING = Boosting(trees=2, depth=3)
@@ -174,3 +176,25 @@ def test_features_are_ranked_alike_on_bins(spark, small_dir, bin_everything):
     expected = ranking()
     bin_everything()
     pd.testing.assert_frame_equal(ranking(), expected, rtol=1e-9)
+
+
+def test_the_same_features_are_selected_and_scaled_on_bins(spark, tmp_path, bin_everything):
+    # Independent metrics, so that no two of them part the rows of a node alike.
+    panel = pd.DataFrame(np.random.default_rng(5).uniform(1, 9, (1_200, 14)), columns=METRICS)
+    panel = panel.assign(country=(panel.index // 40).astype(str), year=1986 + panel.index % 40)
+    data_dir = land(tmp_path, COUNTRY_PANEL, panel.eval("gdp = 10 * exports + 3 * population"))
+
+    def scaled():
+        long = selection.select_and_scale_features(spark, data_dir, boosting=SHORT_BOOSTING)
+        return to_pandas(long, ["country", "year", "feature"])
+
+    expected = scaled()
+    bin_everything()
+    pd.testing.assert_frame_equal(scaled(), expected, rtol=1e-9)
+
+
+def test_of_inputs_that_part_the_rows_alike_the_first_gets_the_gain(rows, bin_everything):
+    bin_everything()
+    level = F.col("x")[2]
+    examples = labelled(rows, F.array(level, -level, level * 3), F.col("y"))
+    assert gain_shares(SHORT_BOOSTING.fit(examples), examples) == [1, 0, 0]
