@@ -8,7 +8,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from panelcast.columns import METRICS
-from panelcast.models.binned import binned
+from panelcast.models import binned_trees
+from panelcast.models.binned import Block, binned
 from panelcast.models.binned_trees import TreeSum
 from panelcast.models.training import labelled, lay_out, predict
 from panelcast.models.trees import Boosting, Forest, gain_shares
@@ -198,3 +199,34 @@ def test_of_inputs_that_part_the_rows_alike_the_first_gets_the_gain(rows, bin_ev
     level = F.col("x")[2]
     examples = labelled(rows, F.array(level, -level, level * 3), F.col("y"))
     assert gain_shares(SHORT_BOOSTING.fit(examples), examples) == [1, 0, 0]
+
+
+@pytest.mark.parametrize(("inputs", "bins"), [(1, 2), (4, 16), (5, 32), (3, 128), (2, 256)])
+def test_the_smaller_children_give_the_histograms_of_all_nodes(inputs, bins, monkeypatch):
+    monkeypatch.setattr(binned_trees, "_ROWS_AT_ONCE", 500)
+    random, count, shape = np.random.default_rng(4), 2_003, (inputs, bins)
+    block = Block(7, random.integers(0, bins, (inputs, count), np.uint8), random.normal(size=count))
+    draws = np.random.default_rng([9, 0, 1, 7]).integers(2**16, size=count, dtype=np.uint16)
+    totals = binned_trees._TIMES_DRAWN[draws] * (1 + 1j * block.labels)
+
+    tree, found, reached = binned_trees.Tree(1.0), {}, np.ones(count, int)
+    for level in range(7):
+        if not tree.level(level):
+            break
+        _, measured = next(binned_trees._measure_forest({0: tree}, level, shape, 9, [block]))
+        assert not level or measured[:, 0].real.sum() <= totals.real.sum() / 2
+        _, (tree, found) = binned_trees._split(level, 30, 9, (0, (measured, (tree, found))))
+        for node in tree.level(level):
+            own = reached == node
+            expected = totals[own] @ (block.bins[:, own, None] == np.arange(bins))
+            np.testing.assert_allclose(found[node], expected, atol=1e-9)
+            if split := tree.splits.get(node):
+                reached[own] = 2 * node + (block.bins[split.input, own] > split.bin)
+
+
+def test_a_forecast_does_not_run_its_forest_again_after_scoring(
+    spark, economies_dir, bin_everything, capsys
+):
+    bin_everything()
+    backtests.forest_forecast(spark, economies_dir, Forest(trees=2, depth=1)).explain()
+    assert "Python" not in capsys.readouterr().out
