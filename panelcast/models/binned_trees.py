@@ -13,7 +13,7 @@ import math
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, takewhile
 from operator import add, itemgetter
 from typing import NamedTuple
 
@@ -84,6 +84,10 @@ class Tree:
         """The nodes so many steps below the root."""
         return [node for node in self.totals if node >> depth == 1] if depth else [1]
 
+    def inputs(self) -> set[int]:
+        """The inputs that the tree splits on."""
+        return {split.input for split in self.splits.values()}
+
     def leaves(self) -> dict[int, float]:
         """What each leaf adds to a prediction."""
         ends = {node: total for node, total in self.totals.items() if node not in self.splits}
@@ -267,9 +271,24 @@ def _split(level: int, min_leaf: int, seed: int, joined: tuple) -> tuple:
     return number, (tree.grown(candidates, histograms, min_leaf), histograms)
 
 
-def boost(rows: BinnedRows, trees: int, depth: int, min_leaf: int, rate: float) -> TreeSum:
-    """As in Spark ML, the first tree has full weight and the others fit twice the residual."""
-    grown = [_grow_alone(rows, Tree(1.0), depth, min_leaf)]
+def boost(
+    rows: BinnedRows,
+    trees: int,
+    depth: int,
+    min_leaf: int,
+    rate: float,
+    without: Collection[int] = (),
+    earlier: Sequence[Tree] = (),
+) -> TreeSum:
+    """As in Spark ML, the first tree has full weight and the others fit twice the residual.
+
+    No tree splits on the inputs ``without``. ``earlier`` are the trees of a fit that differed only
+    in having some of those too. Until one of them uses such an input they would grow just the same
+    again, so the fit resumes from there.
+    """
+    inputs = [place for place in range(len(rows.edges)) if place not in without]
+    grown = list(takewhile(lambda tree: tree.inputs().isdisjoint(without), earlier))
+    grown = grown or [_grow_alone(rows, Tree(1.0), inputs, depth, min_leaf)]
     seedling = Tree(2 * rate, offset=grown[0].totals[1].imag / grown[0].totals[1].real)
     cached: list[RDD] = []
     try:
@@ -279,7 +298,7 @@ def boost(rows: BinnedRows, trees: int, depth: int, min_leaf: int, rate: float)
             residuals = source.map(partial(_residuals, unapplied))
             cached.append(residuals.persist(StorageLevel.MEMORY_AND_DISK))
             remaining = replace(rows, blocks=residuals)
-            grown.append(_grow_alone(remaining, seedling, depth, min_leaf))
+            grown.append(_grow_alone(remaining, seedling, inputs, depth, min_leaf))
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -288,16 +307,15 @@ def boost(rows: BinnedRows, trees: int, depth: int, min_leaf: int, rate: float)
     return TreeSum(grown, rows.edges)
 
 
-def _grow_alone(rows: BinnedRows, tree: Tree, depth: int, min_leaf: int) -> Tree:
-    every_input, shape = np.arange(len(rows.edges)), rows.edges.shape
+def _grow_alone(rows: BinnedRows, tree: Tree, inputs: list[int], depth: int, min_leaf: int) -> Tree:
     tiers = max(1, math.ceil(math.log(rows.blocks.getNumPartitions(), _FAN_IN)))
     histograms: Histograms = {}
     for level in range(depth):
         if not (nodes := tree.level(level)):
             break
-        by_task = rows.blocks.mapPartitions(partial(_measure_tree, tree, level, shape))
+        by_task = rows.blocks.mapPartitions(partial(_measure_tree, tree, level, rows.edges.shape))
         histograms = tree.completed(level, by_task.treeReduce(add, tiers), histograms)
-        tree = tree.grown(dict.fromkeys(nodes, every_input), histograms, min_leaf)
+        tree = tree.grown(dict.fromkeys(nodes, inputs), histograms, min_leaf)
     return tree
 
 

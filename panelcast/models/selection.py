@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS
 from panelcast.errors import NoDataError
-from panelcast.models.training import count_examples, labelled, lay_out
-from panelcast.models.trees import Boosting, gain_shares
+from panelcast.models.training import count_examples, lay_out
+from panelcast.models.trees import Boosting
 from panelcast.operators.moments import Covariation
 from panelcast.operators.redundancy import MAX_CORRELATION, MIN_VARIANCE, repeated_features
 
@@ -34,19 +33,15 @@ def importances(
 ) -> dict[str, float]:
     """Each feature's share of the trees' split gain, greatest first, ties by name."""
     rows = _lay_out_columns(train, [*features, target], count_examples(train))
-    return _importances(rows, features, target, boosting)
+    return _ranked(boosting.shares(rows, features, target))
 
 
 def _lay_out_columns(train: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     return lay_out(train.select(*dict.fromkeys([*KEYS, *columns])), count)
 
 
-def _importances(
-    laid_out: DataFrame, features: Sequence[str], target: str, boosting: Boosting
-) -> dict[str, float]:
-    examples = labelled(laid_out, F.array(*features), F.col(target))
-    shares = zip(features, gain_shares(boosting.fit(examples), examples))
-    return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
+def _ranked(shares: dict[str, float]) -> dict[str, float]:
+    return dict(sorted(shares.items(), key=lambda share: (-share[1], share[0])))
 
 
 @dataclass(frozen=True)
@@ -88,7 +83,7 @@ def select_features(
         raise NoDataError("No candidate feature varies in the training rows.")
 
     rows = _lay_out_columns(train, [*distinct, target], moments.counts[target])
-    shares = _importances(rows, distinct, target, boosting)
+    shares = boosting.shares(rows, distinct, target)
     selected = [name for name in distinct if shares[name] > thresholds.min_importance] or distinct
     unimportant = [name for name in distinct if name not in selected]
     return Selection(selected, screened.low_variance, screened.correlated, unimportant), moments
@@ -112,8 +107,7 @@ def eliminate_features(
     """Refit and remove the least important feature until at most ``keep`` remain."""
     rows = _lay_out_columns(train, [*features, target], count_examples(train))
     removed: list[str] = []
-    while True:
-        shares = _importances(rows, [n for n in features if n not in removed], target, boosting)
-        if len(shares) <= keep:
-            return Elimination(removed, shares)
-        removed.append(list(shares)[-1])
+    with boosting.refitting(rows, features, target) as shares_without:
+        while len(shares := _ranked(shares_without(removed))) > keep:
+            removed.append(list(shares)[-1])
+    return Elimination(removed, shares)

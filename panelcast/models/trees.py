@@ -1,7 +1,8 @@
 """Settings for tree ensembles, their split gains, and early stopping."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from random import Random
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models.binned import binned
 from panelcast.models.binned_trees import TreeSum, boost, grow_forest
-from panelcast.models.training import ML_COLUMNS, best_step, fits_at_once, is_large
+from panelcast.models.training import ML_COLUMNS, best_step, fits_at_once, is_large, labelled
 from panelcast.session import side_by_side
 
 # Early stopping tries these shares of the trees in turn, which costs at most 44% over fitting all.
@@ -113,6 +114,36 @@ class Boosting:
         booster.setMinInstancesPerNode(self.min_leaf)
         return booster.setStepSize(self.rate).setSeed(self.seed).fit(examples)
 
+    def shares(self, laid_out: DataFrame, features: Sequence[str], target: str) -> dict[str, float]:
+        """Fit on columns of laid-out rows, and give each feature's share of the split gain."""
+        examples = labelled(laid_out, F.array(*features), F.col(target))
+        return dict(zip(features, gain_shares(self.fit(examples), examples)))
+
+    @contextmanager
+    def refitting(
+        self, laid_out: DataFrame, features: Sequence[str], target: str
+    ) -> Iterator[Callable[[Collection[str]], dict[str, float]]]:
+        """A function for the ``shares`` without some features, which must include its last ones.
+
+        Many rows are binned once for all fits, and trees that would not change are not regrown.
+        """
+        if not (self.depth and (count := _rows_to_bin(laid_out))):
+            yield lambda gone: self.shares(laid_out, [n for n in features if n not in gone], target)
+            return
+
+        examples = labelled(laid_out, F.array(*features), F.col(target))
+        with binned(examples, count, self.bins, self.seed) as rows:
+            refit = partial(boost, rows, self.trees, self.depth, self.min_leaf, self.rate)
+            model = TreeSum([], rows.edges)
+
+            def shares_without(gone: Collection[str]) -> dict[str, float]:
+                nonlocal model
+                model = refit([at for at, name in enumerate(features) if name in gone], model.trees)
+                shares = zip(features, gain_shares(model, examples))
+                return {name: share for name, share in shares if name not in gone}
+
+            yield shares_without
+
     def fit_until_stale(
         self, examples: DataFrame, validation: DataFrame, patience: int = 5
     ) -> tuple[GBTRegressionModel | TreeSum, list[float]]:

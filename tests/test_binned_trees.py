@@ -11,6 +11,7 @@ from panelcast.columns import METRICS
 from panelcast.models import binned_trees
 from panelcast.models.binned import Block, binned
 from panelcast.models.binned_trees import TreeSum
+from panelcast.models.selection import eliminate_features, importances
 from panelcast.models.training import labelled, lay_out, predict
 from panelcast.models.trees import Boosting, Forest, gain_shares
 from panelcast.plans import backtests, cleaning, daily, selection, studies
@@ -230,3 +231,21 @@ def test_a_forecast_does_not_run_its_forest_again_after_scoring(
     bin_everything()
     backtests.forest_forecast(spark, economies_dir, Forest(trees=2, depth=1)).explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_elimination_regrows_only_trees_that_change_and_equals_fresh_fits(
+    rows, bin_everything, monkeypatch
+):
+    bin_everything()
+    names, boosting = list("abcde"), Boosting(trees=4, depth=2, rate=0.5)
+    train = rows.withColumns({name: F.col("x")[place] for place, name in enumerate(names)})
+    removed = []
+    while len(shares := importances(train, sorted({*names} - {*removed}), "y", boosting)) > 2:
+        removed.append(list(shares)[-1])
+
+    grown, grow = [], binned_trees._grow_alone
+    monkeypatch.setattr(binned_trees, "_grow_alone", lambda *given: grown.append(1) or grow(*given))
+    found = eliminate_features(train, names, "y", boosting, keep=2)
+    assert found.removed == removed
+    assert found.importances == pytest.approx(shares, rel=1e-12)
+    assert boosting.trees < len(grown) < 2 * boosting.trees
