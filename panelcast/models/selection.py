@@ -77,7 +77,7 @@ def select_features(
     ``train`` is read twice: once for all moments, and once to be laid out for the trees. Should
     the trees find nothing to split on, the last filter drops nothing.
     """
-    moments = Covariation.fit(train, [*candidates, target])
+    moments = Covariation.fit_dense(train, [*candidates, target])
     screened = screen_features(moments, candidates, thresholds)
     if not (distinct := screened.selected):
         raise NoDataError("No candidate feature varies in the training rows.")

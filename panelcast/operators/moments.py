@@ -10,11 +10,16 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.functions.literals import constant
 from panelcast.operators.reshape import melt
+from panelcast.tasks import sum_over
+
+# Products are summed around the median of so many rows, which affects nothing but rounding.
+_ROWS_FOR_ORIGIN = 1_001
 
 
 def moments_of(value: str) -> list[Column]:
@@ -95,6 +100,42 @@ class Covariation:
                 counts.iat[a], means.iat[a] = pair.pair_count, pair.mean_a
         return cls(counts, means, covariance, correlation)
 
+    @classmethod
+    def fit_dense(cls, df: DataFrame, columns: Sequence[str]) -> "Covariation":
+        """Like ``fit``, but far faster on many rows without gaps: a batch is one matrix product.
+
+        Few rows, or rows with a gap or a value that is not finite, are left to ``fit``.
+        """
+        names = list(columns)
+        cells = df.select(F.array(*names).cast("array<double>").alias("cells"))
+
+        def matrix(rows: pa.Array) -> np.ndarray:
+            return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(names))
+
+        first = np.array([row.cells for row in cells.take(_ROWS_FOR_ORIGIN)], float)
+        if not names or len(first) < _ROWS_FOR_ORIGIN or not np.isfinite(first).all():
+            return cls.fit(df, names)
+        origin = np.median(first, axis=0)
+
+        def products(batch: pa.RecordBatch) -> np.ndarray:
+            shifted = np.column_stack([np.ones(len(batch)), matrix(batch["cells"]) - origin])
+            return shifted.T @ shifted
+
+        sums = sum_over(cells, products, (len(names) + 1,) * 2)
+        if not np.isfinite(sums).all():
+            return cls.fit(df, names)
+        count, shifts = int(sums[0, 0]), sums[0, 1:] / sums[0, 0]
+        covariance = sums[1:, 1:] / count - np.outer(shifts, shifts)
+        deviations = np.sqrt(np.where(np.diag(covariance) > 0, np.diag(covariance), np.nan))
+        correlation = (covariance / np.outer(deviations, deviations)).clip(-1, 1)
+        np.fill_diagonal(correlation, np.sign(deviations))
+        return cls(
+            pd.Series(count, index=names),
+            pd.Series(origin + shifts, index=names),
+            pd.DataFrame(covariance, index=names, columns=names),
+            pd.DataFrame(correlation, index=names, columns=names),
+        )
+
     @property
     def variances(self) -> pd.Series:
         """The population variances; exactly 0 for a column that is constant or has no value."""

@@ -99,7 +99,7 @@ class ClusterCompressor:
         cls, train: DataFrame, features: Sequence[str], threshold: float = MAX_CORRELATION
     ) -> "ClusterCompressor":
         """Find the clusters and their axes in one pass over ``train``."""
-        fitted = Covariation.fit(train, features)
+        fitted = Covariation.fit_dense(train, features)
         links = feature_links(fitted.correlation, threshold)
         clusters = [group for group in feature_groups(links) if len(group) > 1]
         axes = {

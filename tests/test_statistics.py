@@ -2,12 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from panelcast.columns import GDP_PREDICTORS, KEYS, METRICS
 from panelcast.errors import UnseenLabelError
 from panelcast.functions.literals import small_table
 from panelcast.operators import redundancy
+from panelcast.operators.moments import Covariation
 from panelcast.operators.scaling import Scaler
 from panelcast.plans import profiles, profiles_sql, scaling, selection
 from panelcast.sources.tables import COUNTRY_PANEL, OBSERVATIONS
@@ -142,3 +144,19 @@ def test_clusters_are_replaced_by_their_first_train_component(spark, data_dir, r
     assert members and reported("feature_clusters") == [{"members": members}]
     assert set(found) == set(expected)
     np.testing.assert_allclose(found[expected.columns], expected, atol=1e-9)
+
+
+@pytest.mark.parametrize("last", [1.0, None, np.nan, np.inf])
+def test_matrix_products_give_the_moments_of_every_pair(spark, monkeypatch, last):
+    x, y = np.random.default_rng(6).normal(size=(2, 3_000))
+    columns = {"far": 1e6 + x, "skewed": np.exp(25 + 3 * y), "flat": np.full(len(x), 0.1)}
+    columns |= {"year": np.arange(len(x)) % 40, "mixed": [*(x - y)[:-1], last]}
+    rows = spark.createDataFrame(pa.table(columns))
+    expected = Covariation.fit(rows, rows.columns)
+    if last == 1.0:
+        monkeypatch.setattr(Covariation, "fit", lambda *_: pytest.fail("Measured pair by pair."))
+
+    found = Covariation.fit_dense(rows, rows.columns)
+    for part in ("counts", "means", "variances", "covariance", "correlation"):
+        np.testing.assert_allclose(getattr(found, part), getattr(expected, part), rtol=1e-7)
+    assert (found.means["flat"], found.variances["flat"]) == (0.1, 0)
