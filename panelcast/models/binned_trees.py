@@ -42,6 +42,9 @@ _MAX_PAIRED_CELLS = 2**14
 # So many rows are totalled in one go, for the same reason.
 _ROWS_AT_ONCE = 2**15
 
+# In predicting, so many levels have few enough nodes for each to test all rows.
+_LEVELS_BY_COLUMN = 4
+
 # Gains this close are a tie, which the first split wins however the sums were rounded.
 _TIE = 1e-9
 
@@ -200,14 +203,31 @@ class TreeSum(Model):
 
 
 def _terms(tables: Sequence[tuple[np.ndarray, ...]], arrays: pa.Array) -> Iterator[np.ndarray]:
-    """What each tree adds to the predictions for a batch of inputs."""
-    matrix = input_matrix(arrays)
-    cells, starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+    """What each tree adds to the predictions for a batch of inputs.
+
+    The few top nodes each test a whole column. Further down, every row looks up its own node's.
+    """
+    columns = np.ascontiguousarray(input_matrix(arrays).T)
+    cells, rows = columns.ravel(), np.arange(len(arrays))
     for inputs, edges, values in tables:
-        nodes = np.ones(len(matrix), np.intp)
-        for _ in range(len(values).bit_length() - 1):
-            nodes += nodes + (cells.take(starts + inputs.take(nodes)) > edges.take(nodes))
-        yield values.take(nodes - len(values))
+        depth, nodes = len(values).bit_length() - 1, np.ones(len(rows), np.uint8)
+        for level in range(min(depth, _LEVELS_BY_COLUMN)):
+            right = np.zeros(len(rows), bool)
+            for node in range(1 << level, 2 << level):
+                right |= (nodes == node) & (columns[inputs[node]] > edges[node])
+            nodes += nodes + right
+
+        nodes, starts = nodes.astype(np.intp), inputs * len(rows)
+        for _ in range(_LEVELS_BY_COLUMN, depth):
+            right = _take(cells, rows + _take(starts, nodes)) > _take(edges, nodes)
+            nodes += nodes
+            nodes += right
+        yield _take(values, nodes - len(values))
+
+
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at some places. None wraps around; the mode only spares a range check."""
+    return values.take(places, mode="wrap")
 
 
 def grow_forest(rows: BinnedRows, trees: int, depth: int, min_leaf: int, seed: int) -> TreeSum:
@@ -381,10 +401,10 @@ def _counted(
 
 
 def _pick(column: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The values in some ascending rows. None wraps around; the mode only spares a range check."""
+    """The values in some ascending rows, which are not copied if they lie together."""
     if rows[-1] - rows[0] < len(rows):
         return column[rows[0] : rows[-1] + 1]
-    return column.take(rows, mode="wrap")
+    return _take(column, rows)
 
 
 def _residuals(trees: Sequence[Tree], block: Block) -> Block:

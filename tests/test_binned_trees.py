@@ -249,3 +249,22 @@ def test_elimination_regrows_only_trees_that_change_and_equals_fresh_fits(
     assert found.removed == removed
     assert found.importances == pytest.approx(shares, rel=1e-12)
     assert boosting.trees < len(grown) < 2 * boosting.trees
+
+
+@pytest.mark.parametrize("depth", [0, 2, 4, 9])
+def test_only_the_lower_levels_of_a_tree_are_looked_up_row_by_row(depth, monkeypatch):
+    random, size = np.random.default_rng(8), 2**depth
+    matrix = random.choice([-1e300, 0.0, 1.0, 2.0, np.nan], (200, 3))
+    inputs, values = random.integers(3, size=size), random.normal(size=size)
+    edges = random.choice([-1.0, 0.5, 1.0, np.inf], size)
+
+    def walk(row, node=1):
+        while node < size:
+            node = 2 * node + int(row[inputs[node]] > edges[node])
+        return values[node - size]
+
+    tables = []
+    monkeypatch.setattr(binned_trees, "_take", lambda table, at: tables.append(table) or table[at])
+    (found,) = binned_trees._terms([(inputs, edges, values)], pa.array(matrix.tolist()))
+    assert found.tolist() == list(map(walk, matrix))
+    assert sum(table is edges for table in tables) == max(depth - 4, 0)
