@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.models.binned import BinnedRows, Block, as_arrays, input_matrix
 from panelcast.models.training import INPUT_ARRAY, ML_COLUMNS
-from panelcast.tasks import per_batch, sum_over
+from panelcast.tasks import expect_short_tasks, per_batch, sum_over
 
 # So many trees of a forest share a job, which bounds the histograms that a task holds.
 _TREES_AT_ONCE = 50
@@ -342,6 +342,7 @@ def _grow_alone(rows: BinnedRows, tree: Tree, inputs: list[int], depth: int, min
 def _measure_tree(
     tree: Tree, level: int, shape: tuple[int, int], blocks: Iterable[Block]
 ) -> Iterator[np.ndarray]:
+    expect_short_tasks()
     nodes = tree.measured(level)
     yield _TaskRows(blocks, shape, len(nodes)).histograms(tree, nodes)
 

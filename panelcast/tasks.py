@@ -1,9 +1,11 @@
 """The ways in which this library runs Python in Spark's tasks, always on Arrow batches."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import closing
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +38,17 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+@cache
+def expect_short_tasks() -> None:
+    """Within a task, keep what its worker has loaded so far out of later garbage collections.
+
+    A worker collects garbage after every task, and going through all imported modules can take
+    longer than the task did. This acts once in a process, so later tasks' garbage is still freed.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def map_batches(
     df: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Trees on binned columns, against Spark ML and brute force, and the jobs that grow them."""
 
+import gc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -268,3 +270,12 @@ def test_only_the_lower_levels_of_a_tree_are_looked_up_row_by_row(depth, monkeyp
     (found,) = binned_trees._terms([(inputs, edges, values)], pa.array(matrix.tolist()))
     assert found.tolist() == list(map(walk, matrix))
     assert sum(table is edges for table in tables) == max(depth - 4, 0)
+
+
+def test_workers_that_boost_do_not_search_their_modules_for_garbage(rows):
+    def modules_searched(blocks):
+        list(binned_trees._measure_tree(binned_trees.Tree(1.0), 0, (5, 8), blocks))
+        yield any(found is vars(np) for found in gc.get_objects())
+
+    with binned(_examples(rows), 1_500, 8, seed=1) as cached:
+        assert set(cached.blocks.mapPartitions(modules_searched).collect()) == {False}
