@@ -15,7 +15,7 @@ from panelcast.session import checkpoint
 # The column names under which Spark ML estimators see their data.
 ML_COLUMNS = {"featuresCol": "_inputs", "labelCol": "_label", "predictionCol": "predicted"}
 
-# The same inputs as a plain array, which spares Arrow the way through a vector and back.
+# The same inputs as a plain array, which spares predictions the way through a vector and back.
 INPUT_ARRAY = "_input_array"
 
 # Learners run hundreds of short stages, so a task must be worth starting yet fit in memory.
@@ -113,9 +113,9 @@ def with_inputs(rows: DataFrame, inputs: Column) -> DataFrame:
 
 
 def labelled(rows: DataFrame, inputs: Column, label: Column) -> DataFrame:
-    """Just the inputs and the label of each row."""
+    """Just the input vector and the label of each row."""
     return with_inputs(rows, inputs).select(
-        ML_COLUMNS["featuresCol"], label.cast("double").alias(ML_COLUMNS["labelCol"]), INPUT_ARRAY
+        ML_COLUMNS["featuresCol"], label.cast("double").alias(ML_COLUMNS["labelCol"])
     )
 
 
