@@ -8,6 +8,7 @@ import pytest
 from panelcast.columns import GDP_PREDICTORS, KEYS, METRICS
 from panelcast.errors import UnseenLabelError
 from panelcast.functions.literals import small_table
+from panelcast.models.trees import Boosting
 from panelcast.operators import redundancy
 from panelcast.operators.moments import Covariation
 from panelcast.operators.scaling import Scaler
@@ -160,3 +161,18 @@ def test_matrix_products_give_the_moments_of_every_pair(spark, monkeypatch, last
     for part in ("counts", "means", "variances", "covariance", "correlation"):
         np.testing.assert_allclose(getattr(found, part), getattr(expected, part), rtol=1e-7)
     assert (found.means["flat"], found.variances["flat"]) == (0.1, 0)
+
+
+def test_selected_features_are_scaled_without_a_row_for_every_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Covariation, "fit", lambda *_: pytest.fail("Measured pair by pair."))
+    panel = pd.DataFrame(np.random.default_rng(7).lognormal(20, 1, (2_000, 14)), columns=METRICS)
+    panel = panel.assign(country=(panel.index // 40).astype(str), year=1986 + panel.index % 40)
+    panel = panel.eval("gdp = 10 * exports + 3 * population").sort_values(list(KEYS))
+    data_dir = land(tmp_path, COUNTRY_PANEL, panel)
+
+    long = selection.select_and_scale_features(spark, data_dir, boosting=Boosting(trees=2, depth=3))
+    found, train = to_pandas(long, [*KEYS, "feature"]), panel[panel.year <= 2018]
+    assert {"exports", "gdp"} <= set(found.feature)
+    for name, own in found.groupby("feature"):
+        expected = (panel[name] - train[name].mean()) / train[name].std(ddof=0)
+        np.testing.assert_allclose(own.scaled, expected, rtol=0, atol=1e-12)
